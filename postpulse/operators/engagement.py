@@ -142,33 +142,28 @@ def engagement_density(classes: DataFrame, metrics: Sequence[str] = BOX_METRICS,
     """
     values = metric_values(classes, metrics).filter(F.col("value") > 0).withColumn("z", F.log10(F.col("value").cast("double")))
     counts = values.groupBy("metric", "sentiment_label", "z").agg(F.count(F.lit(1)).alias("w"))
-    per_class = counts.groupBy("metric", "sentiment_label").agg(
-        F.sum("w").alias("n"),
-        F.sum(F.col("w") * F.col("z")).alias("sz"),
-        F.sum(F.col("w") * F.col("z") * F.col("z")).alias("szz"),
+    per_class = values.groupBy("metric", "sentiment_label").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.stddev_samp("z").alias("sd"),
         F.min("z").alias("zmin"),
         F.max("z").alias("zmax"),
     )
-    var = (F.col("szz") - F.col("sz") * F.col("sz") / F.col("n")) / (F.col("n") - 1)
-    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    stats = per_class.withColumn("sd", F.when(F.col("n") >= 2, sd)).withColumn(
-        "N", F.sum("n").over(Window.partitionBy("metric"))
-    )
+    stats = per_class.withColumn("n_metric", F.sum("n").over(Window.partitionBy("metric")))
     stats = stats.filter(F.col("sd") > 0).withColumn("h", F.lit(bw_adjust) * F.col("sd") * F.pow(F.col("n"), F.lit(-0.2)))
     lo = F.col("zmin") - 3 * F.col("h")
     hi = F.col("zmax") + 3 * F.col("h")
     grid = stats.select(
-        "metric", "sentiment_label", "h", "N",
+        "metric", "sentiment_label", "h", "n_metric",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), lo.alias("lo"), hi.alias("hi"),
     ).withColumn("g", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
     u = (F.col("g") - F.col("z")) / F.col("h")
     kernel = F.exp(-0.5 * u * u) / F.lit(math.sqrt(2 * math.pi))
     dens = (
         counts.join(F.broadcast(grid), ["metric", "sentiment_label"])
-        .groupBy("metric", "sentiment_label", "point", "g", "N", "h")
+        .groupBy("metric", "sentiment_label", "point", "g", "n_metric", "h")
         .agg(F.sum(F.col("w") * kernel).alias("k"))
     )
     return dens.select(
         "metric", "sentiment_label", F.col("point").cast("int").alias("point"), F.col("g").alias("z"),
-        (F.col("k") / (F.col("N") * F.col("h"))).alias("density"),
+        (F.col("k") / (F.col("n_metric") * F.col("h"))).alias("density"),
     )
