@@ -29,7 +29,8 @@ _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 def _raw(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("quote", '"')
-        .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+        .option("inferSchema", False).option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
 
 

@@ -31,6 +31,8 @@ POSTS_SCHEMA = StructType([
     StructField("replies", LongType()), StructField("likes", LongType()), StructField("retweets", LongType()),
     StructField("text", StringType()), StructField("ingested_at", TimestampType()),
 ])
+# Alerts as logged per batch; a schema is given so a log holding only empty batches still reads.
+ALERT_LOG_SCHEMA = "id BIGINT, author STRING, ingested_at TIMESTAMP, likes BIGINT, batch_id BIGINT"
 
 
 def posts_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -182,7 +184,7 @@ def viral_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, th
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if _exists(spark, path):
-            earlier = spark.read.parquet(path).filter(F.col("batch_id") < batch_id).select("id")
+            earlier = spark.read.schema(ALERT_LOG_SCHEMA).parquet(path).filter(F.col("batch_id") < batch_id).select("id")
             batch = batch.join(earlier, "id", "left_anti")
         _batch_writer(path)(batch, batch_id)
 
@@ -196,7 +198,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_viral_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("id", "author", "ingested_at", "likes")
+    return spark.read.schema(ALERT_LOG_SCHEMA).parquet(out).select("id", "author", "ingested_at", "likes")
 
 
 def hourly_volume(spark: SparkSession, source: str, out: str, checkpoint: str, lateness_hours: int = 48) -> None:
