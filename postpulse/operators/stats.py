@@ -217,3 +217,44 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
         F.regr_slope(F.col(y), F.col(x)).alias("slope"),
         F.regr_intercept(F.col(y), F.col(x)).alias("intercept"),
     )
+
+
+def poisson_weight(u: Column, mean: float = 1.0, max_count: int = 20) -> Column:
+    """Poisson(``mean``) count for a uniform ``u`` in [0, 1), by inverting the cumulative distribution."""
+    out = F.lit(max_count)
+    cdf, term = 0.0, math.exp(-mean)
+    thresholds = []
+    for k in range(max_count):
+        cdf += term
+        thresholds.append((k, cdf))
+        term *= mean / (k + 1)
+    for k, bound in reversed(thresholds):
+        out = F.when(u < F.lit(bound), F.lit(k)).otherwise(out)
+    return out
+
+
+def bootstrap_tau(df: DataFrame, x: str, y: str, replicates: int = 200, level: float = 0.95, seed: int = 17,
+                  key: str = "date") -> DataFrame:
+    """Percentile bootstrap interval of Kendall tau-b: ``(n, tau, replicates, level, tau_lo, tau_hi, tau_se)``.
+
+    Uses the Poisson bootstrap: every replicate gives each point an independent
+    Poisson(1) weight derived from a hash of (seed, replicate, ``key``), so the
+    replicates are reproducible, need no driver-side resampling, and all are
+    computed in one pass of the weighted tau over (replicate, point) rows.
+    """
+    pts = df.select(key, x, y).filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    h = F.xxhash64(F.lit(seed), F.col("replicate"), F.col(key))
+    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+    replicated = pts.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+    weighted = replicated.withColumn("w", poisson_weight(u)).filter(F.col("w") > 0)
+    taus = kendall_tau(weighted, x, y, keys=["replicate"], weight="w").filter(F.col("tau").isNotNull())
+    lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0
+    spread = taus.agg(
+        F.count(F.lit(1)).alias("replicates"),
+        F.percentile(F.col("tau"), F.lit(lo)).alias("tau_lo"),
+        F.percentile(F.col("tau"), F.lit(hi)).alias("tau_hi"),
+        F.stddev_samp("tau").alias("tau_se"),
+    )
+    point = kendall_tau(pts, x, y).select("n", "tau")
+    return join_one_row(point, spread, []).select(
+        "n", "tau", F.col("replicates").cast("bigint"), F.lit(level).alias("level"), "tau_lo", "tau_hi", "tau_se")

@@ -26,6 +26,7 @@ from postpulse.operators import trend as TR
 from postpulse.operators.language import detect_language as tag_language
 from postpulse.operators.language import keep_language as keep_lang
 from postpulse.plans.labelled import LABELLED_COLUMNS, dedup_input, write_labelled_posts
+from postpulse.plans import refresh
 from postpulse.plans.labelled import prepare_labelled_posts as labelled_posts
 from postpulse.session import materialize, run_folder
 from postpulse.sources import tables as tb
@@ -272,6 +273,16 @@ def sentiment_price_association(spark: SparkSession, d: str) -> DataFrame:
     return association(_joined(spark, d))
 
 
+def bootstrap_tau_interval(spark: SparkSession, d: str, replicates: int = 200) -> DataFrame:
+    """95% percentile bootstrap interval of the sentiment-change / price-return Kendall tau."""
+    return ST.bootstrap_tau(_joined(spark, d), "var_sent", "var_price", replicates=replicates)
+
+
+def refresh_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Rebuild all report tables into a new folder and return rows written per table."""
+    return refresh.refresh_reports(spark, d, run_folder(spark, "reports"), START, END)
+
+
 def association_signed(spark: SparkSession, d: str) -> DataFrame:
     return association(_joined(spark, d, "sent_signed"))
 

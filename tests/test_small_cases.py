@@ -236,3 +236,49 @@ def test_kendall_matrix_is_symmetric_with_unit_diagonal(spark):
     m = {(r.col_x, r.col_y): r.tau for r in ST.kendall_matrix(df, ["a", "b"]).collect()}
     assert m[("a", "a")] == 1.0 and m[("b", "b")] == 1.0
     assert m[("a", "b")] == pytest.approx(m[("b", "a")])
+
+
+def _brute_tau_b(xs, ys):
+    s = tx = ty = 0
+    n = len(xs)
+    for i in range(n):
+        for j in range(i + 1, n):
+            dx, dy = xs[i] - xs[j], ys[i] - ys[j]
+            if dx == 0 and dy == 0:
+                tx += 1
+                ty += 1
+            elif dx == 0:
+                tx += 1
+            elif dy == 0:
+                ty += 1
+            else:
+                s += 1 if dx * dy > 0 else -1
+    pairs = n * (n - 1) / 2
+    return s / math.sqrt((pairs - tx) * (pairs - ty))
+
+
+def test_poisson_weights_have_unit_mean(spark):
+    u = F.pmod(F.xxhash64(F.lit(3), F.col("id")), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    df = spark.range(200_000).select(ST.poisson_weight(u).alias("w"))
+    mean, var = df.agg(F.mean("w"), F.var_samp("w")).first()
+    assert abs(mean - 1.0) < 0.01 and abs(var - 1.0) < 0.02
+
+
+def test_bootstrap_replicates_match_weighted_brute_force(spark):
+    rng = np.random.default_rng(5)
+    xs = [float(v) for v in rng.integers(-3, 4, 40)]
+    ys = [float(round(x + v, 1)) for x, v in zip(xs, rng.normal(0, 2, 40))]
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    df = spark.createDataFrame(list(zip(days, xs, ys)), "date date, x double, y double")
+    out = ST.bootstrap_tau(df, "x", "y", replicates=50).first()
+    assert out["n"] == 40 and math.isclose(out["tau"], _brute_tau_b(xs, ys), rel_tol=1e-9)
+    assert out["replicates"] == 50 and out["tau_lo"] <= out["tau"] <= out["tau_hi"]
+    # One replicate recomputed by repeating each point as often as its weight says.
+    h = F.xxhash64(F.lit(17), F.lit(7), F.col("date"))
+    w = ST.poisson_weight(F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
+    weights = [r[0] for r in df.orderBy("date").select(w).collect()]
+    rx = [x for x, k in zip(xs, weights) for _ in range(k)]
+    ry = [y for y, k in zip(ys, weights) for _ in range(k)]
+    pts = df.withColumn("w", w).withColumn("replicate", F.lit(7))
+    got = ST.kendall_tau(pts.filter("w > 0"), "x", "y", keys=["replicate"], weight="w").first()
+    assert got["n"] == len(rx) and math.isclose(got["tau"], _brute_tau_b(rx, ry), rel_tol=1e-9)
