@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from postpulse.functions import text as T
 from postpulse.operators import annotations as A
 from postpulse.operators import crawl as C
 from postpulse.operators import engagement as E
+from postpulse.operators import learned as L
 from postpulse.operators import market as M
 from postpulse.operators import prepare as P
 from postpulse.operators import quality as Q
@@ -25,6 +27,7 @@ from postpulse.operators import stats as ST
 from postpulse.operators import trend as TR
 from postpulse.operators.language import detect_language as tag_language
 from postpulse.operators.language import keep_language as keep_lang
+from postpulse.operators.language import language_of
 from postpulse.plans.labelled import LABELLED_COLUMNS, dedup_input, write_labelled_posts
 from postpulse.plans import refresh
 from postpulse.plans.labelled import prepare_labelled_posts as labelled_posts
@@ -353,5 +356,22 @@ def label_accuracy(spark: SparkSession, d: str) -> DataFrame:
     return A.label_accuracy(_labelled(spark, d), tb.annotations(spark, d))
 
 
+def learned_sentiment_classifier(spark: SparkSession, d: str) -> DataFrame:
+    """Train the sentiment model on agreeing human labels, save it, reload it and label every post."""
+    labelled = materialize(_labelled(spark, d))
+    path = run_folder(spark, "sentiment_model")
+    L.train_sentiment(labelled, tb.annotations(spark, d)).write().overwrite().save(path)
+    return L.predict_sentiment(PipelineModel.load(path), labelled)
+
+
+def learned_language_identifier(spark: SparkSession, d: str) -> DataFrame:
+    """Train the character n-gram language model, save it, reload it and tag every distinct (id, text)."""
+    posts = tb.posts(spark, d)
+    detected = language_of(F.col("text"), tb.lang_profiles(spark, d))
+    path = run_folder(spark, "language_model")
+    L.train_language(posts, detected, tb.annotations(spark, d)).write().overwrite().save(path)
+    return L.predict_language(PipelineModel.load(path), posts.select("id", "text").distinct(), detected)
+
+
 def language_accuracy(spark: SparkSession, d: str) -> DataFrame:
     return A.language_accuracy(_tagged(spark, d), tb.annotations(spark, d))
