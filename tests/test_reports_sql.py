@@ -12,7 +12,7 @@ SQL_NAMES = {"clean_text": "CLEAN_TEXT_QUERY_SQL", "calendar_date": "CALENDAR_DA
 JOBS = sorted(
     name for name in dir(reports)
     if not name.startswith("_") and hasattr(reports_sql, SQL_NAMES.get(name, name.upper() + "_SQL"))
-    and callable(getattr(reports, name))
+    and callable(getattr(reports, name)) and getattr(getattr(reports, name), "__module__", "") == reports.__name__
 )
 
 
