@@ -50,9 +50,13 @@ def prepare_labelled_posts(posts: DataFrame, profiles: DataFrame, lexicon: DataF
 
 
 def write_labelled_posts(labelled: DataFrame, path: str) -> None:
-    """Store labelled posts partitioned by date, so date-range readers prune partitions.
+    """Store labelled posts clustered by date, so date-range readers skip files and row groups.
 
-    The rebalance hint lets adaptive execution split a busy day across tasks
-    and merge quiet days, so each date gets a few well-sized files.
+    Rows are range-partitioned on (date, id) and sorted within each file, so
+    every file covers a narrow date range and Parquet's min/max statistics
+    let a date filter skip the rest. Including the id in the range key lets a
+    very busy day span several files instead of landing in one task, and the
+    file count follows the shuffle partitions rather than the number of days.
     """
-    labelled.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
+    clustered = labelled.repartitionByRange("date", "id").sortWithinPartitions("date", "id")
+    clustered.write.mode("overwrite").parquet(path)
