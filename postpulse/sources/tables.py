@@ -13,8 +13,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores over all cores.
+
+    Parquet splits at row-group boundaries, so a few large files written as
+    single row groups arrive as a handful of tasks and leave the per-row text
+    work (language, cleaning, polarity) on a few cores. Such a small scan is
+    redistributed round-robin; a large table already has many more splits than
+    cores and is left as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "posts")
+    return spread(read_table(spark, tables_dir, "posts"))
 
 
 def prices(spark: SparkSession, tables_dir: str) -> DataFrame:
