@@ -15,7 +15,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.model import map_literal, model_rows
+from postpulse.operators.model import MAX_MODEL_ROWS, fits_in_plan, map_literal, model_rows
 
 UNKNOWN = "unknown"
 LETTER_RUN = r"\p{L}+"
@@ -49,22 +49,57 @@ def language_of(text: Column, profiles: DataFrame) -> Column:
     return F.coalesce(F.get(F.transform(F.array(hits), pick), 0), F.lit(UNKNOWN))
 
 
-def detect_language(df: DataFrame, profiles: DataFrame, text_col: str = "text", out: str = "lang") -> DataFrame:
-    """Add ``out`` with the detected language code of ``text_col``, or 'unknown'."""
-    return df.withColumn(out, language_of(F.col(text_col), profiles))
+def detect_language(
+    df: DataFrame, profiles: DataFrame, text_col: str = "text", out: str = "lang", inline_limit: int = MAX_MODEL_ROWS
+) -> DataFrame:
+    """Add ``out`` with the detected language code of ``text_col``, or 'unknown'.
+
+    Word lists of up to ``inline_limit`` rows are inlined into the plan; larger
+    ones are joined (``languages_by_join``), with the same result.
+    """
+    if fits_in_plan(profiles, inline_limit):
+        return df.withColumn(out, language_of(F.col(text_col), profiles))
+    return languages_by_join(df, profiles, text_col, out)
+
+
+def languages_by_join(df: DataFrame, profiles: DataFrame, text_col: str = "text", out: str = "lang") -> DataFrame:
+    """Language detection for word lists too large to inline: a join on words.
+
+    The language depends only on the text, so the work runs once per distinct
+    text (the distinct combines map-side, so a text repeated by a third of the
+    rows costs one row after the partial aggregate). Each token occurrence is
+    joined to the languages that list it, hits are counted per (text,
+    language), and the winner is the language with the most hits, ties to the
+    lowest code. The result joins back to every row on the text; rows without a
+    hit, and NULL text, get 'unknown'.
+    """
+    texts = df.select(F.col(text_col).alias("__text")).filter(F.col("__text").isNotNull()).distinct()
+    tokens = texts.select("__text", F.explode(F.regexp_extract_all(F.lower("__text"), F.lit(LETTER_RUN), 0)).alias("word"))
+    words = profiles.select("lang", "word").dropDuplicates(["lang", "word"])
+    hits = tokens.join(words, "word").groupBy("__text", "lang").agg(F.count(F.lit(1)).alias("hits"))
+    best = hits.groupBy("__text").agg(F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("lang"))).alias("__best"))
+    best = best.select(F.col("__text").alias("__bt"), F.col("__best.lang").alias("__lang"))
+    joined = df.join(best, df[text_col] == best["__bt"], "left")
+    return joined.withColumn(out, F.coalesce(F.col("__lang"), F.lit(UNKNOWN))).drop("__bt", "__lang")
 
 
 def _hits_of(hits, lang: str):
     return F.size(F.filter(hits, lambda h: h == F.lit(lang)))
 
 
-def keep_language(df: DataFrame, profiles: DataFrame, lang: str = "en", text_col: str = "text") -> DataFrame:
+def keep_language(
+    df: DataFrame, profiles: DataFrame, lang: str = "en", text_col: str = "text", inline_limit: int = MAX_MODEL_ROWS
+) -> DataFrame:
     """Keep rows whose text is detected as ``lang``; adds ``lang`` as a constant column.
 
     Detection runs once per row, inside the filter, instead of once in a
-    projection and again in the pushed-down filter.
+    projection and again in the pushed-down filter. Word lists above
+    ``inline_limit`` rows are joined instead of inlined.
     """
-    return df.filter(language_of(F.col(text_col), profiles) == F.lit(lang)).withColumn("lang", F.lit(lang))
+    if fits_in_plan(profiles, inline_limit):
+        return df.filter(language_of(F.col(text_col), profiles) == F.lit(lang)).withColumn("lang", F.lit(lang))
+    tagged = languages_by_join(df, profiles, text_col, "__detected")
+    return tagged.filter(F.col("__detected") == F.lit(lang)).drop("__detected").withColumn("lang", F.lit(lang))
 
 
 def language_counts(tagged: DataFrame, col: str = "lang") -> DataFrame:

@@ -4,7 +4,9 @@ A model table is data the caller may replace, but it is a dictionary, not a
 fact table: it does not grow with the posts. Its rows are read once, their
 number checked against a hard bound, and the result is embedded in the plan as
 a map literal, so every task looks words up in memory, with no join, shuffle
-or Python worker. Above the bound the operators refuse rather than ship an
+or Python worker. Above the bound the DataFrame operators switch to a join of
+the distinct texts' tokens with the model table (see ``fits_in_plan``); the
+column expressions, which have no table to join, refuse rather than ship an
 oversized plan.
 """
 
@@ -26,6 +28,11 @@ def model_rows(df: DataFrame, columns: list[str], limit: int = MAX_MODEL_ROWS) -
     return rows
 
 
+def fits_in_plan(df: DataFrame, limit: int = MAX_MODEL_ROWS) -> bool:
+    """Whether the model table has at most ``limit`` rows (reads at most ``limit + 1``)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def map_literal(keys: list, values: list, value_type: str) -> Column:
     """A constant ``map<string, value_type>`` built from two Python lists."""
     if not keys:

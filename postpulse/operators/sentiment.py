@@ -17,9 +17,10 @@ code, as the original analysis used them).
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.model import map_literal, model_rows
+from postpulse.operators.model import MAX_MODEL_ROWS, fits_in_plan, map_literal, model_rows
 
 TOKEN = r"\p{L}+|!"
 EXCLAMATION_BOOST = "1.25"
@@ -37,6 +38,16 @@ def _lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column, Column]:
     return maps["polarity"], maps["intensifier"], maps["negator"]
 
 
+def _assessment(value: Column, boost: Column, neg: Column, next_token: Column) -> Column:
+    """One sentiment word's term: polarity x intensity x '!' boost, clamped, x negation; NULL for other tokens."""
+    one = F.lit(1).cast("decimal(4,2)")
+    excl = F.when(next_token == F.lit("!"), F.lit(EXCLAMATION_BOOST).cast("decimal(3,2)")).otherwise(
+        F.lit(1).cast("decimal(3,2)")
+    )
+    clamped = F.greatest(F.least(value * F.coalesce(boost, one) * excl, F.lit(1)), F.lit(-1))
+    return F.when(value.isNotNull(), (clamped * F.coalesce(neg, one)).cast(_TERM))
+
+
 def polarity_of(text: Column, lexicon: DataFrame) -> Column:
     """Expression: lexicon polarity (double) of a cleaned text; 0.0 for NULL or no sentiment words.
 
@@ -44,8 +55,6 @@ def polarity_of(text: Column, lexicon: DataFrame) -> Column:
     read it by position without re-running the regular expression.
     """
     polarity, intensity, negation = _lexicon_maps(lexicon)
-    one = F.lit(1).cast("decimal(4,2)")
-    boost_excl = F.lit(EXCLAMATION_BOOST).cast("decimal(3,2)")
 
     def score(t: Column) -> Column:
         def assess(token: Column, i: Column) -> Column:
@@ -54,9 +63,7 @@ def polarity_of(text: Column, lexicon: DataFrame) -> Column:
             boost = F.try_element_at(intensity, before)
             negator_at = F.when(boost.isNotNull(), F.get(t, i - 2)).otherwise(before)
             neg = F.try_element_at(negation, negator_at)
-            excl = F.when(F.get(t, i + 1) == F.lit("!"), boost_excl).otherwise(F.lit(1).cast("decimal(3,2)"))
-            clamped = F.greatest(F.least(value * F.coalesce(boost, one) * excl, F.lit(1)), F.lit(-1))
-            return F.when(value.isNotNull(), (clamped * F.coalesce(neg, one)).cast(_TERM))
+            return _assessment(value, boost, neg, F.get(t, i + 1))
 
         terms = F.filter(F.transform(t, assess), lambda x: x.isNotNull())
         total = F.aggregate(terms, F.lit(0).cast(_SUM), lambda acc, x: (acc + x).cast(_SUM))
@@ -66,9 +73,49 @@ def polarity_of(text: Column, lexicon: DataFrame) -> Column:
     return F.coalesce(F.get(F.transform(F.array(tokens), score), 0), F.lit(0.0))
 
 
-def score_polarity(df: DataFrame, lexicon: DataFrame, text_col: str = "text", out: str = "polarity") -> DataFrame:
-    """Add ``out`` (double) with the lexicon polarity of the cleaned text in ``text_col``."""
-    return df.withColumn(out, polarity_of(F.col(text_col), lexicon))
+def score_polarity(
+    df: DataFrame, lexicon: DataFrame, text_col: str = "text", out: str = "polarity", inline_limit: int = MAX_MODEL_ROWS
+) -> DataFrame:
+    """Add ``out`` (double) with the lexicon polarity of the cleaned text in ``text_col``.
+
+    Lexicons of up to ``inline_limit`` rows are inlined into the plan; larger
+    ones are joined (``polarity_by_join``), with the same result.
+    """
+    if fits_in_plan(lexicon, inline_limit):
+        return df.withColumn(out, polarity_of(F.col(text_col), lexicon))
+    return polarity_by_join(df, lexicon, text_col, out)
+
+
+def polarity_by_join(df: DataFrame, lexicon: DataFrame, text_col: str = "text", out: str = "polarity") -> DataFrame:
+    """Lexicon polarity for lexicons too large to inline: a join on tokens.
+
+    Polarity depends only on the text, so the work runs once per distinct text
+    (combined map-side before its shuffle). Tokens are exploded with their
+    position and joined to the lexicon, pivoted to one row per word; the
+    intensifier before a word, the negator before that, and a following '!' are
+    read with ``lag`` / ``lead`` over one text's tokens, which is bounded by the
+    text's length. Terms are summed as exact decimals per text and the result
+    joins back to every row on the text; NULL text and texts without sentiment
+    words score 0.0.
+    """
+    texts = df.select(F.col(text_col).alias("__text")).filter(F.col("__text").isNotNull()).distinct()
+    tokens = texts.select("__text", F.posexplode(F.regexp_extract_all(F.lower("__text"), F.lit(TOKEN), 0)).alias("pos", "tok"))
+    value = F.col("value").cast("decimal(4,2)")
+    words = lexicon.groupBy(F.col("word").alias("tok")).agg(
+        *[F.max(F.when(F.col("kind") == F.lit(k), value)).alias(k) for k in ("polarity", "intensifier", "negator")]
+    )
+    looked_up = tokens.join(words, "tok", "left")
+    by_pos = Window.partitionBy("__text").orderBy("pos")
+    boost = F.lag("intensifier", 1).over(by_pos)
+    neg = F.when(boost.isNotNull(), F.lag("negator", 2).over(by_pos)).otherwise(F.lag("negator", 1).over(by_pos))
+    terms = looked_up.select("__text", _assessment(F.col("polarity"), boost, neg, F.lead("tok", 1).over(by_pos)).alias("term"))
+    per_text = (
+        terms.filter(F.col("term").isNotNull())
+        .groupBy(F.col("__text").alias("__pt"))
+        .agg((F.sum(F.col("term").cast(_SUM)).cast("double") / F.count(F.lit(1))).alias("__polarity"))
+    )
+    joined = df.join(per_text, df[text_col] == per_text["__pt"], "left")
+    return joined.withColumn(out, F.coalesce(F.col("__polarity"), F.lit(0.0))).drop("__pt", "__polarity")
 
 
 def sentiment_code(polarity: Column) -> Column:
