@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import documents, stored, without_ids
+from postpulse.llm.tables import documents, stored, with_ids, without_ids
 
 WORDS = 5
 CONTAINMENT = 0.8
@@ -68,9 +68,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, words: int = WORDS, containmen
     doc_sketches = shingled(docs, "doc_id", words).select("doc_id", _hash(words).alias("hash"))
     if highest is not None:
         doc_sketches = doc_sketches.where(F.col("hash") <= highest)
-    candidates = stored(doc_sketches.join(sketches, "hash", "left_semi").select("doc_id").distinct(), "leak_candidates")
+    candidates = doc_sketches.join(sketches, "hash", "left_semi")
     shared = (
-        shingled(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi"), "doc_id", words)
+        shingled(with_ids(docs.select("doc_id", "text"), candidates), "doc_id", words)
         .select("doc_id", _shingle(words).alias("shingle"))
         .join(item_shingles.select("item_id", "shingle"), "shingle").distinct()
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("shared_shingles"))

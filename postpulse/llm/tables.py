@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postpulse.session import run_folder
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Keys of a few bytes each that may be sent to every executor; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def documents(spark, tables_dir: str) -> DataFrame:
@@ -26,9 +27,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checked_broadcast(keys: DataFrame) -> DataFrame:
+    """A stored table of keys, marked for broadcast if it is small enough; else Spark chooses the join."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``."""
+    ids = stored(ids.select("doc_id").distinct(), "kept_ids")
+    return docs.join(checked_broadcast(ids), "doc_id", "left_semi").select(*docs.columns)
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``ids``; rows without a doc_id stay."""
-    return docs.join(stored(ids.select("doc_id").distinct(), "dropped_ids"), "doc_id", "left_anti").select(*docs.columns)
+    ids = stored(ids.select("doc_id").distinct(), "dropped_ids")
+    return docs.join(checked_broadcast(ids), "doc_id", "left_anti").select(*docs.columns)
 
 
 def held_out(doc_id: Column | str, folds: int, fold: int) -> Column:
