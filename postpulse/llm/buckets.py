@@ -24,7 +24,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def bucket_count(docs: DataFrame, bytes_each: int = 24_000_000) -> int:
+def bucket_count(docs: DataFrame, bytes_each: int = 16_000_000) -> int:
     """As many buckets as keep each one small: one for so many bytes of text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return max(4, -(-size // bytes_each))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import documents, held_out, stored
+from postpulse.llm.tables import documents, held_out, map_texts, stored
 from postpulse.llm.tokens import slabs
 
 CLUSTERED_WORDS = 500
@@ -48,7 +48,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                     seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
-    return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_texts(docs.select("text"), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def count_neighbours(docs: DataFrame, frequent: dict[bytes, int]) -> np.ndarray:
@@ -66,7 +66,7 @@ def count_neighbours(docs: DataFrame, frequent: dict[bytes, int]) -> np.ndarray:
         pairs = np.flatnonzero(total)
         yield pd.DataFrame({"pair": pairs, "n": total[pairs]})
 
-    pairs = docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = map_texts(docs.select("text"), count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(size * size)
     counts[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
     return counts.reshape(size, size)
@@ -197,7 +197,7 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<binary>"
-    rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(measure, schema), "text_scores")
+    rows = stored(map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), measure, schema), "text_scores")
     rare = (
         rows.select("row", F.explode("rare").alias("word")).join(counts, "word")
         .groupBy("row").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more"))

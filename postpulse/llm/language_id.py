@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.char_model import CharModel, train
-from postpulse.llm.tables import documents, held_out, stored, without_ids
+from postpulse.llm.tables import documents, held_out, map_texts, stored, without_ids
+from postpulse.llm.tokens import slabs
 
 UNKNOWN = "und"
 #: Labelled documents to learn from, shared evenly among the languages.
 SAMPLE_DOCUMENTS = 6000
 #: Word scores that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
+#: Words scored at once.
+SCORED_WORDS = 20_000
 LONG_TEXT = 200
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -56,14 +59,19 @@ class _Scores(dict):
 
     def totals(self, texts: list[str]) -> np.ndarray:
         """For each text its log-probability by language and, last, its number of characters."""
+        return np.concatenate([self._totals(slab) for slab in slabs(texts)])
+
+    def _totals(self, texts: list[str]) -> np.ndarray:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self.rows = self.rows[:0]
         words = [list(map(self.__getitem__, _WORD.findall(text.lower()))) for text in texts]
-        if self.waiting:
-            lengths = np.fromiter(map(len, self.waiting), np.float32, len(self.waiting)) + 1
-            self.rows = np.vstack([self.rows, np.column_stack([self.model.word_scores(self.waiting), lengths]).astype(np.float32)])
-            self.waiting = []
+        new = [self.rows]
+        for i in range(0, len(self.waiting), SCORED_WORDS):
+            part = self.waiting[i : i + SCORED_WORDS]
+            lengths = np.fromiter(map(len, part), np.float32, len(part)) + 1
+            new.append(np.column_stack([self.model.word_scores(part), lengths]).astype(np.float32))
+        self.rows, self.waiting = np.concatenate(new), []
         return np.array([self.rows[w].sum(axis=0, dtype=np.float64) if w else np.zeros(self.rows.shape[1]) for w in words])
 
 
@@ -93,7 +101,7 @@ def learn(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Language
         "language_sample",
     )
     counts = (
-        sample.where(~F.col("check")).mapInPandas(_count_words, "lang string, word string, n long")
+        map_texts(sample.where(~F.col("check")), _count_words, "lang string, word string, n long")
         .groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas()
     )
     if not len(counts):
@@ -110,7 +118,7 @@ def _calibrate(chars: CharModel, sample: DataFrame) -> LanguageModel:
             entropy = -totals[:, :-1] / np.maximum(totals[:, -1:], 1)
             yield pd.DataFrame({"lang": batch["lang"], "chars": totals[:, -1], "entropy": list(entropy)})
 
-    checked = sample.mapInPandas(measure, "lang string, chars double, entropy array<double>").where("chars > 0").toPandas()
+    checked = map_texts(sample, measure, "lang string, chars double, entropy array<double>").where("chars > 0").toPandas()
     n = len(chars.languages)
     usual, slack, short_slack = np.full(n, -chars.floor), np.zeros(n), np.full(n, 10.0)
     for i, lang in enumerate(chars.languages):
@@ -160,7 +168,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             yield result
 
     schema = "doc_id long, lang_pred string, score double, rejected boolean"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(predict, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), predict, schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import documents, numbered, stored
+from postpulse.llm.tables import documents, map_texts, numbered, stored
 from postpulse.llm.tokens import Encoder, encode_texts, tokenizer_file
 
 SEQUENCE_TOKENS = 4096
@@ -172,7 +172,7 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(pieces, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), pieces, schema)
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:

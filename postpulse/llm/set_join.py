@@ -23,14 +23,21 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.buckets import PACKED, bucket_count, by_bucket, mixed, packed, whole_groups
 from postpulse.llm.components import components
-from postpulse.llm.tables import documents, stored, with_ids, without_ids
+from postpulse.llm.tables import documents, map_texts, stored, with_ids, without_ids
 from postpulse.llm.tokens import slabs
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
+#: Text whose signatures one bucket holds.
+BUCKET_BYTES = 5_000_000
+#: Segments beyond the fewest that suffice, as a share; a set leaves out as many of its shortest ones.
+SPARE = 0.15
 #: Cost of a segment of at most one shingle, which unrelated texts may share, in signatures; and where
 #: sets that lack one shingle are indexed.
 SHORT_COST, SHORT_DELETION_COST = 10, 1000
 ENTRY = np.dtype([("key", "<u4"), ("size", "<u4"), ("node", "<u8"), ("parity", "<u8", 2)])
+#: Bits by which pairs are sifted before their shingles are compared.
+PARITY_BITS = 1024
+GROUPS = ("group", "members", "node", "pivot")
 _FACTORS = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -79,14 +86,16 @@ def allocation(band: int, percent: int) -> tuple[int, int, int]:
     """For a band: the number of segments, how many of them also index sets lacking a shingle, and the spare.
 
     Similar sets agree in segments of a total weight above ``spare``; segments
-    with deletions weigh 2, others 1. A set may leave out empty segments up to the spare.
+    with deletions weigh 2, others 1. A set leaves out its shortest plain segments,
+    all those of a length or none, as long as their number stays within the spare; so
+    the segments in which two similar sets agree are never all left out.
     """
     starts = bands(percent)
     most = _differences(2 * int(starts[band + 1] - 1), percent)
     if most == 0:
         return 0, 0, 0
     size = max(1, int(starts[band]) * percent // 100)
-    plain_spare = int(np.ceil(0.08 * most + 1)) if most > 1 else 0
+    plain_spare = int(np.ceil(SPARE * most + 1)) if most > 1 else 0
     deletions = np.arange((most + 2) // 2 + 1)
     plain = np.maximum(most + 1 + plain_spare - 2 * deletions, 0)
     segments = plain + deletions
@@ -119,9 +128,10 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
         ends = np.cumsum(count)
         salt = mixed(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
         whole = sums[ends] - sums[ends - count]
-        empty = count == 0
-        empty[:deletions] = False
-        found.append(mixed((whole ^ salt) if empty.sum() > spare else (whole ^ salt)[~empty]))
+        shorter = np.cumsum(np.bincount(count[deletions:], minlength=1))
+        kept = count >= np.searchsorted(shorter, spare, side="right")
+        kept[:deletions] = True
+        found.append(mixed((whole ^ salt)[kept]))
         if deletions:
             inside = slice(0, ends[deletions - 1])
             found.append(mixed((whole[segment[inside]] - parts[inside]) ^ salt[segment[inside]]))
@@ -129,33 +139,40 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and node, a hash of the shingle set; null for texts without words."""
+    """doc_id, n_shingles, node (a hash of the shingle set; null for texts without words) and the set's parity."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = ShingleHashes(words)
         for batch in batches:
             sets = [shingles.of(text) for text in batch["text"]]
             nodes = [int(_node(s).view(np.int64)) if len(s) else None for s in sets]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "node": pd.array(nodes, "Int64")})
+            parity = [_parity(s, PARITY_BITS).view(np.int64) for s in sets]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "node": pd.array(nodes, "Int64"), "parity": parity})
 
-    return docs.mapInPandas(describe, "doc_id long, n_shingles long, node long")
+    return map_texts(docs, describe, "doc_id long, n_shingles long, node long, parity array<long>")
 
 
 def _node(hashes: np.ndarray) -> np.uint64:
     return mixed(np.array([mixed(hashes).sum(dtype=np.uint64) + np.uint64(len(hashes))], np.uint64))[0]
 
 
-def _parity(hashes: np.ndarray) -> np.ndarray:
-    """128 bits, each telling whether an odd number of hashes fall on it. Two sets' bits differ in no more places
+def _parity(hashes: np.ndarray, size: int = 128) -> np.ndarray:
+    """Bits that tell whether an odd number of hashes fall on them. Two sets' bits differ in no more places
     than the sets have shingles that they do not share."""
-    bits = np.bincount((hashes & np.uint64(127)).astype(np.int64), minlength=128).astype(np.uint8) & 1
+    bits = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1
     return np.packbits(bits).view(np.uint64)
 
 
+def _likely(size_a, size_b, parity_a, parity_b, percent: int) -> np.ndarray:
+    """Whether sets may be similar by their sizes and parities; similar ones always are likely."""
+    apart = np.bitwise_count(parity_a ^ parity_b).sum(axis=1)
+    return (apart <= _differences(size_a + size_b, percent)) & (np.minimum(size_a, size_b) * 100 >= np.maximum(size_a, size_b) * percent)
+
+
 def _entries(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = ShingleHashes(words)
         for batch in batches:
-            for slab in slabs((text for text in batch["text"] if isinstance(text, str)), 30_000_000):
+            for slab in slabs((text for text in batch["text"] if isinstance(text, str)), 6_000_000):
                 keys, records, seen = [], [], set()
                 for text in slab:
                     hashes = shingles.of(text)
@@ -170,11 +187,12 @@ def _entries(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFra
                 if keys:
                     yield packed(np.concatenate(keys), np.concatenate(records), buckets)
 
-    return docs.select("text").mapInPandas(index, PACKED)
+    return map_texts(docs.select("text"), index, PACKED)
 
 
 def _agreeing(percent: int):
-    """Groups of sets that share a signature, each group once: its members with their first one."""
+    """Groups of sets that share a signature, each group once. Members have the first one as pivot if they may be
+    similar to it, else themselves."""
     def work(entries: np.ndarray) -> pd.DataFrame:
         entries = entries[np.lexsort((entries["node"], entries["key"]))]
         same_key = entries["key"][1:] == entries["key"][:-1]
@@ -186,19 +204,20 @@ def _agreeing(percent: int):
         entries = entries[rows]
         group = np.repeat(np.arange(len(first)), count)
         starts = np.cumsum(count) - count
-        # Groups with the same members count once.
-        members = np.add.reduceat(mixed(entries["node"]), starts) if len(starts) else np.zeros(0, np.uint64)
-        _, kept = np.unique(members, return_index=True)
+        if not len(first):
+            return pd.DataFrame({column: np.zeros(0, np.int64) for column in GROUPS})
+        # Groups with the same members count once, and pairs only if they may be similar.
+        starts = np.cumsum(count) - count
+        members = np.add.reduceat(mixed(entries["node"]), starts)
+        pivot = entries[starts][group]
+        size = entries["size"].astype(np.int64)
+        likely = _likely(size, pivot["size"].astype(np.int64), entries["parity"], pivot["parity"], percent)
         keep = np.zeros(len(first), bool)
-        keep[kept] = True
+        keep[np.unique(members, return_index=True)[1]] = True
+        keep &= (count > 2) | np.logical_and.reduceat(likely, starts)
         keep = keep[group]
-        pivot = entries["node"][starts][group] if len(starts) else entries["node"]
-        entries = entries[keep]
-        return pd.DataFrame({
-            "group": members[group][keep].view(np.int64), "members": count[group][keep], "node": entries["node"].view(np.int64) if len(entries) else np.zeros(0, np.int64),
-            "pivot": pivot[keep].view(np.int64), "size": entries["size"].astype(np.int64),
-            "parity0": entries["parity"][:, 0].copy().view(np.int64), "parity1": entries["parity"][:, 1].copy().view(np.int64),
-        })
+        columns = members[group], count[group], entries["node"], np.where(likely, pivot["node"], entries["node"])
+        return pd.DataFrame({name: column[keep].view(np.int64) for name, column in zip(GROUPS, columns)})
 
     return work
 
@@ -207,24 +226,28 @@ def _crossing(percent: int):
     """Pairs of a group whose members lie in different components and may be similar."""
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, "group"):
-            for _, group in batch.groupby("group", sort=False):
-                node, component, size = (group[c].to_numpy() for c in ("node", "component", "size"))
-                parity = group[["parity0", "parity1"]].to_numpy().view(np.uint64)
-                step = max(1, 2_000_000 // len(group))
-                for start in range(0, len(group), step):
-                    part = slice(start, start + step)
-                    total = size[part, None] + size
-                    apart = np.bitwise_count(parity[part, None] ^ parity).sum(axis=2)
-                    likely = (component[part, None] < component) & (apart <= total * (100 - percent) // (100 + percent))
-                    likely &= np.minimum(size[part, None], size) * 100 >= np.maximum(size[part, None], size) * percent
-                    a, b = np.nonzero(likely)
-                    if len(a):
-                        yield pd.DataFrame({"a": node[part][a], "b": node[b]})
+            group, node, component, size = (batch[c].to_numpy() for c in ("group", "node", "component", "size"))
+            parity = np.stack(batch["parity"]).view(np.uint64)
+            a, step = np.arange(len(group)), 1
+            while len(a := a[a + step < len(group)]) and len(a := a[group[a] == group[a + step]]):
+                b = a + step
+                pair = _likely(size[a], size[b], parity[a], parity[b], percent) & (component[a] != component[b])
+                if pair.any():
+                    yield pd.DataFrame({"a": node[a[pair]], "b": node[b[pair]]})
+                step += 1
 
     return work
 
 
-def _sets(docs: DataFrame, described: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+def _sifted(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and parities allow that they are similar."""
+    left, right = (firsts.select(F.col("node").alias(k), F.col("n_shingles").alias(f"{k}_size"), F.col("parity").alias(f"{k}_parity")) for k in "ab")
+    apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
+    allowed = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    return pairs.join(left, "a").join(right, "b").where(allowed).select("a", "b")
+
+
+def _sets(docs: DataFrame, firsts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """node and shingles (hashes) of the given sets, from one document each."""
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = ShingleHashes(words)
@@ -233,8 +256,8 @@ def _sets(docs: DataFrame, described: DataFrame, nodes: DataFrame, words: int) -
                 sets = [s for s in map(shingles.of, slab) if len(s)]
                 yield pd.DataFrame({"node": [int(_node(s).view(np.int64)) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
-    wanted = described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    return stored(with_ids(docs, wanted).mapInPandas(collect, "node long, shingles array<long>"), "shingle_sets")
+    wanted = firsts.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id"))
+    return stored(map_texts(with_ids(docs, wanted), collect, "node long, shingles array<long>"), "shingle_sets")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -251,32 +274,43 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     Jaccard similarity of at least ``percent`` %. Returns a row per input row:
     doc_id, n_shingles, component_id (the smallest doc_id of the group). A null
     text, or one without words, links with nothing. Repeated rows are copies of
-    each other; rows without a doc_id take part, and have a component_id only
-    if some document of their group has an id.
+    each other; rows without a doc_id are only compared as exact copies, and
+    have a component_id only if some document of their group has an id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(_describe(docs, words), "shingle_counts")
-    schema = "group long, members long, node long, pivot long, size long, parity0 long, parity1 long"
-    entries = _entries(docs, words, percent, bucket_count(docs))
+    firsts = described.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
+    )
+    firsts = stored(firsts, "first_documents")
+    entries = _entries(docs, words, percent, bucket_count(docs, BUCKET_BYTES))
+    schema = ", ".join(f"{column} long" for column in GROUPS)
     groups = stored(by_bucket(entries, ENTRY, _agreeing(percent), schema), "agreeing_sets")
-    sets = _sets(docs, described, groups.select("node").distinct(), words)
-    pairs = stored(groups.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    links = stored(_verified(pairs, sets, percent), "links")
-    reached = stored(components(links), "components")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = stored(_sifted(pairs, firsts, percent), "pairs")
+        sets = _sets(docs, firsts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), words)
+        return stored(_verified(pairs, sets, percent), "links")
+
+    found = links(groups.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+    reached = stored(components(found), "components")
     larger = groups.where("members > 2").dropDuplicates(["group", "node"]).join(reached, "node", "left")
     larger = stored(larger.withColumn("component", F.coalesce("component", "node")), "larger_groups")
     parted = larger.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     crossing = (
-        larger.join(parted.select("group"), "group", "left_semi").repartition("group").sortWithinPartitions("group")
-        .mapInPandas(_crossing(percent), "a long, b long").distinct()
+        larger.join(parted.select("group"), "group", "left_semi")
+        .join(firsts.select("node", F.col("n_shingles").alias("size"), "parity"), "node")
+        .select("group", "node", "component", "size", "parity").repartition("group").sortWithinPartitions("group")
     )
-    more = stored(_verified(crossing, sets, percent), "links")
+    more = links(crossing.mapInPandas(_crossing(percent), "a long, b long"))
     if not more.isEmpty():
-        reached = stored(components(links.union(more)), "components")
-    firsts = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id")).join(reached, "node", "left")
-    firsts = stored(firsts.withColumn("component", F.coalesce("component", "node")), "first_documents")
-    least = firsts.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    known = stored(firsts.join(least, "component").select("node", "component_id"), "group_ids")
+        hung = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        reached = stored(components(hung.union(more)), "components")
+    placed = firsts.select("node", "first_id").join(reached, "node", "left")
+    placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed_sets")
+    least = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    known = stored(placed.join(least, "component").select("node", "component_id"), "group_ids")
     return described.join(known, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )

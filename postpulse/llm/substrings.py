@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.buckets import PACKED, bucket_count, by_bucket, mixed, packed
-from postpulse.llm.tables import checked_broadcast, documents, stored
+from postpulse.llm.tables import checked_broadcast, documents, map_texts, stored
 
 LENGTH = 100
 TRIGGER = 32
@@ -191,7 +191,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     buckets = bucket_count(docs)
     long_rows = rows.where(F.octet_length("bytes") >= LENGTH)
-    parsed = long_rows.select("doc", "check", "bytes").mapInPandas(_parse(buckets), PACKED)
+    parsed = map_texts(long_rows.select("doc", "check", "bytes"), _parse(buckets), PACKED)
     ranges = stored(by_bucket(parsed, PHRASE, _settle_phrases, RANGES), "repeated_phrases")
 
     def with_ranges(ranges: DataFrame) -> DataFrame:
@@ -199,11 +199,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         lists = stored(lists.select("doc", "check", F.col("ranges.start").alias("starts"), F.col("ranges.count").alias("counts")), "ranges")
         return long_rows.join(checked_broadcast(lists.select("doc", "check")), ["doc", "check"], "left_semi").join(lists, ["doc", "check"])
 
-    strings = with_ranges(ranges.where("open")).select("doc", "check", "bytes", "starts", "counts").mapInPandas(_open_strings(buckets), PACKED)
+    strings = map_texts(with_ranges(ranges.where("open")).select("doc", "check", "bytes", "starts", "counts"), _open_strings(buckets), PACKED)
     repeated = by_bucket(strings, STRING, _settle_strings, RANGES)
     removed = stored(ranges.where("NOT open").union(repeated), "removed_ranges")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    cut = with_ranges(removed).select("doc_id", "bytes", "starts", "counts").mapInPandas(_cut, schema)
+    cut = map_texts(with_ranges(removed).select("doc_id", "bytes", "starts", "counts"), _cut, schema)
     touched = checked_broadcast(stored(removed.select("doc", "check").distinct(), "touched_documents"))
     whole = rows.join(touched, ["doc", "check"], "left_anti").select(
         "doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from postpulse.session import run_folder
 
 #: Keys of a few bytes each that may be sent to every executor; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
+TEXTS_AT_ONCE = 1000
 
 
 def documents(spark, tables_dir: str) -> DataFrame:
@@ -27,6 +31,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(df: DataFrame, work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``mapInPandas`` for rows that hold whole texts: fewer of them at a time, to bound the tasks' memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+    return df.mapInPandas(work, schema)
+
+
 def checked_broadcast(keys: DataFrame) -> DataFrame:
     """A stored table of keys, marked for broadcast if it is small enough; else Spark chooses the join."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys

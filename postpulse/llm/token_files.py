@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import documents, stored
+from postpulse.llm.tables import documents, map_texts, stored
 from postpulse.llm.tokens import Encoder, encode_texts, tokenizer_file
 from postpulse.session import run_folder
 
@@ -100,7 +100,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     spark = docs.sparkSession
     smallest = F.lit(-(2**63)).cast("long")
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), smallest).alias("doc_id"), "text")
-    encoded = stored(rows.mapInPandas(encode, "doc_id long, ids binary, tokens long"), "document_tokens")
+    encoded = stored(map_texts(rows, encode, "doc_id long, ids binary, tokens long"), "document_tokens")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(0, np.int64)

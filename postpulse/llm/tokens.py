@@ -9,8 +9,8 @@ import numpy as np
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Pieces that a task remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
-SLAB_CHARACTERS = 4_000_000
+REMEMBERED_PIECES = 300_000
+SLAB_CHARACTERS = 2_000_000
 
 
 def tokenizer_file(folder: str | None = None, name: str = WORD_TOKENIZER) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
-from postpulse.llm.tables import stored
+from postpulse.llm.tables import map_texts, stored
 from postpulse.llm.token_files import file_system
 from postpulse.session import run_folder
 
@@ -99,7 +99,7 @@ def write_pages(pages: DataFrame, folder: str) -> int:
         yield pd.DataFrame({"records": [written]})
 
     rows = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "original")
-    return rows.mapInPandas(write, "records long").agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
+    return map_texts(rows, write, "records long").agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
 
 
 class Archives(InputPartition):
