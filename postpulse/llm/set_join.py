@@ -23,21 +23,22 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.buckets import PACKED, bucket_count, by_bucket, mixed, packed, whole_groups
 from postpulse.llm.components import components
-from postpulse.llm.tables import documents, map_texts, stored, with_ids, without_ids
+from postpulse.llm.tables import checked_broadcast, documents, map_texts, stored, with_ids, without_ids
 from postpulse.llm.tokens import slabs
 
 REMEMBERED_WORDS = 300_000
 #: Text whose signatures one bucket holds.
-BUCKET_BYTES = 5_000_000
+BUCKET_BYTES = 16_000_000
 #: Segments beyond the fewest that suffice, as a share; a set leaves out as many of its shortest ones.
 SPARE = 0.15
 #: Cost of a segment of at most one shingle, which unrelated texts may share, in signatures; and where
 #: sets that lack one shingle are indexed.
 SHORT_COST, SHORT_DELETION_COST = 10, 1000
-ENTRY = np.dtype([("key", "<u4"), ("size", "<u4"), ("node", "<u8"), ("parity", "<u8", 2)])
+ENTRY = np.dtype([("key", "<u4"), ("node", "<u8")])
 #: Bits by which pairs are sifted before their shingles are compared.
 PARITY_BITS = 1024
-GROUPS = ("group", "members", "node", "pivot")
+PAIRS_AT_ONCE = 500_000
+GROUPS = ("group", "members", "signatures", "node", "pivot")
 _FACTORS = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -107,11 +108,12 @@ def allocation(band: int, percent: int) -> tuple[int, int, int]:
     return int(segments[best]), int(deletions[best]), int(2 * deletions[best] + plain[best] - most - 1)
 
 
-def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two sets share at least one if they are similar but not equal."""
-    size = len(hashes)
+def signatures(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of which two sets share at least one if they are similar but not equal, and how many more of them
+    the set could leave out."""
+    size, room = len(hashes), 2**31
     if not size:
-        return hashes
+        return hashes, 0
     starts = bands(percent)
     own = int(np.searchsorted(starts, size, side="right")) - 1
     parts = mixed(hashes)
@@ -129,45 +131,44 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
         salt = mixed(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
         whole = sums[ends] - sums[ends - count]
         shorter = np.cumsum(np.bincount(count[deletions:], minlength=1))
-        kept = count >= np.searchsorted(shorter, spare, side="right")
+        shortest = int(np.searchsorted(shorter, spare, side="right"))
+        kept = count >= shortest
+        room = min(room, 0 if deletions else spare - (int(shorter[shortest - 1]) if shortest else 0))
         kept[:deletions] = True
         found.append(mixed((whole ^ salt)[kept]))
         if deletions:
             inside = slice(0, ends[deletions - 1])
             found.append(mixed((whole[segment[inside]] - parts[inside]) ^ salt[segment[inside]]))
-    return np.concatenate(found) if found else hashes[:0]
+    return (np.concatenate(found), room) if found else (hashes[:0], 0)
 
 
-def _describe(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the shingle set; null for texts without words) and the set's parity."""
+def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles, node (a hash of the shingle set; null for texts without words), the signatures that the
+    set could leave out, and its parity."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = ShingleHashes(words)
         for batch in batches:
             sets = [shingles.of(text) for text in batch["text"]]
             nodes = [int(_node(s).view(np.int64)) if len(s) else None for s in sets]
-            parity = [_parity(s, PARITY_BITS).view(np.int64) for s in sets]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "node": pd.array(nodes, "Int64"), "parity": parity})
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "node": pd.array(nodes, "Int64"),
+                "room": [signatures(s, percent)[1] for s in sets], "parity": [_parity(s).view(np.int64) for s in sets],
+            })
 
-    return map_texts(docs, describe, "doc_id long, n_shingles long, node long, parity array<long>")
+    return map_texts(docs, describe, "doc_id long, n_shingles long, node long, room long, parity array<long>")
 
 
 def _node(hashes: np.ndarray) -> np.uint64:
     return mixed(np.array([mixed(hashes).sum(dtype=np.uint64) + np.uint64(len(hashes))], np.uint64))[0]
 
 
-def _parity(hashes: np.ndarray, size: int = 128) -> np.ndarray:
+def _parity(hashes: np.ndarray, size: int = PARITY_BITS) -> np.ndarray:
     """Bits that tell whether an odd number of hashes fall on them. Two sets' bits differ in no more places
     than the sets have shingles that they do not share."""
     bits = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1
     return np.packbits(bits).view(np.uint64)
 
 
-def _likely(size_a, size_b, parity_a, parity_b, percent: int) -> np.ndarray:
-    """Whether sets may be similar by their sizes and parities; similar ones always are likely."""
-    apart = np.bitwise_count(parity_a ^ parity_b).sum(axis=1)
-    return (apart <= _differences(size_a + size_b, percent)) & (np.minimum(size_a, size_b) * 100 >= np.maximum(size_a, size_b) * percent)
-
-
 def _entries(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = ShingleHashes(words)
@@ -179,9 +180,9 @@ def _entries(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFra
                     if not len(hashes) or (node := int(_node(hashes))) in seen:
                         continue
                     seen.add(node)
-                    key = signatures(hashes, percent)
+                    key, _ = signatures(hashes, percent)
                     record = np.empty(len(key), ENTRY)
-                    record["key"], record["size"], record["node"], record["parity"] = key & np.uint64(0xFFFFFFFF), len(hashes), node, _parity(hashes)
+                    record["key"], record["node"] = key & np.uint64(0xFFFFFFFF), node
                     keys.append(key)
                     records.append(record)
                 if keys:
@@ -190,36 +191,38 @@ def _entries(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFra
     return map_texts(docs.select("text"), index, PACKED)
 
 
-def _agreeing(percent: int):
-    """Groups of sets that share a signature, each group once. Members have the first one as pivot if they may be
-    similar to it, else themselves."""
-    def work(entries: np.ndarray) -> pd.DataFrame:
-        entries = entries[np.lexsort((entries["node"], entries["key"]))]
-        same_key = entries["key"][1:] == entries["key"][:-1]
-        entries = entries[np.r_[True, ~(same_key & (entries["node"][1:] == entries["node"][:-1]))]] if len(entries) else entries
-        first = np.flatnonzero(np.r_[True, entries["key"][1:] != entries["key"][:-1]]) if len(entries) else np.zeros(0, np.int64)
-        count = np.diff(first, append=len(entries))
-        first, count = first[count > 1], count[count > 1]
-        rows = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        entries = entries[rows]
-        group = np.repeat(np.arange(len(first)), count)
-        starts = np.cumsum(count) - count
-        if not len(first):
-            return pd.DataFrame({column: np.zeros(0, np.int64) for column in GROUPS})
-        # Groups with the same members count once, and pairs only if they may be similar.
-        starts = np.cumsum(count) - count
-        members = np.add.reduceat(mixed(entries["node"]), starts)
-        pivot = entries[starts][group]
-        size = entries["size"].astype(np.int64)
-        likely = _likely(size, pivot["size"].astype(np.int64), entries["parity"], pivot["parity"], percent)
-        keep = np.zeros(len(first), bool)
-        keep[np.unique(members, return_index=True)[1]] = True
-        keep &= (count > 2) | np.logical_and.reduceat(likely, starts)
-        keep = keep[group]
-        columns = members[group], count[group], entries["node"], np.where(likely, pivot["node"], entries["node"])
-        return pd.DataFrame({name: column[keep].view(np.int64) for name, column in zip(GROUPS, columns)})
-
-    return work
+def _agreeing(entries: np.ndarray) -> pd.DataFrame:
+    """Groups of sets that share a signature, each group once, with the number of signatures: its members and, for
+    each, the group's first one."""
+    entries = entries[np.lexsort((entries["node"], entries["key"]))]
+    first = np.ones(len(entries), bool)
+    first[1:] = entries["key"][1:] != entries["key"][:-1]
+    new = first.copy()
+    new[1:] |= entries["node"][1:] != entries["node"][:-1]
+    node, start = entries["node"][new], np.flatnonzero(first[new])
+    count = np.diff(start, append=len(node))
+    start, count = start[count > 1], count[count > 1]
+    if not len(start):
+        return pd.DataFrame({column: np.zeros(0, np.int64) for column in GROUPS})
+    rows = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    members = np.add.reduceat(mixed(node[rows]), np.cumsum(count) - count)
+    members, kept, times = np.unique(members, return_index=True, return_counts=True)
+    start, count = start[kept], count[kept]
+    rows = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    columns = np.repeat(members, count), np.repeat(count, count), np.repeat(times, count), node[rows], np.repeat(node[start], count)
+    return pd.DataFrame({name: column.view(np.int64) for name, column in zip(GROUPS, columns)})
+
+
+def _less_common(groups: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Take sets out of groups of three and more where they can spare all of these.
+
+    Unlike documents that share a passage agree in few segments, so they need
+    not be compared; near copies agree in most segments and stay.
+    """
+    larger = F.col("members") > 2
+    used = groups.where(larger).groupBy("node").agg(F.sum("signatures").alias("signatures"))
+    spared = stored(used.join(firsts, "node").where("signatures <= room").select("node"), "spared_sets")
+    return stored(groups.where(~larger).union(groups.where(larger).join(checked_broadcast(spared), "node", "left_anti").select(*groups.columns)), "compared_sets")
 
 
 def _crossing(percent: int):
@@ -227,14 +230,18 @@ def _crossing(percent: int):
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, "group"):
             group, node, component, size = (batch[c].to_numpy() for c in ("group", "node", "component", "size"))
-            parity = np.stack(batch["parity"]).view(np.uint64)
-            a, step = np.arange(len(group)), 1
+            a, step, found = np.arange(len(group)), 1, []
             while len(a := a[a + step < len(group)]) and len(a := a[group[a] == group[a + step]]):
                 b = a + step
-                pair = _likely(size[a], size[b], parity[a], parity[b], percent) & (component[a] != component[b])
-                if pair.any():
-                    yield pd.DataFrame({"a": node[a[pair]], "b": node[b[pair]]})
+                near = np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
+                pair = near & (component[a] != component[b])
+                found.append(np.column_stack([node[a[pair]], node[b[pair]]]))
                 step += 1
+                if sum(map(len, found)) > PAIRS_AT_ONCE:
+                    yield pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+                    found = []
+            if found:
+                yield pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
 
     return work
 
@@ -278,14 +285,14 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     have a component_id only if some document of their group has an id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(_describe(docs, words), "shingle_counts")
+    described = stored(_describe(docs, words, percent), "shingle_counts")
     firsts = described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("room").alias("room"), F.first("parity").alias("parity")
     )
     firsts = stored(firsts, "first_documents")
     entries = _entries(docs, words, percent, bucket_count(docs, BUCKET_BYTES))
     schema = ", ".join(f"{column} long" for column in GROUPS)
-    groups = stored(by_bucket(entries, ENTRY, _agreeing(percent), schema), "agreeing_sets")
+    groups = _less_common(stored(by_bucket(entries, ENTRY, _agreeing, schema), "agreeing_sets"), firsts)
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -300,8 +307,8 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     parted = larger.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     crossing = (
         larger.join(parted.select("group"), "group", "left_semi")
-        .join(firsts.select("node", F.col("n_shingles").alias("size"), "parity"), "node")
-        .select("group", "node", "component", "size", "parity").repartition("group").sortWithinPartitions("group")
+        .join(firsts.select("node", F.col("n_shingles").alias("size")), "node").select("group", "node", "component", "size")
+        .repartition("group").sortWithinPartitions("group")
     )
     more = links(crossing.mapInPandas(_crossing(percent), "a long, b long"))
     if not more.isEmpty():

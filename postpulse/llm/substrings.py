@@ -67,7 +67,8 @@ def phrases(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     start = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     count = np.diff(start, append=len(at))
     content = mixed(np.add.reduceat(mixed(strings), start) + count.astype(np.uint64))
-    return triggers[at[start].astype(np.int64)], content, start, count
+    # Smallest hashes are small: mix them again, to spread them evenly over buckets.
+    return mixed(triggers[at[start].astype(np.int64)]), content, start, count
 
 
 def _later(records: np.ndarray, field: str) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 #: Pieces that a task remembers before it starts afresh.
 REMEMBERED_PIECES = 300_000
 SLAB_CHARACTERS = 2_000_000
+JOINED_PIECES = 100
 
 
 def tokenizer_file(folder: str | None = None, name: str = WORD_TOKENIZER) -> str:
@@ -45,6 +46,8 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        special = [(i, str(t.content)) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        self.mark_id, self.mark = special[-1] if special else (None, None)
         self.forget()
 
     def forget(self) -> None:
@@ -63,14 +66,27 @@ class Encoder(dict):
             self.forget()
         rows = [np.array(list(map(self.__getitem__, text.replace("\n", " ").split(" ")))) for text in texts]
         if self.waiting:
-            new = [e.ids for e in self.tokenizer.encode_batch(self.waiting, add_special_tokens=False)]
+            new = self._new_ids(self.waiting)
             count = np.fromiter(map(len, new), np.int64, len(new))
             self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
             self.count = np.concatenate([self.count, count])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.uint32, int(count.sum()))])
+            self.ids = np.concatenate([self.ids, *(np.asarray(ids, np.uint32) for ids in new)])
             self.waiting = []
         return [self._ids(r) for r in rows]
 
+    def _new_ids(self, pieces: list[str]) -> list:
+        """The ids of each piece. Pieces are encoded many at a time, parted by a special token, which ends a text
+        as far as the tokenizer is concerned."""
+        if self.mark is None or any(self.mark in piece for piece in pieces):
+            return [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        joined = [self.mark.join([*pieces[i : i + JOINED_PIECES], ""]) for i in range(0, len(pieces), JOINED_PIECES)]
+        found = []
+        for encoding in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = np.flatnonzero(ids == self.mark_id).tolist()
+            found += [ids[a:b] for a, b in zip([0, *(end + 1 for end in ends)], ends)]
+        return found
+
     def _ids(self, rows: np.ndarray) -> np.ndarray:
         count = self.count[rows]
         ends = np.cumsum(count)
