@@ -24,7 +24,9 @@ class CharModel:
     grams: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     #: Per order from 2 on: sorted context hashes and the log of the weight left to the next lower order.
     contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    #: Log-probability of a character under an even distribution, and by language of one never seen.
     floor: float = 0.0
+    unseen: np.ndarray | None = None
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """A row per word with its natural log-probability in each language."""
@@ -51,7 +53,7 @@ class CharModel:
             if order > 1:
                 known, row = _lookup(self.contexts[order - 2][0], _gram_hashes(codes, order - 1, at[left] - 1))
                 total[left[known]] += self.contexts[order - 2][1][row[known]]
-        total[left] += self.floor
+        total[left] += self.unseen
         return total
 
 
@@ -117,9 +119,8 @@ def train(words_by_language: dict[str, tuple[list[str], np.ndarray]], discount:
         context = np.concatenate([f[order - 1][2] for f in fitted])[first]
         # Where a language lacks an n-gram, it falls back to the next lower order.
         if order == 1:
-            values = np.full((len(hashes), len(languages)), model.floor)
-            for column, f in enumerate(fitted):
-                values[:, column] += np.log(f[0][4][0])
+            model.unseen = model.floor + np.log([f[0][4][0] for f in fitted])
+            values = np.tile(model.unseen, (len(hashes), 1))
         else:
             values = model.grams[order - 2][1][np.searchsorted(model.grams[order - 2][0], shorter)].copy()
             known, row = _lookup(model.contexts[order - 2][0], context)

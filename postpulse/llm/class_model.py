@@ -107,7 +107,7 @@ def exchange(neighbours: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEP
             gain = (_xlogx(table + right) - _xlogx(table)).sum(axis=1) + (_xlogx(table + left[:, None]) - _xlogx(table)).sum(axis=0)
             same = np.diag(table)
             gain += _xlogx(same + right + left + twice) - _xlogx(same + right) - _xlogx(same + left) + _xlogx(same)
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            rows, columns = table.sum(axis=1) + left, table.sum(axis=0) + right
             gain -= _xlogx(rows + after[word]) - _xlogx(rows) + _xlogx(columns + before[word]) - _xlogx(columns)
             best = int(gain[:classes].argmax())
             if gain[best] <= gain[own] + 1e-9:
