@@ -147,7 +147,7 @@ def learn(docs: DataFrame, held_words: int = HELD_WORDS) -> tuple[ClassModel, Da
     counts = stored(count_words(docs), "word_counts")
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     texts = docs.count()
-    held = counts.orderBy(F.desc("n"), "word").limit(held_words).toPandas()
+    held = counts.where(F.col("n") >= _least_count(counts, held_words)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words = {bytes(word): i for i, word in enumerate(held["word"])}
     n = held["n"].to_numpy(np.float64)
     clustered = dict(list(words.items())[:CLUSTERED_WORDS])
@@ -166,6 +166,18 @@ def learn(docs: DataFrame, held_words: int = HELD_WORDS) -> tuple[ClassModel, Da
     return model, counts
 
 
+def _least_count(counts: DataFrame, words: int) -> int:
+    """A count that at most so many words reach."""
+    sizes = counts.groupBy(F.ceil(F.log2("n") * 16).alias("size")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least"))
+    least = 2**62
+    for row in sorted(sizes.collect(), key=lambda r: -r["size"]):
+        words -= row["words"]
+        if words < 0:
+            break
+        least = row["least"]
+    return least
+
+
 def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
     """Score each text under the class model and under smoothed single-word counts.
 

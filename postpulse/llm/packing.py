@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.tables import documents, map_texts, numbered, stored
-from postpulse.llm.tokens import Encoder, encode_texts, tokenizer_file
+from postpulse.llm.tokens import encode_texts, tokenizer_file
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -162,10 +162,9 @@ class Places:
 def cut(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """The pieces of each document: doc_id, piece, start, length, ids_crc32."""
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encode_texts(batch["text"], encoder, end_id)):
+            for doc_id, ids in zip(batch["doc_id"], encode_texts(batch["text"], tokenizer, end_id)):
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.astype("<u4").tobytes())))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.tables import documents, map_texts, stored
-from postpulse.llm.tokens import Encoder, encode_texts, tokenizer_file
+from postpulse.llm.tokens import encode_texts, tokenizer_file
 from postpulse.session import run_folder
 
 MAGIC = b"TOKRANK1"
@@ -92,9 +92,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     place (their order), tokens. Files of failed attempts are not on the list.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer)
         for batch in batches:
-            ids = list(encode_texts(batch["text"], encoder, end_id))
+            ids = list(encode_texts(batch["text"], tokenizer, end_id))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [i.astype("<u4").tobytes() if i.max() > 0xFFFF else b"\0" + i.astype("<u2").tobytes() for i in ids], "tokens": [len(i) for i in ids]})
 
     spark = docs.sparkSession

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Pieces that a task remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+#: Pieces that a worker remembers; beyond it forgets the later half, as common pieces come early.
+REMEMBERED_PIECES = 500_000
 SLAB_CHARACTERS = 2_000_000
 JOINED_PIECES = 100
 
@@ -48,13 +50,17 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         special = [(i, str(t.content)) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.mark_id, self.mark = special[-1] if special else (None, None)
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
         self.waiting: list[str] = []
         self.first, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def forget(self, kept: int) -> None:
+        """Keep only the first pieces."""
+        pieces = list(itertools.islice(self, kept))
+        self.clear()
+        self.update(zip(pieces, range(kept)))
+        self.first, self.count = self.first[:kept].copy(), self.count[:kept].copy()
+        self.ids = self.ids[: self.count.sum()].copy()
+
     def __missing__(self, piece: str) -> int:
         self[piece] = row = len(self)
         self.waiting.append(piece)
@@ -63,7 +69,7 @@ class Encoder(dict):
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
         if len(self) > REMEMBERED_PIECES:
-            self.forget()
+            self.forget(REMEMBERED_PIECES // 2)
         rows = [np.array(list(map(self.__getitem__, text.replace("\n", " ").split(" ")))) for text in texts]
         if self.waiting:
             new = self._new_ids(self.waiting)
@@ -93,8 +99,14 @@ class Encoder(dict):
         return self.ids[np.arange(ends[-1]) + np.repeat(self.first[rows] - ends + count, count)]
 
 
-def encode_texts(texts: Iterable[str | None], encoder: Encoder, end_id: int) -> Iterator[np.ndarray]:
+@functools.cache
+def encoder(path: str) -> Encoder:
+    """The worker's encoder, which later tasks go on using."""
+    return Encoder(path)
+
+
+def encode_texts(texts: Iterable[str | None], tokenizer: str, end_id: int) -> Iterator[np.ndarray]:
     """The ids of each text and ``end_id`` after them; a null text counts as empty."""
     for slab in slabs(text if isinstance(text, str) else "" for text in texts):
-        for ids in encoder.encode(slab):
+        for ids in encoder(tokenizer).encode(slab):
             yield np.append(ids, np.uint32(end_id))
