@@ -19,7 +19,7 @@ URL_PATTERN = r"(?:https?://|www\.)[^" + WS + r"]*"
 # Anything that is not a letter, a number, '_', white space or one of . , ? !
 SPECIAL_PATTERN = r"[^\p{L}\p{N}_" + WS + r".,?!]"
 # A date written as yyyy-mm-dd at the start, followed by the end, a space or 'T'.
-DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)"
+DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|\z)"
 
 
 def strip_emoji(text: Column) -> Column:
@@ -46,7 +46,12 @@ def is_repost(text: Column, prefix: str = "RT") -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for an empty text or one made only of white space (WS)."""
-    return text.rlike("^[" + WS + "]*$")
+    return text.rlike("^[" + WS + "]*\\z")
+
+
+def trim_white_space(text: Column) -> Column:
+    """The text without white space (WS) at either end."""
+    return F.regexp_replace(text, "^[" + WS + "]+|[" + WS + "]+\\z", "")
 
 
 def calendar_date(posted_at: Column) -> Column:

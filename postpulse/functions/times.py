@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OFFSET_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}$"
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z$"
-DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
-EPOCH_PATTERN = r"^[0-9]+$"
+OFFSET_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}\z"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z\z"
+DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
+EPOCH_PATTERN = r"^[0-9]+\z"
+# The last second of the year 9999; larger numbers are no post times.
+LAST_SECOND = 253_402_300_799
 
 
 def post_time_format(posted_at: Column) -> Column:
@@ -17,7 +19,7 @@ def post_time_format(posted_at: Column) -> Column:
         F.when(posted_at.rlike(OFFSET_PATTERN) & F.try_to_timestamp(posted_at, F.lit("yyyy-MM-dd HH:mm:ssx")).isNotNull(), "offset")
         .when(posted_at.rlike(ISO_PATTERN) & F.try_to_timestamp(posted_at, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")).isNotNull(), "iso")
         .when(posted_at.rlike(DMY_PATTERN) & F.try_to_timestamp(F.concat(posted_at, F.lit(" +00")), F.lit("dd/MM/yyyy HH:mm x")).isNotNull(), "dmy")
-        .when(posted_at.rlike(EPOCH_PATTERN) & posted_at.try_cast("bigint").isNotNull(), "epoch")
+        .when(posted_at.rlike(EPOCH_PATTERN) & (posted_at.try_cast("bigint") <= LAST_SECOND), "epoch")
         .otherwise("invalid")
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import trim_white_space
+
 # Human sentiment (-1, 0, 1) to the project's codes (0 negative, 2 neutral, 1 positive).
 HUMAN_TO_CODE = {-1: 0, 0: 2, 1: 1}
 CATEGORIES = (-1, 0, 1)
@@ -47,7 +49,7 @@ def label_accuracy(labelled: DataFrame, annotations: DataFrame) -> DataFrame:
 def language_accuracy(tagged_posts: DataFrame, annotations: DataFrame) -> DataFrame:
     """Counts of (annotated language, detected language) over annotation rows and distinct posts rows."""
     rated = annotations.filter(F.col("lang").isNotNull()).select(
-        F.col("post_id").alias("id"), F.lower(F.trim(F.col("lang"))).alias("annotated")
+        F.col("post_id").alias("id"), F.lower(trim_white_space(F.col("lang"))).alias("annotated")
     )
     distinct_rows = tagged_posts.dropDuplicates()
     pairs = rated.join(distinct_rows.select("id", F.col("lang").alias("detected")), "id")

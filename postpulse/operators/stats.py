@@ -97,7 +97,7 @@ def kendall_s(points: DataFrame, x: str, y: str, keys: Sequence[str] = (), weigh
             F.count(F.lit(1)).alias(f"{name}_values"),
         )
 
-    base = pts.groupBy(*keys).agg(F.sum("w").alias("n"))
+    base = pts.groupBy(*keys).agg(F.coalesce(F.sum("w"), F.lit(0)).alias("n"))
     out = base
     for part in (s_grid, s_x, s_y, s_c, ties("x", "tx"), ties("y", "ty")):
         out = join_one_row(out, part, keys)

@@ -6,16 +6,17 @@ rule a full rebuild uses, and overwrites just those bucket partitions (dynamic
 partition overwrite). Every merge is idempotent: merging a batch twice, or
 cutting the rows into different batches, gives the same tables.
 
-The daily trend is kept current by deltas: for the ids a batch touches, the
-(date, label) of their stored row before and after the merge are subtracted
-and added, and only the touched date partitions are rewritten. A date whose
-counts fall to zero keeps an all-zero row, which readers leave out, so nothing
-is ever deleted.
+The daily trend is recounted for the dates a batch touches. These are noted
+before labelled posts change, and noted as done after the trend is written, so a
+merge that was interrupted is completed by the next one. A date that loses all
+its posts keeps an all-zero row, which readers leave out, so nothing is ever
+deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,30 +121,32 @@ def merge_labelled(spark: SparkSession, batch: DataFrame, profiles: DataFrame, l
     ).withColumn("bucket", bucket_of())
     merged = materialize(merged)
     if trend is not None:
-        touched_ids = candidates.select("id").distinct()
-        before = (stored.join(touched_ids, "id", "left_semi") if stored is not None else None)
-        after = merged.join(touched_ids, "id", "left_semi")
-        _apply_trend_delta(spark, before, after, trend)
+        touched = merged.join(candidates.select("id").distinct(), "id", "left_semi").select("date")
+        if stored is not None:
+            touched = touched.union(stored.join(candidates.select("id").distinct(), "id", "left_semi").select("date"))
+        touched = touched.filter(F.col("date").isNotNull()).distinct()
+        touched.withColumn("merge", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(_noted(trend, "touched"))
     _overwrite(merged, target, "bucket")
+    if trend is not None:
+        recount_trend(spark, target, trend)
 
 
-def _counts(df: DataFrame, sign: int) -> DataFrame:
-    dated = df.filter(F.col("date").isNotNull())
-    return dated.groupBy("date").agg(
-        *[(F.lit(sign) * F.count_if(F.col("sentiment_label") == F.lit(v))).cast("bigint").alias(n) for n, v in LABEL_COLUMNS]
-    )
+def _noted(trend: str, what: str) -> str:
+    return f"{trend.rstrip('/')}-{what}"
 
 
-def _apply_trend_delta(spark: SparkSession, before: DataFrame | None, after: DataFrame, trend: str) -> None:
-    delta = _counts(after, 1)
-    if before is not None:
-        delta = delta.unionByName(_counts(before, -1))
-    delta = materialize(delta.groupBy("date").agg(*[F.sum(n).alias(n) for n, _ in LABEL_COLUMNS]))
-    dates = _touched(delta, "date")
-    stored = _read_partitions(spark, trend, "date", dates)
-    combined = delta if stored is None else delta.unionByName(stored.select("date", *[n for n, _ in LABEL_COLUMNS]))
-    new = combined.groupBy("date").agg(*[F.sum(n).cast("bigint").alias(n) for n, _ in LABEL_COLUMNS])
-    _overwrite(materialize(new), trend, "date")
+def recount_trend(spark: SparkSession, target: str, trend: str) -> None:
+    """Count the labelled posts at ``target`` anew for all dates that merges touched and no trend was written for."""
+    touched = spark.read.parquet(_noted(trend, "touched"))
+    if _exists(spark, _noted(trend, "done")):
+        touched = touched.join(spark.read.parquet(_noted(trend, "done")), "merge", "left_anti")
+    touched = materialize(touched)
+    posts = spark.read.parquet(target).select("date", "sentiment_label")
+    counts = touched.select("date").distinct().join(posts, "date", "left").groupBy("date").agg(
+        *[F.count_if(F.col("sentiment_label") == F.lit(v)).cast("bigint").alias(n) for n, v in LABEL_COLUMNS]
+    )
+    _overwrite(materialize(counts), trend, "date")
+    touched.select("merge").distinct().write.mode("append").parquet(_noted(trend, "done"))
 
 
 def read_labelled(spark: SparkSession, target: str) -> DataFrame:

@@ -27,6 +27,7 @@ from postpulse.operators import stats as ST
 from postpulse.operators import trend as TR
 from postpulse.operators.language import detect_language as tag_language
 from postpulse.operators.language import keep_language as keep_lang
+from postpulse.operators.language import language_counts as count_languages
 from postpulse.operators.language import language_of
 from postpulse.plans.labelled import LABELLED_COLUMNS, dedup_input, write_labelled_posts
 from postpulse.plans import refresh
@@ -95,7 +96,7 @@ def keep_language(spark: SparkSession, d: str, lang: str = "en") -> DataFrame:
 
 
 def language_counts(spark: SparkSession, d: str) -> DataFrame:
-    return _tagged(spark, d).groupBy("lang").agg(F.count(F.lit(1)).alias("count"))
+    return count_languages(_tagged(spark, d))
 
 
 def score_polarity(spark: SparkSession, d: str) -> DataFrame:
@@ -292,7 +293,9 @@ def association_signed(spark: SparkSession, d: str) -> DataFrame:
 
 def lagged_association(spark: SparkSession, d: str) -> DataFrame:
     pairs = M.lagged_pairs(_change(spark, d), tb.prices(spark, d))
-    return ST.kendall_tau(pairs, "var_sent", "var_price", keys=["lag"]).select(F.col("lag").cast("int"), "n", "tau")
+    found = ST.kendall_tau(pairs, "var_sent", "var_price", keys=["lag"])
+    lags = spark.range(-3, 4).select(F.col("id").cast("int").alias("lag"))
+    return lags.join(found, "lag", "left").select("lag", F.coalesce("n", F.lit(0)).alias("n"), "tau")
 
 
 def yearly_association(spark: SparkSession, d: str) -> DataFrame:

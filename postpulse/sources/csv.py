@@ -23,7 +23,7 @@ PRICES_FIELDS = {
     "Date": ("date", "date"), "Open": ("open", "double"), "High": ("high", "double"),
     "Low": ("low", "double"), "Close": ("close", "double"), "Volume": ("volume", "bigint"),
 }
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _raw(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +64,7 @@ def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     for header, (name, kind) in PRICES_FIELDS.items():
         value = _field(raw, header)
         if kind == "date":
-            cols.append(F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(value, "yyyy-MM-dd")).alias(name))
+            cols.append(F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(value, "yyyy-MM-dd")).alias(name))
         elif kind == "bigint":
             cols.append(F.when(value.rlike(_WHOLE_NUMBER), value.try_cast("bigint")).alias(name))
         else:
