@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.buckets import PACKED, bucket_count, by_bucket, mixed, packed, whole_groups
@@ -230,11 +230,12 @@ def _crossing(percent: int):
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, "group"):
             group, node, component, size = (batch[c].to_numpy() for c in ("group", "node", "component", "size"))
+            parity = np.stack(batch["parity"]).view(np.uint64)
             a, step, found = np.arange(len(group)), 1, []
             while len(a := a[a + step < len(group)]) and len(a := a[group[a] == group[a + step]]):
                 b = a + step
-                near = np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
-                pair = near & (component[a] != component[b])
+                apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1)
+                pair = (component[a] != component[b]) & (apart <= _differences(size[a] + size[b], percent))
                 found.append(np.column_stack([node[a[pair]], node[b[pair]]]))
                 step += 1
                 if sum(map(len, found)) > PAIRS_AT_ONCE:
@@ -246,6 +247,12 @@ def _crossing(percent: int):
     return work
 
 
+def _folded(parity: str) -> Column:
+    """The parity with half as many bits."""
+    half = PARITY_BITS // 128
+    return F.zip_with(F.slice(parity, 1, half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
 def _sifted(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sizes and parities allow that they are similar."""
     left, right = (firsts.select(F.col("node").alias(k), F.col("n_shingles").alias(f"{k}_size"), F.col("parity").alias(f"{k}_parity")) for k in "ab")
@@ -307,8 +314,8 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     parted = larger.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     crossing = (
         larger.join(parted.select("group"), "group", "left_semi")
-        .join(firsts.select("node", F.col("n_shingles").alias("size")), "node").select("group", "node", "component", "size")
-        .repartition("group").sortWithinPartitions("group")
+        .join(firsts.select("node", F.col("n_shingles").alias("size"), _folded("parity").alias("parity")), "node")
+        .select("group", "node", "component", "size", "parity").repartition("group").sortWithinPartitions("group")
     )
     more = links(crossing.mapInPandas(_crossing(percent), "a long, b long"))
     if not more.isEmpty():
