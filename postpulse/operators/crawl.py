@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,14 +142,16 @@ def approx_daily_authors(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     return dated.groupBy("date").agg(F.approx_count_distinct("author", rsd).cast("bigint").alias("authors"))
 
 
-def approx_top_authors(posts: DataFrame, share: float = 0.01, k: int = 500, tracked: int = 20_000) -> DataFrame:
+def approx_top_authors(posts: DataFrame, share: float = 0.01) -> DataFrame:
     """Heavy-posting authors (at least ``share`` of all rows) from one frequent-items sketch pass.
 
-    The sketch keeps at most ``tracked`` counters per task and merges across
+    The sketch keeps at most 200 / ``share`` counters per task and merges across
     tasks; its count error is a small fraction of N (well below share / 2), so
     reporting estimates at or above 0.75 * share * N keeps every heavy author
-    and no author below half the share.
+    and no author below half the share. At most 2 / ``share`` authors reach half
+    the share, so that many are asked for.
     """
+    k, tracked = math.ceil(2 / share), math.ceil(200 / share)
     agg = posts.filter(F.col("author").isNotNull()).agg(
         F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(author, {k}, {tracked})").alias("top")
     )

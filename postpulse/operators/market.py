@@ -74,7 +74,7 @@ def drop_warmup(change: DataFrame, col: str = "var_sent") -> DataFrame:
 def join_sentiment_price(change: DataFrame, prices: DataFrame) -> DataFrame:
     """Inner join on date; a date with two bars gives two rows. Prices are one row per day and broadcast."""
     bars = log_return(prices).filter(F.col("date").isNotNull())
-    return change.join(F.broadcast(bars), "date").select(
+    return change.join(bars, "date").select(
         "date", "sent_avg", "prec_value", "var_sent", "open", "close", "var_price"
     )
 
@@ -85,4 +85,4 @@ def lagged_pairs(change: DataFrame, prices: DataFrame, lags: Sequence[int] = LAG
         "date", "var_sent", F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag")
     ).withColumn("target", F.date_add(F.col("date"), F.col("lag")))
     bars = log_return(prices).filter(F.col("date").isNotNull()).select(F.col("date").alias("target"), "var_price")
-    return shifted.join(F.broadcast(bars), "target").select("lag", "date", "var_sent", "var_price")
+    return shifted.join(bars, "target").select("lag", "date", "var_sent", "var_price")

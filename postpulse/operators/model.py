@@ -4,10 +4,10 @@ A model table is data the caller may replace, but it is a dictionary, not a
 fact table: it does not grow with the posts. Its rows are read once, their
 number checked against a hard bound, and the result is embedded in the plan as
 a map literal, so every task looks words up in memory, with no join, shuffle
-or Python worker. Above the bound the DataFrame operators switch to a join of
-the distinct texts' tokens with the model table (see ``fits_in_plan``); the
-column expressions, which have no table to join, refuse rather than ship an
-oversized plan.
+or Python worker. Above the bound the DataFrame operators join the distinct texts'
+tokens with the model table (see ``fits_in_plan``), with the same result. The
+column expressions have no table to join and refuse; only stateful stream jobs
+and the learned language identifier use them directly.
 """
 
 from __future__ import annotations

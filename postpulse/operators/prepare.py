@@ -32,19 +32,18 @@ def latest_crawl_order() -> Column:
     )
 
 
-def dedup_posts(posts: DataFrame, key: str = "id", order: Column | None = None) -> DataFrame:
-    """One row per ``key``: the copy with the greatest ``order`` (default: latest crawl).
+def dedup_posts(posts: DataFrame, key: str = "id", text: str = "text") -> DataFrame:
+    """One row per ``key``: the latest crawl, by the order of ``latest_crawl_order``.
 
-    Expressed as a ``max_by`` aggregate, so copies are reduced map-side before
-    the shuffle on the key and no sort is needed.
+    The greatest row itself is the aggregate, with the ordering columns in
+    front, so each row crosses the shuffle once and copies are reduced before
+    it. ``text`` names the column that holds the text as crawled.
     """
-    order = latest_crawl_order() if order is None else order
+    ordered = ["likes", "replies", "retweets", "author", "posted_at", text]
+    rest = [c for c in posts.columns if c not in (key, "ingested_at", *ordered)]
+    row = F.struct("ingested_at", F.col("likes").isNotNull().alias("__has_likes"), *ordered, *rest)
     others = [c for c in posts.columns if c != key]
-    return (
-        posts.groupBy(key)
-        .agg(F.max_by(F.struct(*others), order).alias("__row"))
-        .select(key, *[F.col("__row")[c].alias(c) for c in others])
-    )
+    return posts.groupBy(key).agg(F.max(row).alias("__row")).select(key, *[F.col("__row")[c].alias(c) for c in others])
 
 
 def duplicate_counts(posts: DataFrame, keys: Sequence[str] = ("author", "id")) -> DataFrame:

@@ -32,7 +32,7 @@ def validate_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validate_prices(prices: DataFrame) -> DataFrame:
     """Price bars breaking a rule: null_date, duplicate_date, bad_price or inconsistent_bar (first one wins)."""
     per_date = prices.filter(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("__bars"))
-    tagged = prices.join(F.broadcast(per_date), "date", "left")
+    tagged = prices.join(per_date, "date", "left")
     bad_price = F.lit(False)
     for c in ("open", "high", "low", "close"):
         bad_price = bad_price | F.col(c).isNull() | (F.col(c) <= 0)

@@ -21,12 +21,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions import text as T
 from postpulse.operators import crawl as C
-from postpulse.operators.language import language_of
-from postpulse.operators.prepare import latest_crawl_order
+from postpulse.operators.prepare import dedup_posts
 from postpulse.operators.trend import LABEL_COLUMNS
-from postpulse.plans.labelled import LABELLED_COLUMNS, label_posts
+from postpulse.plans.labelled import LABELLED_COLUMNS, dedup_input, label_posts
 from postpulse.session import materialize
 
 BUCKETS = 64
@@ -92,19 +90,10 @@ def read_current_posts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _labelled_candidates(batch: DataFrame, profiles: DataFrame, lexicon: DataFrame, lang: str) -> DataFrame:
-    kept = batch.filter(F.col("text").isNotNull() & ~T.is_repost(F.col("text")))
-    kept = kept.filter(language_of(F.col("text"), profiles) == F.lit(lang)).withColumn("lang", F.lit(lang))
-    kept = kept.withColumn("raw_text", F.col("text"))
+    kept = dedup_input(batch, profiles, lang).withColumn("raw_text", F.col("text"))
     return label_posts(kept, lexicon).select(*LABELLED_COLUMNS, *_ORDER_COLUMNS)
 
 
-def _stored_order() -> Column:
-    return F.struct(
-        F.col("ingested_at"), F.col("likes").isNotNull(), F.col("likes"), F.col("replies"), F.col("retweets"),
-        F.col("author"), F.col("posted_at"), F.col("raw_text"),
-    )
-
-
 def merge_labelled(spark: SparkSession, batch: DataFrame, profiles: DataFrame, lexicon: DataFrame, target: str,
                    trend: str | None = None, lang: str = "en") -> None:
     """Merge raw rows into the labelled-posts store (and, if given, the daily trend store)."""
@@ -115,10 +104,7 @@ def merge_labelled(spark: SparkSession, batch: DataFrame, profiles: DataFrame, l
         return
     stored = _read_partitions(spark, target, "bucket", buckets)
     rows = candidates if stored is None else candidates.unionByName(stored)
-    cols = [c for c in rows.columns if c not in ("id", "bucket")]
-    merged = rows.groupBy("id").agg(F.max_by(F.struct(*cols), _stored_order()).alias("r")).select(
-        "id", *[F.col("r")[c].alias(c) for c in cols]
-    ).withColumn("bucket", bucket_of())
+    merged = dedup_posts(rows.drop("bucket"), text="raw_text").withColumn("bucket", bucket_of())
     merged = materialize(merged)
     if trend is not None:
         touched = merged.join(candidates.select("id").distinct(), "id", "left_semi").select("date")
@@ -158,6 +144,3 @@ def read_trend(spark: SparkSession, trend: str) -> DataFrame:
     df = spark.read.parquet(trend).select("date", *[n for n, _ in LABEL_COLUMNS])
     total = sum((F.col(n) for n, _ in LABEL_COLUMNS), F.lit(0))
     return df.filter(total > 0)
-
-
-__all__ = ["merge_recrawls", "read_current_posts", "merge_labelled", "read_labelled", "read_trend", "latest_crawl_order"]

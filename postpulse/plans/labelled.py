@@ -10,8 +10,8 @@ Steps, in this order:
 6. derive the calendar date from the time text.
 
 The repost and language tests apply before de-duplication because copies of
-one id may differ in text. Every step is a native expression except the
-de-duplication, a single hash aggregate keyed by id.
+one id may differ in text. Word lists and lexicons of any size give the same
+result; see ``postpulse.operators.model``.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
-from postpulse.operators.language import keep_language, language_of
-from postpulse.operators.prepare import dedup_posts, drop_reposts, latest_crawl_order
+from postpulse.operators.language import keep_language
+from postpulse.operators.prepare import dedup_posts, drop_reposts
 from postpulse.operators.sentiment import label_sentiment, score_polarity
 from postpulse.session import materialize
 
@@ -47,17 +47,9 @@ def label_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def prepare_labelled_posts(posts: DataFrame, profiles: DataFrame, lexicon: DataFrame, lang: str = "en") -> DataFrame:
     """Deduplicated English posts with cleaned text, polarity, sentiment code and date.
 
-    The language test is folded into the de-duplication order instead of
-    filtering before it: per id the greatest of (is ``lang``, latest crawl)
-    is kept and ids whose kept copy is not ``lang`` are dropped, which selects
-    the same row as filtering first. As a projection rather than a filter, the
-    test is not pushed into the scan, so it runs in parallel over however the
-    rows are spread, and copies are still reduced map-side before the shuffle.
+    Reposts and other languages are dropped before the shuffle by id.
     """
-    kept = drop_reposts(posts).withColumn("__in_lang", language_of(F.col("text"), profiles) == F.lit(lang))
-    order = F.struct(F.col("__in_lang"), latest_crawl_order())
-    survivors = dedup_posts(kept, order=order).filter(F.col("__in_lang")).drop("__in_lang")
-    return label_posts(survivors.withColumn("lang", F.lit(lang)), lexicon).select(*LABELLED_COLUMNS)
+    return label_posts(dedup_posts(dedup_input(posts, profiles, lang)), lexicon).select(*LABELLED_COLUMNS)
 
 
 def write_labelled_posts(labelled: DataFrame, path: str) -> None:

@@ -22,9 +22,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from postpulse.functions import text as T
 from postpulse.functions import times as TM
 from postpulse.operators.crawl import first_crawl_order
-from postpulse.operators.language import language_of
+from postpulse.operators.language import detect_language, language_of
 from postpulse.operators.prepare import latest_crawl_order
-from postpulse.operators.sentiment import polarity_of, sentiment_code
+from postpulse.operators.sentiment import label_sentiment, polarity_of, score_polarity, sentiment_code
 
 POSTS_SCHEMA = StructType([
     StructField("id", LongType()), StructField("author", StringType()), StructField("posted_at", StringType()),
@@ -72,20 +72,26 @@ def ingest_posts(spark: SparkSession, source: str, table: str, checkpoint: str)
     _run(validity(posts_stream(spark, source)).writeStream.format("parquet").option("path", table), checkpoint)
 
 
-def labelled_rows(stream: DataFrame, profiles: DataFrame, lexicon: DataFrame) -> DataFrame:
+def labelled_rows(posts: DataFrame, profiles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Language, cleaned text, polarity, sentiment code and date for every row (no filter, no dedup)."""
-    cleaned = T.clean_text(F.col("text"))
-    out = stream.select(
-        "id", "ingested_at", T.calendar_date(F.col("posted_at")).alias("date"),
-        language_of(F.col("text"), profiles).alias("lang"), cleaned.alias("text"),
+    tagged = detect_language(posts, profiles).withColumn("text", T.clean_text(F.col("text")))
+    return label_sentiment(score_polarity(tagged, lexicon)).select(
+        "id", "ingested_at", T.calendar_date(F.col("posted_at")).alias("date"), "lang", "text", "polarity", "sentiment_label"
     )
-    out = out.withColumn("polarity", polarity_of(F.col("text"), lexicon))
-    return out.withColumn("sentiment_label", sentiment_code(F.col("polarity")).cast("int"))
 
 
 def label_posts(spark: SparkSession, source: str, profiles: DataFrame, lexicon: DataFrame, table: str, checkpoint: str) -> None:
-    rows = labelled_rows(posts_stream(spark, source), profiles, lexicon)
-    _run(rows.writeStream.format("parquet").option("path", table), checkpoint)
+    """Append the labelled form of arriving rows to ``table``, one partition ``batch_id`` per micro-batch.
+
+    Each micro-batch is labelled as a table of its own, so it may be joined
+    with word lists and lexicons of any size.
+    """
+    write = _batch_writer(table)
+
+    def label(batch: DataFrame, batch_id: int) -> None:
+        write(labelled_rows(batch, profiles, lexicon), batch_id)
+
+    _run(posts_stream(spark, source).writeStream.foreachBatch(label), checkpoint)
 
 
 # ---- stateful jobs --------------------------------------------------------------------------------

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from postpulse.functions import text as T
 from postpulse.operators.language import detect_language, keep_language
 from postpulse.operators.sentiment import score_polarity
+from postpulse.plans import incremental
+from postpulse.plans.labelled import LABELLED_COLUMNS, prepare_labelled_posts
 from postpulse.sources import tables as tb
+from postpulse.streaming import jobs
 
 # Made-up texts for the test: repeated texts, NULL, empty, punctuation only,
 # intensifiers and negators at the start, words listed for two languages.
@@ -65,3 +68,25 @@ def test_join_paths_match_on_whole_posts(spark, data_root, folder):
     cleaned = posts.withColumn("text", T.clean_text(F.col("text")))
     cols = ["id", "polarity"]
     assert _rows(score_polarity(cleaned, lexicon, inline_limit=0), cols) == _rows(score_polarity(cleaned, lexicon), cols)
+
+
+def test_large_model_tables_change_no_label(spark, data_root, tmp_path):
+    """60,000 made-up words that no text holds are added to the word lists and the lexicon."""
+    folder = os.path.join(data_root, "sf0.001")
+    posts, profiles, lexicon = tb.posts(spark, folder), tb.lang_profiles(spark, folder), tb.lexicon(spark, folder)
+    made_up = spark.range(60_000).select(F.concat(F.lit("qzx"), F.translate(F.col("id").cast("string"), "0123456789", "bcdfghjklm")).alias("word"))
+    many_words = profiles.select("lang", "word").union(made_up.select(F.lit("en"), "word"))
+    many_terms = lexicon.select("word", "kind", "value").union(made_up.select("word", F.lit("polarity"), F.lit(1.0)))
+
+    want = _rows(prepare_labelled_posts(posts, profiles, lexicon), LABELLED_COLUMNS)
+    assert _rows(prepare_labelled_posts(posts, many_words, many_terms), LABELLED_COLUMNS) == want
+
+    merged = str(tmp_path / "merged")
+    incremental.merge_labelled(spark, posts, many_words, many_terms, merged)
+    assert _rows(incremental.read_labelled(spark, merged), LABELLED_COLUMNS) == want
+
+    source, table = str(tmp_path / "arrived"), str(tmp_path / "labelled")
+    posts.write.parquet(source)
+    jobs.label_posts(spark, source, many_words, many_terms, table, str(tmp_path / "checkpoint"))
+    rows = jobs.labelled_rows(posts, profiles, lexicon)
+    assert _rows(spark.read.parquet(table), rows.columns) == _rows(rows, rows.columns)
