@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from postpulse.functions import text as T
 from postpulse.functions import times as TM
 from postpulse.operators.prepare import dedup_posts, latest_crawl_order
+from postpulse.session import materialize
 
 CURRENT_COLUMNS = ["id", "author", "posted_at", "replies", "likes", "retweets", "text", "first_seen", "last_seen", "versions"]
-# Row fields carried by a current-posts row.
-_ROW_FIELDS = ["author", "posted_at", "replies", "likes", "retweets", "text", "ingested_at"]
+_ROW_FIELDS = ["author", "posted_at", "replies", "likes", "retweets", "text"]
 
 
 def first_crawl_order() -> Column:
     """Earliest ``ingested_at`` first; among tied copies the one with non-NULL likes, then by content."""
     return F.struct(
-        (-F.unix_micros(F.col("ingested_at"))), F.col("likes").isNotNull(), F.col("likes"), F.col("replies"),
+        (-F.unix_micros(F.col("ingested_at"))).alias("age"), F.col("likes").isNotNull().alias("has_likes"), F.col("likes"), F.col("replies"),
         F.col("retweets"), F.col("author"), F.col("posted_at"), F.col("text"),
     )
 
@@ -38,18 +38,10 @@ def parse_post_times(posts: DataFrame) -> DataFrame:
 
 
 def crawl_state(posts: DataFrame) -> DataFrame:
-    """Per id: the latest copy (as a struct), first and last ``ingested_at``.
-
-    This is the mergeable state of the current-posts table: merging two states
-    is the same aggregate again, so merging is associative, commutative and
-    idempotent, whatever the batch cut or order.
-    """
-    row = F.struct(*[F.col(c) for c in _ROW_FIELDS])
-    return posts.groupBy("id").agg(
-        F.max_by(row, latest_crawl_order()).alias("latest"),
-        F.min("ingested_at").alias("first_seen"),
-        F.max("ingested_at").alias("last_seen"),
-    )
+    """Per id: the latest copy (as a struct that sorts by ``latest_crawl_order``), first and last ``ingested_at``."""
+    return merge_crawl_states(posts.select(
+        "id", latest_crawl_order().alias("latest"), F.col("ingested_at").alias("first_seen"), F.col("ingested_at").alias("last_seen")
+    ))
 
 
 def crawl_versions(posts: DataFrame) -> DataFrame:
@@ -57,16 +49,10 @@ def crawl_versions(posts: DataFrame) -> DataFrame:
     return posts.select("id", "ingested_at").distinct()
 
 
-def merge_crawl_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge raw rows ``batch`` into a ``crawl_state`` table."""
-    incoming = crawl_state(batch)
-    both = state.unionByName(incoming)
-    order = F.struct(*[F.col("latest")[c] for c in ("ingested_at",)], F.col("latest")["likes"].isNotNull(),
-                     *[F.col("latest")[c] for c in ("likes", "replies", "retweets", "author", "posted_at", "text")])
-    return both.groupBy("id").agg(
-        F.max_by(F.col("latest"), order).alias("latest"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+def merge_crawl_states(states: DataFrame) -> DataFrame:
+    """Reduce rows of ``crawl_state`` to one per id, in any order and any number of steps."""
+    return states.groupBy("id").agg(
+        F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
 
 
@@ -74,7 +60,7 @@ def current_posts(state: DataFrame, versions: DataFrame) -> DataFrame:
     """The current posts table: latest copy per id with first/last seen and distinct crawl count."""
     counts = versions.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     return state.join(counts, "id").select(
-        "id", *[F.col("latest")[c].alias(c) for c in _ROW_FIELDS if c != "ingested_at"], "first_seen", "last_seen", "versions"
+        "id", *[F.col("latest")[c].alias(c) for c in _ROW_FIELDS], "first_seen", "last_seen", "versions"
     )
 
 
@@ -85,11 +71,10 @@ def upsert_post_recrawls(posts: DataFrame) -> DataFrame:
 
 def recrawl_summary(posts: DataFrame) -> DataFrame:
     """Ids crawled at least twice: crawl count, likes at first and last crawl, whether the text changed."""
-    row = F.struct(F.col("likes"), F.col("text"))
     per_id = posts.groupBy("id").agg(
         F.countDistinct("ingested_at").alias("crawls"),
-        F.max_by(row, first_crawl_order()).alias("first"),
-        F.max_by(row, latest_crawl_order()).alias("last"),
+        F.max(first_crawl_order()).alias("first"),
+        F.max(latest_crawl_order()).alias("last"),
     )
     return per_id.filter(F.col("crawls") >= 2).select(
         "id", F.col("crawls").cast("bigint").alias("crawls"),
@@ -100,8 +85,8 @@ def recrawl_summary(posts: DataFrame) -> DataFrame:
 
 def late_arrival_report(posts: DataFrame, late_after_days: int = 3) -> DataFrame:
     """Per UTC posting day: posts first seen, how many first arrived at or after day + 3 days, largest delay."""
-    first = posts.groupBy("id").agg(F.max_by(F.struct("ingested_at", "posted_at"), first_crawl_order()).alias("f"))
-    timed = parse_post_times(first.select("id", F.col("f.ingested_at").alias("ingested_at"), F.col("f.posted_at").alias("posted_at")))
+    first = posts.groupBy("id").agg(F.min("ingested_at").alias("ingested_at"), F.max(first_crawl_order().dropFields("text")).alias("f"))
+    timed = parse_post_times(first.select("id", "ingested_at", "f.posted_at"))
     # UTC calendar day of the instant, independent of the session time zone.
     day = F.floor(F.unix_micros("posted_utc") / F.lit(86_400_000_000)).cast("int")
     timed = timed.filter(F.col("posted_utc").isNotNull()).withColumn("date", F.date_from_unix_date(day))
@@ -124,7 +109,7 @@ def repost_share_daily(posts: DataFrame, prefix: str = "RT") -> DataFrame:
 
 def author_post_counts(posts: DataFrame) -> DataFrame:
     """Per author (NULL is one value): distinct posts, rows, and share of all distinct (author, id) pairs."""
-    per_author = posts.groupBy("author").agg(F.countDistinct("id").alias("posts"), F.count(F.lit(1)).alias("rows"))
+    per_author = materialize(posts.groupBy("author").agg(F.countDistinct("id").alias("posts"), F.count(F.lit(1)).alias("rows")))
     total = per_author.agg(F.sum("posts").alias("__total")).withColumn("__one", F.lit(1))
     return (
         per_author.withColumn("__one", F.lit(1))

@@ -15,20 +15,19 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.model import MAX_MODEL_ROWS, fits_in_plan, map_literal, model_rows
+from postpulse.operators.model import INLINE_ROWS, map_literal, small_table
 
 UNKNOWN = "unknown"
 LETTER_RUN = r"\p{L}+"
 
 
-def language_of(text: Column, profiles: DataFrame) -> Column:
-    """Expression: the detected language code of ``text``, or 'unknown'.
+def _language_of(text: Column, rows: list) -> Column:
+    """Expression: the detected language code of ``text``, or 'unknown', by ``(lang, word)`` rows.
 
     The tokens and hits are bound once (as the single element of an array
     handed to ``transform``), so the regular expression runs once per row even
     where Catalyst inlines the expression into a pushed-down filter.
     """
-    rows = model_rows(profiles.dropDuplicates(["lang", "word"]), ["lang", "word"])
     langs_by_word: dict[str, set[str]] = defaultdict(set)
     for r in rows:
         langs_by_word[r["word"]].add(r["lang"])
@@ -50,16 +49,17 @@ def language_of(text: Column, profiles: DataFrame) -> Column:
 
 
 def detect_language(
-    df: DataFrame, profiles: DataFrame, text_col: str = "text", out: str = "lang", inline_limit: int = MAX_MODEL_ROWS
+    df: DataFrame, profiles: DataFrame, text_col: str = "text", out: str = "lang", inline_limit: int = INLINE_ROWS
 ) -> DataFrame:
     """Add ``out`` with the detected language code of ``text_col``, or 'unknown'.
 
     Word lists of up to ``inline_limit`` rows are inlined into the plan; larger
     ones are joined (``languages_by_join``), with the same result.
     """
-    if fits_in_plan(profiles, inline_limit):
-        return df.withColumn(out, language_of(F.col(text_col), profiles))
-    return languages_by_join(df, profiles, text_col, out)
+    words = small_table(profiles.select("lang", "word").distinct(), inline_limit)
+    if words is None:
+        return languages_by_join(df, profiles, text_col, out)
+    return df.withColumn(out, _language_of(F.col(text_col), words))
 
 
 def languages_by_join(df: DataFrame, profiles: DataFrame, text_col: str = "text", out: str = "lang") -> DataFrame:
@@ -88,7 +88,7 @@ def _hits_of(hits, lang: str):
 
 
 def keep_language(
-    df: DataFrame, profiles: DataFrame, lang: str = "en", text_col: str = "text", inline_limit: int = MAX_MODEL_ROWS
+    df: DataFrame, profiles: DataFrame, lang: str = "en", text_col: str = "text", inline_limit: int = INLINE_ROWS
 ) -> DataFrame:
     """Keep rows whose text is detected as ``lang``; adds ``lang`` as a constant column.
 
@@ -96,8 +96,9 @@ def keep_language(
     projection and again in the pushed-down filter. Word lists above
     ``inline_limit`` rows are joined instead of inlined.
     """
-    if fits_in_plan(profiles, inline_limit):
-        return df.filter(language_of(F.col(text_col), profiles) == F.lit(lang)).withColumn("lang", F.lit(lang))
+    words = small_table(profiles.select("lang", "word").distinct(), inline_limit)
+    if words is not None:
+        return df.filter(_language_of(F.col(text_col), words) == F.lit(lang)).withColumn("lang", F.lit(lang))
     tagged = languages_by_join(df, profiles, text_col, "__detected")
     return tagged.filter(F.col("__detected") == F.lit(lang)).drop("__detected").withColumn("lang", F.lit(lang))
 

@@ -130,9 +130,9 @@ def annotated_languages(annotations: DataFrame) -> DataFrame:
         F.col("target") != "")
 
 
-def _language_features(rows: DataFrame, detected: Column) -> DataFrame:
+def _language_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ml_text", F.coalesce(F.col("text"), F.lit(""))).withColumn(
-        "ml_detected", F.coalesce(detected, F.lit("unknown")))
+        "ml_detected", F.coalesce("detected", F.lit("unknown")))
 
 
 def language_pipeline(num_features: int = 1 << 18) -> Pipeline:
@@ -152,21 +152,22 @@ def language_pipeline(num_features: int = 1 << 18) -> Pipeline:
     return Pipeline(stages=[chars, bigrams, trigrams, words, *hashed, detected, onehot, features, model])
 
 
-def train_language(posts: DataFrame, detected: Column, annotations: DataFrame) -> PipelineModel:
+def train_language(posts: DataFrame, annotations: DataFrame) -> PipelineModel:
     """Fit on posts rows whose id has an annotated language, held-out ids excluded.
 
+    ``posts`` holds id, text and, as ``detected``, the language by the word lists.
     The returned model ends with a stage that turns the predicted index back
     into the language code, so it applies to new rows without their targets.
     """
     targets = annotated_languages(annotations).filter(~held_out(F.col("id")))
-    train = _language_features(posts.select("id", "text").join(targets, "id"), detected)
+    train = _language_features(posts.select("id", "text", "detected").join(targets, "id"))
     labels = StringIndexer(inputCol="target", outputCol="ml_target").fit(train)
     fitted = language_pipeline().fit(labels.transform(train))
     decode = IndexToString(inputCol="prediction", outputCol="ml_lang", labels=labels.labels)
     return PipelineModel(stages=[*fitted.stages, decode])
 
 
-def predict_language(model: PipelineModel, rows: DataFrame, detected: Column) -> DataFrame:
+def predict_language(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``(id, text, lang)`` for each row, ``lang`` one of the codes seen in training."""
-    scored = model.transform(_language_features(rows.select("id", "text"), detected))
+    scored = model.transform(_language_features(rows.select("id", "text", "detected")))
     return scored.select("id", "text", F.col("ml_lang").alias("lang"))

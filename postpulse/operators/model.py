@@ -1,13 +1,9 @@
-"""Small model tables (sentiment lexicon, language word lists) turned into literal maps.
-
-A model table is data the caller may replace, but it is a dictionary, not a
-fact table: it does not grow with the posts. Its rows are read once, their
-number checked against a hard bound, and the result is embedded in the plan as
-a map literal, so every task looks words up in memory, with no join, shuffle
-or Python worker. Above the bound the DataFrame operators join the distinct texts'
-tokens with the model table (see ``fits_in_plan``), with the same result. The
-column expressions have no table to join and refuse; only stateful stream jobs
-and the learned language identifier use them directly.
+"""Model tables (sentiment lexicon, language word lists) looked up by every token of a text.
+
+A small table is embedded in the plan as a map literal, so tasks look words up
+in memory without a join or shuffle. A larger one is joined with the tokens of
+the distinct texts. Both give the same result; the bound only says from where on
+a join is the faster way.
 """
 
 from __future__ import annotations
@@ -15,22 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest model table that is inlined into the plan (about a megabyte of literals).
-MAX_MODEL_ROWS = 50_000
-
-
-def model_rows(df: DataFrame, columns: list[str], limit: int = MAX_MODEL_ROWS) -> list:
-    rows = df.select(*columns).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"model table has more than {limit} rows; split it or raise MAX_MODEL_ROWS deliberately"
-        )
-    return rows
+# Rows up to which a model table is embedded: maps are searched entry by entry.
+INLINE_ROWS = 2_000
 
 
-def fits_in_plan(df: DataFrame, limit: int = MAX_MODEL_ROWS) -> bool:
-    """Whether the model table has at most ``limit`` rows (reads at most ``limit + 1``)."""
-    return df.limit(limit + 1).count() <= limit
+def small_table(df: DataFrame, limit: int = INLINE_ROWS) -> list | None:
+    """The rows of a table of at most ``limit`` rows, else None; reads at most ``limit + 1``."""
+    rows = df.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
 
 
 def map_literal(keys: list, values: list, value_type: str) -> Column:

@@ -27,7 +27,7 @@ def latest_crawl_order() -> Column:
     the same on every run and partitioning.
     """
     return F.struct(
-        F.col("ingested_at"), F.col("likes").isNotNull(), F.col("likes"), F.col("replies"),
+        F.col("ingested_at"), F.col("likes").isNotNull().alias("has_likes"), F.col("likes"), F.col("replies"),
         F.col("retweets"), F.col("author"), F.col("posted_at"), F.col("text"),
     )
 

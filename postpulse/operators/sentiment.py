@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.model import MAX_MODEL_ROWS, fits_in_plan, map_literal, model_rows
+from postpulse.operators.model import INLINE_ROWS, map_literal, small_table
 
 TOKEN = r"\p{L}+|!"
 EXCLAMATION_BOOST = "1.25"
@@ -29,8 +29,7 @@ _TERM = "decimal(18,8)"
 _SUM = "decimal(30,8)"
 
 
-def _lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column, Column]:
-    rows = model_rows(lexicon, ["word", "kind", "value"])
+def _lexicon_maps(rows: list) -> tuple[Column, Column, Column]:
     maps = {}
     for kind in ("polarity", "intensifier", "negator"):
         chosen = sorted((r["word"], r["value"]) for r in rows if r["kind"] == kind)
@@ -48,13 +47,13 @@ def _assessment(value: Column, boost: Column, neg: Column, next_token: Column) -
     return F.when(value.isNotNull(), (clamped * F.coalesce(neg, one)).cast(_TERM))
 
 
-def polarity_of(text: Column, lexicon: DataFrame) -> Column:
+def _polarity_of(text: Column, rows: list) -> Column:
     """Expression: lexicon polarity (double) of a cleaned text; 0.0 for NULL or no sentiment words.
 
     The token array is bound once as a lambda variable, so neighbour lookups
     read it by position without re-running the regular expression.
     """
-    polarity, intensity, negation = _lexicon_maps(lexicon)
+    polarity, intensity, negation = _lexicon_maps(rows)
 
     def score(t: Column) -> Column:
         def assess(token: Column, i: Column) -> Column:
@@ -74,16 +73,17 @@ def polarity_of(text: Column, lexicon: DataFrame) -> Column:
 
 
 def score_polarity(
-    df: DataFrame, lexicon: DataFrame, text_col: str = "text", out: str = "polarity", inline_limit: int = MAX_MODEL_ROWS
+    df: DataFrame, lexicon: DataFrame, text_col: str = "text", out: str = "polarity", inline_limit: int = INLINE_ROWS
 ) -> DataFrame:
     """Add ``out`` (double) with the lexicon polarity of the cleaned text in ``text_col``.
 
     Lexicons of up to ``inline_limit`` rows are inlined into the plan; larger
     ones are joined (``polarity_by_join``), with the same result.
     """
-    if fits_in_plan(lexicon, inline_limit):
-        return df.withColumn(out, polarity_of(F.col(text_col), lexicon))
-    return polarity_by_join(df, lexicon, text_col, out)
+    words = small_table(lexicon.select("word", "kind", "value"), inline_limit)
+    if words is None:
+        return polarity_by_join(df, lexicon, text_col, out)
+    return df.withColumn(out, _polarity_of(F.col(text_col), words))
 
 
 def polarity_by_join(df: DataFrame, lexicon: DataFrame, text_col: str = "text", out: str = "polarity") -> DataFrame:

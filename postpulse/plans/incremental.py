@@ -1,16 +1,15 @@
 """Incremental maintenance: merge batches of crawled rows into stored tables instead of rebuilding them.
 
-Stored tables are partitioned by a hash bucket of the post id. A merge reads
-only the buckets a batch touches, combines them with the batch by the same
-rule a full rebuild uses, and overwrites just those bucket partitions (dynamic
-partition overwrite). Every merge is idempotent: merging a batch twice, or
-cutting the rows into different batches, gives the same tables.
+A merge reads only the id ranges that a batch touches (see
+``postpulse.plans.store``), combines them with the batch by the same rule a
+full rebuild uses, and overwrites just those partitions. Every merge is
+idempotent: merging a batch twice, or cutting the rows into different batches,
+gives the same tables.
 
 The daily trend is recounted for the dates a batch touches. These are noted
 before labelled posts change, and noted as done after the trend is written, so a
 merge that was interrupted is completed by the next one. A date that loses all
-its posts keeps an all-zero row, which readers leave out, so nothing is ever
-deleted.
+its posts leaves the trend.
 """
 
 from __future__ import annotations
@@ -18,71 +17,42 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import crawl as C
 from postpulse.operators.prepare import dedup_posts
 from postpulse.operators.trend import LABEL_COLUMNS
 from postpulse.plans.labelled import LABELLED_COLUMNS, dedup_input, label_posts
+from postpulse.plans.store import RANGE, exists, partitions_in, range_of_id, read_partitions, replace_partitions
 from postpulse.session import materialize
 
-BUCKETS = 64
 # Raw columns kept beside labelled posts so later copies can be ordered by the full crawl rule.
 _ORDER_COLUMNS = ["posted_at", "raw_text"]
 
 
-def bucket_of(key: str = "id", buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _touched(batch: DataFrame, col: str) -> list:
-    """Distinct values of a partition column in a batch: at most ``BUCKETS`` buckets, or the batch's dates."""
-    return [r[0] for r in batch.select(col).distinct().collect()]
-
-
-def _read_partitions(spark: SparkSession, path: str, col: str, values: list) -> DataFrame | None:
-    if not values or not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col(col).isin(values))
-
-
-def _overwrite(df: DataFrame, path: str, col: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(path))
-
-
 # ---- current posts -------------------------------------------------------------------------------
 
 
 def merge_recrawls(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Merge raw posts rows into the current-posts store at ``target`` (state and crawl versions)."""
     state_path, versions_path = os.path.join(target, "state"), os.path.join(target, "versions")
-    batch = batch.withColumn("bucket", bucket_of())
-    buckets = _touched(batch, "bucket")
-    stored = _read_partitions(spark, state_path, "bucket", buckets)
-    if stored is None:
-        merged = C.crawl_state(batch.drop("bucket"))
-    else:
-        merged = C.merge_crawl_state(stored.drop("bucket"), batch.drop("bucket"))
-    merged = merged.withColumn("bucket", bucket_of())
-    _overwrite(materialize(merged), state_path, "bucket")
-    versions = C.crawl_versions(batch.drop("bucket")).withColumn("bucket", bucket_of())
-    old_versions = _read_partitions(spark, versions_path, "bucket", buckets)
-    if old_versions is not None:
-        versions = versions.unionByName(old_versions).distinct()
-    _overwrite(materialize(versions), versions_path, "bucket")
+    id_range = range_of_id(spark, batch, target)
+    state, versions = C.crawl_state(batch), C.crawl_versions(batch)
+    ranges = partitions_in(batch.select(id_range.alias(RANGE)))
+    stored = read_partitions(spark, state_path, ranges)
+    if stored is not None:
+        state = C.merge_crawl_states(state.unionByName(stored.drop(RANGE)))
+    replace_partitions(materialize(state.withColumn(RANGE, id_range)), state_path, ranges)
+    stored = read_partitions(spark, versions_path, ranges)
+    if stored is not None:
+        versions = versions.unionByName(stored.drop(RANGE)).distinct()
+    replace_partitions(materialize(versions.withColumn(RANGE, id_range)), versions_path, ranges)
 
 
 def read_current_posts(spark: SparkSession, target: str) -> DataFrame:
-    state = spark.read.parquet(os.path.join(target, "state")).drop("bucket")
-    versions = spark.read.parquet(os.path.join(target, "versions")).drop("bucket")
+    state = spark.read.parquet(os.path.join(target, "state")).drop(RANGE)
+    versions = spark.read.parquet(os.path.join(target, "versions")).drop(RANGE)
     return C.current_posts(state, versions).select(*C.CURRENT_COLUMNS)
 
 
@@ -97,22 +67,19 @@ def _labelled_candidates(batch: DataFrame, profiles: DataFrame, lexicon: DataFra
 def merge_labelled(spark: SparkSession, batch: DataFrame, profiles: DataFrame, lexicon: DataFrame, target: str,
                    trend: str | None = None, lang: str = "en") -> None:
     """Merge raw rows into the labelled-posts store (and, if given, the daily trend store)."""
-    candidates = _labelled_candidates(batch, profiles, lexicon, lang).withColumn("bucket", bucket_of())
-    candidates = materialize(candidates)
-    buckets = _touched(candidates, "bucket")
-    if not buckets:
-        return
-    stored = _read_partitions(spark, target, "bucket", buckets)
-    rows = candidates if stored is None else candidates.unionByName(stored)
-    merged = dedup_posts(rows.drop("bucket"), text="raw_text").withColumn("bucket", bucket_of())
-    merged = materialize(merged)
+    candidates = materialize(_labelled_candidates(batch, profiles, lexicon, lang))
+    id_range = range_of_id(spark, candidates, target)
+    ranges = partitions_in(candidates.select(id_range.alias(RANGE)))
+    stored = read_partitions(spark, target, ranges)
+    rows = candidates if stored is None else candidates.unionByName(stored.drop(RANGE))
+    merged = materialize(dedup_posts(rows, text="raw_text").withColumn(RANGE, id_range))
     if trend is not None:
         touched = merged.join(candidates.select("id").distinct(), "id", "left_semi").select("date")
         if stored is not None:
             touched = touched.union(stored.join(candidates.select("id").distinct(), "id", "left_semi").select("date"))
         touched = touched.filter(F.col("date").isNotNull()).distinct()
         touched.withColumn("merge", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(_noted(trend, "touched"))
-    _overwrite(merged, target, "bucket")
+    replace_partitions(merged, target, ranges)
     if trend is not None:
         recount_trend(spark, target, trend)
 
@@ -124,14 +91,14 @@ def _noted(trend: str, what: str) -> str:
 def recount_trend(spark: SparkSession, target: str, trend: str) -> None:
     """Count the labelled posts at ``target`` anew for all dates that merges touched and no trend was written for."""
     touched = spark.read.parquet(_noted(trend, "touched"))
-    if _exists(spark, _noted(trend, "done")):
+    if exists(spark, _noted(trend, "done")):
         touched = touched.join(spark.read.parquet(_noted(trend, "done")), "merge", "left_anti")
     touched = materialize(touched)
-    posts = spark.read.parquet(target).select("date", "sentiment_label")
-    counts = touched.select("date").distinct().join(posts, "date", "left").groupBy("date").agg(
+    dates = partitions_in(touched, "date")
+    counts = spark.read.parquet(target).filter(F.col("date").isin(dates)).groupBy("date").agg(
         *[F.count_if(F.col("sentiment_label") == F.lit(v)).cast("bigint").alias(n) for n, v in LABEL_COLUMNS]
     )
-    _overwrite(materialize(counts), trend, "date")
+    replace_partitions(materialize(counts), trend, dates, "date")
     touched.select("merge").distinct().write.mode("append").parquet(_noted(trend, "done"))
 
 
@@ -140,7 +107,4 @@ def read_labelled(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_trend(spark: SparkSession, trend: str) -> DataFrame:
-    """The daily trend store without the all-zero rows of dates that lost their posts."""
-    df = spark.read.parquet(trend).select("date", *[n for n, _ in LABEL_COLUMNS])
-    total = sum((F.col(n) for n, _ in LABEL_COLUMNS), F.lit(0))
-    return df.filter(total > 0)
+    return spark.read.parquet(trend).select("date", *[n for n, _ in LABEL_COLUMNS])

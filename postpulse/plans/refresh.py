@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from postpulse.operators import stats as ST
 from postpulse.operators import trend as TR
 from postpulse.plans.labelled import LABELLED_COLUMNS, write_labelled_posts
 from postpulse.plans.labelled import prepare_labelled_posts as labelled_posts
+from postpulse.session import checkpoint_root
 from postpulse.sources import tables as tb
 
 # Table names written by a refresh, in the order they are built.
@@ -34,6 +36,12 @@ TABLES = (
 COMMITS = "_committed"
 
 
+def reports_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the reports on the tables in ``tables_dir`` are kept, the same for every refresh."""
+    name = tables_dir.rstrip("/").rsplit("/", 1)[-1]
+    return f"{checkpoint_root(spark)}/postpulse/reports/{name}-{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -28,7 +28,6 @@ from postpulse.operators import trend as TR
 from postpulse.operators.language import detect_language as tag_language
 from postpulse.operators.language import keep_language as keep_lang
 from postpulse.operators.language import language_counts as count_languages
-from postpulse.operators.language import language_of
 from postpulse.plans.labelled import LABELLED_COLUMNS, dedup_input, write_labelled_posts
 from postpulse.plans import refresh
 from postpulse.plans.labelled import prepare_labelled_posts as labelled_posts
@@ -169,7 +168,7 @@ def monthly_sentiment_share(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rolling_sentiment_week(spark: SparkSession, d: str) -> DataFrame:
-    return TR.rolling_sentiment_week(TR.daily_sentiment_trend(_labelled(spark, d)))
+    return TR.rolling_sentiment_week(materialize(TR.daily_sentiment_trend(_labelled(spark, d))))
 
 
 def daily_language_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -283,8 +282,8 @@ def bootstrap_tau_interval(spark: SparkSession, d: str, replicates: int = 200) -
 
 
 def refresh_reports(spark: SparkSession, d: str) -> DataFrame:
-    """Rebuild all report tables into a new folder and return rows written per table."""
-    return refresh.refresh_reports(spark, d, run_folder(spark, "reports"), START, END)
+    """Rebuild all report tables and return rows written per table; see ``refresh.reports_folder`` for where."""
+    return refresh.refresh_reports(spark, d, refresh.reports_folder(spark, d), START, END)
 
 
 def association_signed(spark: SparkSession, d: str) -> DataFrame:
@@ -307,11 +306,12 @@ def yearly_association(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_posts(spark: SparkSession, d: str) -> DataFrame:
-    """Write the quarantine table and return it; valid rows are the second output of the operator."""
-    quarantine, _valid = Q.validate_posts(tb.posts(spark, d))
-    path = run_folder(spark, "posts_quarantine")
-    quarantine.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write valid rows and quarantined rows as the tables ``valid`` and ``quarantine``; return the latter."""
+    quarantine, valid = Q.validate_posts(tb.posts(spark, d))
+    path = run_folder(spark, "validated_posts")
+    valid.write.parquet(f"{path}/valid")
+    quarantine.write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def validate_prices(spark: SparkSession, d: str) -> DataFrame:
@@ -355,8 +355,15 @@ def annotator_agreement(spark: SparkSession, d: str) -> DataFrame:
     return A.annotator_agreement(tb.annotations(spark, d))
 
 
+def _annotated(spark: SparkSession, d: str) -> DataFrame:
+    """All crawled copies of the posts that people annotated."""
+    annotated = tb.annotations(spark, d).select(F.col("post_id").alias("id")).distinct()
+    return tb.posts(spark, d).join(annotated, "id", "left_semi")
+
+
 def label_accuracy(spark: SparkSession, d: str) -> DataFrame:
-    return A.label_accuracy(_labelled(spark, d), tb.annotations(spark, d))
+    labelled = labelled_posts(_annotated(spark, d), tb.lang_profiles(spark, d), tb.lexicon(spark, d))
+    return A.label_accuracy(labelled, tb.annotations(spark, d))
 
 
 def learned_sentiment_classifier(spark: SparkSession, d: str) -> DataFrame:
@@ -369,12 +376,11 @@ def learned_sentiment_classifier(spark: SparkSession, d: str) -> DataFrame:
 
 def learned_language_identifier(spark: SparkSession, d: str) -> DataFrame:
     """Train the character n-gram language model, save it, reload it and tag every distinct (id, text)."""
-    posts = tb.posts(spark, d)
-    detected = language_of(F.col("text"), tb.lang_profiles(spark, d))
+    posts = tag_language(tb.posts(spark, d).select("id", "text").distinct(), tb.lang_profiles(spark, d), out="detected")
     path = run_folder(spark, "language_model")
-    L.train_language(posts, detected, tb.annotations(spark, d)).write().overwrite().save(path)
-    return L.predict_language(PipelineModel.load(path), posts.select("id", "text").distinct(), detected)
+    L.train_language(posts, tb.annotations(spark, d)).write().overwrite().save(path)
+    return L.predict_language(PipelineModel.load(path), posts)
 
 
 def language_accuracy(spark: SparkSession, d: str) -> DataFrame:
-    return A.language_accuracy(_tagged(spark, d), tb.annotations(spark, d))
+    return A.language_accuracy(tag_language(_annotated(spark, d), tb.lang_profiles(spark, d)), tb.annotations(spark, d))

@@ -6,25 +6,28 @@ point: file sinks commit each micro-batch exactly once, and ``foreachBatch``
 sinks write each batch into a partition named by its batch id with dynamic
 overwrite, so a batch replayed after a failure replaces its own output.
 
-Per-id rules (first crawl kept, latest crawl wins, first alert) live in
-Spark's state store as streaming aggregates keyed by id; the sinks keep the
-emitted rows per batch and readers take the last emission per key.
+Tables keyed by post id (latest crawl wins, first crawl kept) are merged with each
+micro-batch and need no state in the stream. Only narrow rows live in Spark's
+state store: first alerts, and the ids of recent hours.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from postpulse.functions import text as T
 from postpulse.functions import times as TM
-from postpulse.operators.crawl import first_crawl_order
-from postpulse.operators.language import detect_language, language_of
-from postpulse.operators.prepare import latest_crawl_order
-from postpulse.operators.sentiment import label_sentiment, polarity_of, score_polarity, sentiment_code
+from postpulse.operators.language import detect_language
+from postpulse.operators.sentiment import label_sentiment, score_polarity
+from postpulse.plans.incremental import merge_recrawls
+from postpulse.plans.labelled import dedup_input
+from postpulse.plans.labelled import label_posts as labelled_posts
+from postpulse.plans.store import RANGE, exists, partitions_in, range_of_id, read_partitions, replace_partitions
+from postpulse.session import materialize
 
 POSTS_SCHEMA = StructType([
     StructField("id", LongType()), StructField("author", StringType()), StructField("posted_at", StringType()),
@@ -94,87 +97,83 @@ def label_posts(spark: SparkSession, source: str, profiles: DataFrame, lexicon:
     _run(posts_stream(spark, source).writeStream.foreachBatch(label), checkpoint)
 
 
-# ---- stateful jobs --------------------------------------------------------------------------------
+# ---- jobs that keep a table current ---------------------------------------------------------------
 
 
 def language_counts(spark: SparkSession, source: str, profiles: DataFrame, table: str, checkpoint: str) -> None:
-    """Running rows per detected language; the complete counts table is rewritten after each batch."""
-    counts = posts_stream(spark, source).select(language_of(F.col("text"), profiles).alias("lang")).groupBy("lang").count()
+    """Rows per detected language so far; the complete counts table is rewritten after each batch.
+
+    The counts of each batch are kept beside the table, a few rows each, so a
+    batch that is replayed replaces its own counts.
+    """
+    log = f"{table.rstrip('/')}-batches"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        _batch_writer(log)(detect_language(batch, profiles).groupBy("lang").count(), batch_id)
+        counts = spark.read.schema("lang string, count bigint, batch_id bigint").parquet(log)
+        counts.groupBy("lang").agg(F.sum("count").alias("count")).write.mode("overwrite").parquet(table)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    _run(posts_stream(spark, source).writeStream.foreachBatch(write), checkpoint)
 
 
-def _per_id(stream: DataFrame, order, pick: str) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in stream.columns if c != "id"])
-    chosen = F.max_by(row, order) if pick == "max" else F.min_by(row, order)
-    return stream.groupBy("id").agg(chosen.alias("r")).select("id", "r.*")
+def _first_copies(posts: DataFrame, profiles: DataFrame, lexicon: DataFrame, lang: str) -> DataFrame:
+    """Date and label of non-repost rows in ``lang``, as structs whose greatest is the first crawl of an id.
+
+    Texts are left behind: a hash of the row decides between copies that tie.
+    """
+    rows = dedup_input(posts, profiles, lang).withColumn("row_hash", F.xxhash64("author", "posted_at", "text"))
+    return labelled_posts(rows, lexicon).select("id", F.struct(
+        (-F.unix_micros("ingested_at")).alias("age"), F.col("likes").isNotNull().alias("has_likes"), "likes", "replies",
+        "retweets", "row_hash", "ingested_at", "date", "sentiment_label",
+    ).alias("first"))
 
 
 def daily_sentiment_counts(spark: SparkSession, source: str, profiles: DataFrame, lexicon: DataFrame, out: str,
                            checkpoint: str, lang: str = "en") -> None:
-    """Keep the earliest-ingested English non-repost copy per id (state store); log kept and late posts.
+    """Keep date and label of the earliest-ingested copy of each post in ``lang`` that is no repost.
 
-    ``out/kept`` logs the kept row of every id touched by a batch, ``out/late``
-    the kept rows that arrived after their day plus 48 hours.
+    ``out/kept`` has one row per id. ``out/late`` has those that arrived over 48
+    hours after their day ended, one row per id as well. Both are merged per
+    batch, so a replayed batch or a post crawled again adds no row.
     """
-    s = posts_stream(spark, source)
-    s = s.filter(F.col("text").isNotNull() & ~T.is_repost(F.col("text")))
-    s = s.filter(language_of(F.col("text"), profiles) == F.lit(lang))
-    cleaned = s.withColumn("text", T.clean_text(F.col("text")))
-    labelled = cleaned.withColumn("polarity", polarity_of(F.col("text"), lexicon)).select(
-        "id", "ingested_at", "likes", "replies", "retweets", "author", "posted_at", "text",
-        sentiment_code(F.col("polarity")).cast("int").alias("sentiment_label"),
-        T.calendar_date(F.col("posted_at")).alias("date"),
-    )
-    earliest = _per_id(labelled, first_crawl_order(), "max")
-    kept_writer, late_writer = _batch_writer(os.path.join(out, "kept")), _batch_writer(os.path.join(out, "late"))
+    kept, late = os.path.join(out, "kept"), os.path.join(out, "late")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        deadline = (F.unix_date("date").cast("bigint") + 3) * F.lit(86_400_000_000)
-        batch = batch.withColumn("on_time", F.unix_micros("ingested_at") < deadline)
-        batch.persist()
-        kept_writer(batch, batch_id)
-        late_writer(batch.filter(F.col("date").isNotNull() & ~F.col("on_time")), batch_id)
-        batch.unpersist()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        copies = materialize(_first_copies(batch, profiles, lexicon, lang))
+        id_range = range_of_id(spark, copies, kept)
+        ranges = partitions_in(copies.select(id_range.alias(RANGE)))
+        stored = read_partitions(spark, kept, ranges)
+        if stored is not None:
+            copies = copies.unionByName(stored.select("id", "first"))
+        merged = materialize(copies.groupBy("id").agg(F.max("first").alias("first")).withColumn(RANGE, id_range))
+        replace_partitions(merged.filter(_is_late()).select("id", "first.*", RANGE), late, ranges)
+        replace_partitions(merged, kept, ranges)
 
-    _run(earliest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(posts_stream(spark, source).writeStream.foreachBatch(merge), checkpoint)
 
 
-def _last_emission(log: DataFrame, key: list[str]) -> DataFrame:
-    cols = [c for c in log.columns if c not in key and c != "batch_id"]
-    return log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select(*key, "r.*")
+def _is_late() -> Column:
+    """Whether a kept post arrived later than its date plus 3 days at 00:00 UTC; false without a date."""
+    deadline = (F.unix_date("first.date").cast("bigint") + 3) * F.lit(86_400_000_000)
+    return F.coalesce(F.unix_micros("first.ingested_at") >= deadline, F.lit(False))
 
 
-def read_daily_sentiment_counts(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """``(counts, late posts)`` from the logs of ``daily_sentiment_counts``."""
-    kept = _last_emission(spark.read.parquet(os.path.join(out, "kept")), ["id"])
-    counts = kept.filter(F.col("date").isNotNull() & F.col("on_time")).groupBy("date", "sentiment_label").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    late = kept.filter(F.col("date").isNotNull() & ~F.col("on_time"))
-    return counts, late
+def read_daily_sentiment_counts(spark: SparkSession, out: str) -> DataFrame:
+    """On-time posts per date and sentiment code."""
+    on_time = spark.read.parquet(os.path.join(out, "kept")).filter(F.col("first.date").isNotNull() & ~_is_late())
+    return on_time.groupBy("first.date", "first.sentiment_label").agg(F.count(F.lit(1)).alias("count"))
+
+
+def read_late_posts(spark: SparkSession, out: str) -> DataFrame:
+    """Posts that arrived too late to be counted, one row per id."""
+    late = spark.read.schema("id bigint, ingested_at timestamp, date date, sentiment_label int").parquet(os.path.join(out, "late"))
+    return late.select("id", "ingested_at", "date", "sentiment_label")
 
 
 def upsert_posts(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    """Latest crawl per id, first/last seen and crawl versions, kept in the state store and logged per batch."""
-    s = posts_stream(spark, source)
-    row = F.struct(*[F.col(c) for c in ("author", "posted_at", "replies", "likes", "retweets", "text")])
-    state = s.groupBy("id").agg(
-        F.max_by(row, latest_crawl_order()).alias("r"),
-        F.min("ingested_at").alias("first_seen"),
-        F.max("ingested_at").alias("last_seen"),
-        F.collect_set("ingested_at").alias("crawls"),
-    ).select("id", "r.*", "first_seen", "last_seen", F.size("crawls").cast("bigint").alias("versions"))
-    _run(state.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
-
-
-def read_upserted_posts(spark: SparkSession, out: str) -> DataFrame:
-    return _last_emission(spark.read.parquet(out), ["id"]).select(
-        "id", "author", "posted_at", "replies", "likes", "retweets", "text", "first_seen", "last_seen", "versions"
-    )
+    """Merge each batch into the current-posts table at ``out``; read it with ``incremental.read_current_posts``."""
+    stream = posts_stream(spark, source)
+    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: merge_recrawls(spark, batch, out)), checkpoint)
 
 
 def viral_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, threshold: int = 1000) -> None:
@@ -185,11 +184,11 @@ def viral_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, th
     """
     s = posts_stream(spark, source).filter(F.col("likes") >= threshold).select("id", "author", "ingested_at", "likes")
     order = F.struct(-F.unix_micros(F.col("ingested_at")), F.col("likes"), F.col("author"))
-    first = _per_id(s, order, "max")
+    first = s.groupBy("id").agg(F.max_by(F.struct("author", "ingested_at", "likes"), order).alias("r")).select("id", "r.*")
     path = out
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if _exists(spark, path):
+        if exists(spark, path):
             earlier = spark.read.schema(ALERT_LOG_SCHEMA).parquet(path).filter(F.col("batch_id") < batch_id).select("id")
             batch = batch.join(earlier, "id", "left_anti")
         _batch_writer(path)(batch, batch_id)
@@ -197,12 +196,6 @@ def viral_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, th
     _run(first.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_viral_alerts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(ALERT_LOG_SCHEMA).parquet(out).select("id", "author", "ingested_at", "likes")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import text as T
 from postpulse.functions import times
 from postpulse.operators import stats
-from postpulse.plans import incremental
+from postpulse.plans import incremental, store
 
 
 def test_times_that_are_none(spark):
@@ -42,8 +42,8 @@ def test_an_interrupted_merge_is_completed(spark, tmp_path, monkeypatch, stop_at
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        overwrite, calls = incremental._overwrite, iter(range(9))
-        patch.setattr(incremental, "_overwrite", lambda *a: stop() if next(calls) == stop_at else overwrite(*a))
+        overwrite, calls = incremental.replace_partitions, iter(range(9))
+        patch.setattr(incremental, "replace_partitions", lambda *a: stop() if next(calls) == stop_at else overwrite(*a))
         if stop_at == 2:
             patch.setattr(incremental, "recount_trend", stop)
         with pytest.raises(InterruptedError):
@@ -53,3 +53,22 @@ def test_an_interrupted_merge_is_completed(spark, tmp_path, monkeypatch, stop_at
     posts = incremental.read_labelled(spark, target).groupBy("date").count().collect()
     assert {day: sum(counts) for day, counts in found.items()} == {str(r.date): r["count"] for r in posts}
     assert found.keys() == {"2019-01-02", "2019-01-03"} and sum(map(sum, found.values())) == 6
+
+
+def test_a_batch_leaves_other_id_ranges_alone(spark, tmp_path):
+    """Posts are made up for the test; each batch holds the ids of one day, and the last one re-crawls the second day."""
+    target, day = str(tmp_path / "posts"), store.NARROWEST_RANGE
+    columns = "id long, author string, posted_at string, replies long, likes long, retweets long, text string, ingested_at timestamp"
+
+    def merge(day_of_id, likes, hour):
+        rows = spark.createDataFrame([(day_of_id * day + i, "a", "", 0, likes, 0, "x", None) for i in range(3)], columns)
+        when = F.to_timestamp(F.lit(f"2019-01-05 {hour:02}:00:00"))
+        incremental.merge_recrawls(spark, rows.withColumn("ingested_at", when), target)
+        return {p.parent.name: p.name for p in (tmp_path / "posts" / "state").glob("*/*.parquet")}
+
+    for n in range(4):
+        before = merge(n, 1, n)
+    after = merge(1, 5, 9)
+    assert len(before) == 4 and {k for k in after if after[k] != before[k]} == {"id_range=1"}
+    posts = incremental.read_current_posts(spark, target).collect()
+    assert sorted((r.id // day, r.likes, r.versions) for r in posts) == sorted([(n, 5 if n == 1 else 1, 1 + (n == 1)) for n in range(4)] * 3)
