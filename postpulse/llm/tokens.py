@@ -70,28 +70,26 @@ class Encoder(dict):
         """The ids of each text, without special tokens."""
         if len(self) > REMEMBERED_PIECES:
             self.forget(REMEMBERED_PIECES // 2)
-        rows = [np.array(list(map(self.__getitem__, text.replace("\n", " ").split(" ")))) for text in texts]
+        rows = [np.fromiter(map(self.__getitem__, text.replace("\n", " ").split(" ")), np.int64) for text in texts]
         if self.waiting:
-            new = self._new_ids(self.waiting)
-            count = np.fromiter(map(len, new), np.int64, len(new))
+            count, ids = self._new_ids(self.waiting)
             self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
             self.count = np.concatenate([self.count, count])
-            self.ids = np.concatenate([self.ids, *(np.asarray(ids, np.uint32) for ids in new)])
+            self.ids = np.concatenate([self.ids, ids])
             self.waiting = []
         return [self._ids(r) for r in rows]
 
-    def _new_ids(self, pieces: list[str]) -> list:
-        """The ids of each piece. Pieces are encoded many at a time, parted by a special token, which ends a text
+    def _new_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's number of ids, and the ids of all pieces in a row. Pieces are encoded many at a time, parted by a special token, which ends a text
         as far as the tokenizer is concerned."""
         if self.mark is None or any(self.mark in piece for piece in pieces):
-            return [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+            return np.array([len(ids) for ids in found], np.int64), np.array(list(itertools.chain(*found)), np.uint32)
         joined = [self.mark.join([*pieces[i : i + JOINED_PIECES], ""]) for i in range(0, len(pieces), JOINED_PIECES)]
-        found = []
-        for encoding in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
-            ids = np.array(encoding.ids, np.uint32)
-            ends = np.flatnonzero(ids == self.mark_id).tolist()
-            found += [ids[a:b] for a, b in zip([0, *(end + 1 for end in ends)], ends)]
-        return found
+        encodings = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(encoding.ids, np.uint32) for encoding in encodings])
+        is_mark = ids == self.mark_id
+        return np.diff(np.flatnonzero(is_mark), prepend=-1) - 1, ids[~is_mark]
 
     def _ids(self, rows: np.ndarray) -> np.ndarray:
         count = self.count[rows]
