@@ -41,7 +41,7 @@ def _field(raw: DataFrame, header: str):
 
 
 def read_posts_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """``(posts, quarantine)``: typed posts, and the records whose number fields are not whole numbers."""
+    """``(posts, quarantine)``: typed posts, and records whose number fields are not whole numbers, as they were read."""
     raw = _raw(spark, path)
     cols, bad = [], F.lit(False)
     for header, (name, kind) in POSTS_FIELDS.items():
@@ -51,10 +51,8 @@ def read_posts_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
             bad = bad | (value.isNotNull() & ~F.coalesce(value.rlike(_WHOLE_NUMBER) & value.try_cast("bigint").isNotNull(), F.lit(False)))
         else:
             cols.append(value.alias(name))
-    typed = raw.select(*cols, bad.alias("__bad"))
-    posts = typed.drop("__bad")
-    quarantine = typed.filter(F.col("__bad")).drop("__bad")
-    return posts, quarantine
+    quarantine = raw.filter(bad).select(*[_field(raw, header).alias(name) for header, (name, _) in POSTS_FIELDS.items()])
+    return raw.select(*cols), quarantine
 
 
 def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from postpulse.functions import text as T
 from postpulse.functions import times
 from postpulse.operators import stats
 from postpulse.plans import incremental, store
+from postpulse.sources import csv
 
 
 def test_times_that_are_none(spark):
@@ -72,3 +73,12 @@ def test_a_batch_leaves_other_id_ranges_alone(spark, tmp_path):
     assert len(before) == 4 and {k for k in after if after[k] != before[k]} == {"id_range=1"}
     posts = incremental.read_current_posts(spark, target).collect()
     assert sorted((r.id // day, r.likes, r.versions) for r in posts) == sorted([(n, 5 if n == 1 else 1, 1 + (n == 1)) for n in range(4)] * 3)
+
+
+def test_csv_quarantine_keeps_fields_as_read(spark, tmp_path):
+    """The records are made up for the test; the second has a malformed number."""
+    path = tmp_path / "posts.csv"
+    path.write_text("id,user,timestamp,replies,likes,retweets,text\n1,a,2019-01-01,0,5,0,x\n2,b,2019-01-01,0,5.x,0,y\n")
+    posts, quarantine = csv.read_posts_csv(spark, str(path))
+    assert [(r.id, r.likes) for r in posts.orderBy("id").collect()] == [(1, 5), (2, None)]
+    assert [(r.id, r.author, r.likes) for r in quarantine.collect()] == [("2", "b", "5.x")]
