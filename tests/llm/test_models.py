@@ -67,6 +67,32 @@ def test_scores(odd_docs, odd_texts, no_docs, unidentified_docs):
     assert class_model.score(unidentified_docs, *class_model.learn(no_docs)).where("n_known = 0").count() == 5
 
 
+def test_rare_words_have_classes(spark):
+    """Words of two kinds take turns; far more of them than exchange clustering sorts."""
+    rng = np.random.default_rng(3)
+    kinds = [[f"{kind}{i}" for i in range(1500)] for kind in "ab"]
+    often = 1 / np.arange(1, 1501)
+    draws = [rng.choice(1500, (600, 50), p=often / often.sum()) for _ in kinds]
+    texts = [" ".join(f"{kinds[0][i]} {kinds[1][j]}" for i, j in zip(*pair)) for pair in zip(*draws)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model, table = class_model.learn(docs, held_words=1000)
+    a, b = ([w for w in words[400:] if any(f" {w} " in t for t in texts)][-200:] for words in kinds)
+    turns, apart = " ".join(f"{x} {y}" for x, y in zip(a, b)), " ".join(a + b)
+    found = {r.doc_id: r for r in class_model.score(spark.createDataFrame([(1, turns), (2, apart)], docs.schema), model, table).collect()}
+    assert found[1].base_score == pytest.approx(found[2].base_score)
+    assert found[1].score > found[2].score + 100
+
+
+def test_word_probabilities_sum_to_one(odd_docs):
+    model, table = class_model.learn(odd_docs, held_words=600)
+    sizes = np.zeros(len(model.totals))
+    for row in table.collect():
+        sizes[row["class"]] += row.n + 1
+    assert table.count() == model.kinds - 1
+    after = 10**model.transition
+    assert np.allclose(after[:, :-2] @ (sizes / 10**model.totals) + after[:, -2] + after[:, -1], 1)
+
+
 def test_exchange_finds_alternating_classes():
     neighbours = np.zeros((12, 12))
     for a in range(10):
