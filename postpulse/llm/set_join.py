@@ -88,8 +88,8 @@ def allocation(band: int, percent: int) -> tuple[int, int, int]:
 
     Similar sets agree in segments of a total weight above ``spare``; segments
     with deletions weigh 2, others 1. A set leaves out its shortest plain segments,
-    all those of a length or none, as long as their number stays within the spare; so
-    the segments in which two similar sets agree are never all left out.
+    all those of a length or none, as long as their number stays within its part of
+    the spare; so the segments in which two similar sets agree are never all left out.
     """
     starts = bands(percent)
     most = _differences(2 * int(starts[band + 1] - 1), percent)
@@ -110,7 +110,8 @@ def allocation(band: int, percent: int) -> tuple[int, int, int]:
 
 def signatures(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """Hashes of which two sets share at least one if they are similar but not equal, and how many more of them
-    the set could leave out."""
+    the set could leave out. That number is a fixed part of the spare, as a similar set may leave out more short
+    segments than this one."""
     size, room = len(hashes), 2**31
     if not size:
         return hashes, 0
@@ -131,9 +132,9 @@ def signatures(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         salt = mixed(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
         whole = sums[ends] - sums[ends - count]
         shorter = np.cumsum(np.bincount(count[deletions:], minlength=1))
-        shortest = int(np.searchsorted(shorter, spare, side="right"))
-        kept = count >= shortest
-        room = min(room, 0 if deletions else spare - (int(shorter[shortest - 1]) if shortest else 0))
+        common = 0 if deletions else spare // 2
+        kept = count >= np.searchsorted(shorter, spare - common, side="right")
+        room = min(room, common)
         kept[:deletions] = True
         found.append(mixed((whole ^ salt)[kept]))
         if deletions:

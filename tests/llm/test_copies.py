@@ -73,6 +73,22 @@ def test_similar_sets_share_a_signature(percent):
                 assert np.intersect1d(set_join.signatures(whole, percent)[0], set_join.signatures(other, percent)[0]).size
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_can_spare_common_signatures(percent):
+    """Similar sets share more signatures than either may leave out for being common."""
+    rng = np.random.default_rng(percent)
+    for _ in range(20_000):
+        whole = np.unique(rng.integers(0, 2**64, rng.integers(10, 60), dtype=np.uint64))
+        other = whole.copy()
+        changed = rng.choice(len(whole), max(1, len(whole) * (100 - percent) // (100 + percent)), replace=False)
+        other[changed] = rng.integers(0, 2**64, len(changed), dtype=np.uint64)
+        other = np.unique(other)
+        shared = len(np.intersect1d(whole, other))
+        if 100 * shared >= percent * (len(whole) + len(other) - shared):
+            (a, a_room), (b, b_room) = (set_join.signatures(s, percent) for s in (whole, other))
+            assert len(np.intersect1d(a, b)) > max(a_room, b_room)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
