@@ -68,16 +68,3 @@ def by_bucket(rows: DataFrame, dtype: np.dtype, work: Callable[[np.ndarray], pd.
         return work(_records(list(group["entries"]), dtype))
 
     return rows.groupBy("bucket").applyInPandas(run, schema)
-
-
-def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """Batches of rows sorted by ``key``, cut so that no group is parted."""
-    rest = None
-    for batch in batches:
-        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = batch[key] == batch[key].iloc[-1] if len(batch) else []
-        rest = batch[last] if len(batch) else batch
-        if len(batch) > len(rest):
-            yield batch[~last]
-    if rest is not None and len(rest):
-        yield rest

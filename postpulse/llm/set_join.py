@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.buckets import PACKED, bucket_count, by_bucket, mixed, packed, whole_groups
+from postpulse.llm.buckets import PACKED, bucket_count, by_bucket, mixed, packed
 from postpulse.llm.components import components
 from postpulse.llm.tables import checked_broadcast, documents, map_texts, stored, with_ids, without_ids
 from postpulse.llm.tokens import slabs
@@ -37,7 +37,8 @@ SHORT_COST, SHORT_DELETION_COST = 10, 1000
 ENTRY = np.dtype([("key", "<u4"), ("node", "<u8")])
 #: Bits by which pairs are sifted before their shingles are compared.
 PARITY_BITS = 1024
-PAIRS_AT_ONCE = 500_000
+#: Members of a group that are compared with as many others in one go.
+BLOCK_ROWS = 1000
 GROUPS = ("group", "members", "signatures", "node", "pivot")
 _FACTORS = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -226,26 +227,43 @@ def _less_common(groups: DataFrame, firsts: DataFrame) -> DataFrame:
     return stored(groups.where(~larger).union(groups.where(larger).join(checked_broadcast(spared), "node", "left_anti").select(*groups.columns)), "compared_sets")
 
 
-def _crossing(percent: int):
-    """Pairs of a group whose members lie in different components and may be similar."""
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in whole_groups(batches, "group"):
-            group, node, component, size = (batch[c].to_numpy() for c in ("group", "node", "component", "size"))
-            parity = np.stack(batch["parity"]).view(np.uint64)
-            a, step, found = np.arange(len(group)), 1, []
-            while len(a := a[a + step < len(group)]) and len(a := a[group[a] == group[a + step]]):
-                b = a + step
-                apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1)
-                pair = (component[a] != component[b]) & (apart <= _differences(size[a] + size[b], percent))
-                found.append(np.column_stack([node[a[pair]], node[b[pair]]]))
-                step += 1
-                if sum(map(len, found)) > PAIRS_AT_ONCE:
-                    yield pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
-                    found = []
-            if found:
-                yield pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
-
-    return work
+def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """``rows`` with the block of their group that they are in, and the component if the block has only one.
+
+    Large components are cut into blocks of their own; small ones share blocks.
+    """
+    parts = rows.groupBy("group", "component").agg(F.count(F.lit(1)).alias("rows"))
+    large = F.col("rows") >= block_rows
+    small = parts.where(~large).groupBy("group").agg(F.sum("rows").alias("small_rows"))
+    parts = parts.join(small, "group", "left").select(
+        "group", "component", F.when(large, F.col("component")).alias("only"),
+        F.ceil(F.when(large, F.col("rows")).otherwise(F.col("small_rows")) / block_rows).alias("blocks"),
+    )
+    salt = F.pmod(F.when(F.col("only").isNull(), F.xxhash64("component")).otherwise(F.xxhash64("node")), F.col("blocks"))
+    return rows.join(parts, ["group", "component"]).withColumn("block", F.xxhash64(F.col("only").isNull(), "only", salt)).drop("blocks")
+
+
+def _crossing(rows: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Pairs of a group whose members lie in different components and may be similar.
+
+    Only blocks that hold different components meet, each two of them under a key of their own.
+    """
+    rows = stored(_blocks(rows, block_rows), "blocks")
+    blocks = rows.select("group", "block", "only").distinct()
+    low, high = (blocks.select("group", F.col("block").alias(k), F.col("only").alias(f"{k}_only")) for k in ("low", "high"))
+    meet = low.join(high, "group").where("low <= high AND coalesce(low_only != high_only, true)").select("group", "low", "high")
+    meet = stored(meet, "meeting_blocks")
+    left, right = (
+        rows.withColumnRenamed("block", k).join(meet, ["group", k])
+        .select("group", "low", "high", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "size", "parity")))
+        for k, side in (("low", "a"), ("high", "b"))
+    )
+    apart = sum(F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_BITS // 128))
+    similar = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    same = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in ("group", "low", "high")]
+    once = (F.col("l.low") < F.col("l.high")) | (F.col("a_node") < F.col("b_node"))
+    pairs = left.alias("l").join(right.alias("r").hint("merge"), [*same, F.col("a_component") != F.col("b_component"), once, similar])
+    return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
 
 
 def _folded(parity: str) -> Column:
@@ -316,9 +334,9 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     crossing = (
         larger.join(parted.select("group"), "group", "left_semi")
         .join(firsts.select("node", F.col("n_shingles").alias("size"), _folded("parity").alias("parity")), "node")
-        .select("group", "node", "component", "size", "parity").repartition("group").sortWithinPartitions("group")
+        .select("group", "node", "component", "size", "parity")
     )
-    more = links(crossing.mapInPandas(_crossing(percent), "a long, b long"))
+    more = links(_crossing(crossing, percent))
     if not more.isEmpty():
         hung = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
         reached = stored(components(hung.union(more)), "components")

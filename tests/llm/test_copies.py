@@ -89,6 +89,25 @@ def test_similar_sets_can_spare_common_signatures(percent):
             assert len(np.intersect1d(a, b)) > max(a_room, b_room)
 
 
+def test_large_groups_meet_in_blocks(spark):
+    """One large component, an outsider and small components; the large one is not compared with itself."""
+    rng = np.random.default_rng(1)
+    parts = [(1, n, 7 if n < 3000 else n) for n in range(3001)] + [(2, n, n // 3 % 40) for n in range(300)]
+    rows = [(g, n, c, 50, [int(x) for x in rng.integers(0, 4, 8)]) for g, n, c in parts]
+    table = spark.createDataFrame(rows, "group long, node long, component long, size long, parity array<long>")
+    blocks = set_join._blocks(table, 100)
+    assert blocks.groupBy("group", "block").count().agg({"count": "max"}).first()[0] < 200
+    expected = Counter()
+    for group in (1, 2):
+        own = [r for r in rows if r[0] == group]
+        for a in own if group == 2 else own[-1:]:
+            for b in own:
+                if a[2] != b[2] and (group == 1 or a[1] < b[1]) and 190 * sum((x ^ y).bit_count() for x, y in zip(a[4], b[4])) <= 1000:
+                    expected[min(a[1], b[1]), max(a[1], b[1])] += 1
+    found = Counter((min(r), max(r)) for r in map(tuple, set_join._crossing(table, 90, 100).collect()))
+    assert expected and found == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
