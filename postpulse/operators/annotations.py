@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import trim_white_space
 
-# Human sentiment (-1, 0, 1) to the project's codes (0 negative, 2 neutral, 1 positive).
-HUMAN_TO_CODE = {-1: 0, 0: 2, 1: 1}
 CATEGORIES = (-1, 0, 1)
 
 
 def human_code(col: str = "sentiment"):
+    """Human sentiment (-1, 0, 1) as the project's codes (0 negative, 2 neutral, 1 positive)."""
     c = F.col(col)
     return F.when(c == -1, F.lit(0)).when(c == 0, F.lit(2)).when(c == 1, F.lit(1))
 

@@ -1,9 +1,9 @@
 """Engagement of positive and negative posts: summaries, quantiles, box plots and densities.
 
 Quantiles are linear interpolations at position (n - 1) p of the ascending
-values (type 7 of Hyndman and Fan, 1996), computed by Spark's exact
-``percentile``, whose buffer holds one counter per distinct value rather than
-every row. Box-plot fences follow Tukey (1977); densities are Gaussian kernel
+values (type 7 of Hyndman and Fan, 1996). Posts are first counted per value,
+over all tasks; Spark's exact ``percentile`` then weighs each distinct value by
+its count. Box-plot fences follow Tukey (1977); densities are Gaussian kernel
 estimates with Scott's rule (1992) scaled by 0.5.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.sentiment import NEGATIVE, POSITIVE
+from postpulse.session import materialize
 
 METRICS = ("likes", "replies", "retweets")
 BOX_METRICS = ("likes", "replies")
@@ -36,6 +37,12 @@ def metric_values(classes: DataFrame, metrics: Sequence[str] = METRICS) -> DataF
     return classes.unpivot(["id", "sentiment_label"], list(metrics), "metric", "value")
 
 
+def value_counts(classes: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Posts per class, metric and non-NULL value, stored as the statistics read them several times."""
+    values = metric_values(classes, metrics).filter(F.col("value").isNotNull())
+    return materialize(values.groupBy("sentiment_label", "metric", "value").agg(F.count(F.lit(1)).alias("posts")))
+
+
 def engaged_posts(classes: DataFrame, metrics: Sequence[str] = BOX_METRICS) -> DataFrame:
     """One row per post and metric whose value is greater than 0."""
     return metric_values(classes, metrics).filter(F.col("value") > 0)
@@ -50,14 +57,16 @@ def _class_metric_grid(classes: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 def engagement_report(classes: DataFrame, metrics: Sequence[str] = METRICS, probs: Sequence[float] = PROBS) -> DataFrame:
     """count, mean, std, min, max and quantiles per class, metric; long form ``stat, value``."""
-    values = metric_values(classes, metrics).filter(F.col("value").isNotNull())
-    stats = values.groupBy("sentiment_label", "metric").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+    counts, group = value_counts(classes, metrics), ["sentiment_label", "metric"]
+    posts, value = F.col("posts"), F.col("value").cast("double")
+    means = counts.groupBy(*group).agg((F.sum(posts * value) / F.sum(posts)).alias("mean"))
+    spread = F.sum(posts * (value - F.col("mean")) * (value - F.col("mean")))
+    stats = counts.join(F.broadcast(means), group).groupBy(*group, "mean").agg(
+        F.sum(posts).alias("count"),
+        F.when(F.sum(posts) > 1, F.sqrt(spread / (F.sum(posts) - 1))).alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.percentile(F.col("value").cast("double"), F.array(*[F.lit(p) for p in probs])).alias("q"),
+        F.percentile(value, F.array(*[F.lit(p) for p in probs]), posts).alias("q"),
     )
     full = F.broadcast(_class_metric_grid(classes, metrics)).join(stats, ["sentiment_label", "metric"], "left")
     named = [("count", F.coalesce(F.col("count"), F.lit(0)).cast("double")), ("mean", F.col("mean")),
@@ -80,10 +89,10 @@ def engagement_quantiles_approx(classes: DataFrame, metrics: Sequence[str] = MET
     )
 
 
-def _box_fences(values: DataFrame) -> DataFrame:
-    q = values.groupBy("metric", "sentiment_label").agg(
-        F.count("value").alias("n"),
-        F.percentile(F.col("value").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+def _box_fences(counts: DataFrame) -> DataFrame:
+    q = counts.groupBy("metric", "sentiment_label").agg(
+        F.sum("posts").alias("n"),
+        F.percentile(F.col("value").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("posts")).alias("q"),
     )
     return q.select(
         "metric", "sentiment_label", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
@@ -95,21 +104,20 @@ def _box_fences(values: DataFrame) -> DataFrame:
 def engagement_box_stats(classes: DataFrame, metrics: Sequence[str] = BOX_METRICS) -> DataFrame:
     """Quartiles, whiskers and outlier counts per metric and class, zeros included.
 
-    Two passes over the values: the quartiles per group (a handful of rows),
-    then one aggregate against the broadcast fences. No value lies between a
-    fence and its whisker, so the outliers are exactly the values beyond the
-    fences and need no third pass.
+    The posts are read once, to count them per value. No value lies between a
+    fence and its whisker, so the outliers are exactly the values beyond the fences.
     """
-    values = metric_values(classes, metrics).filter(F.col("value").isNotNull())
-    fences = _box_fences(values)
+    counts = value_counts(classes, metrics)
+    fences = _box_fences(counts)
     v = F.col("value").cast("double")
+    outside = (v < F.col("lo_fence")) | (v > F.col("hi_fence"))
     inner = (
-        values.join(F.broadcast(fences.select("metric", "sentiment_label", "lo_fence", "hi_fence")), ["metric", "sentiment_label"])
+        counts.join(F.broadcast(fences.select("metric", "sentiment_label", "lo_fence", "hi_fence")), ["metric", "sentiment_label"])
         .groupBy("metric", "sentiment_label")
         .agg(
             F.min(F.when(v >= F.col("lo_fence"), v)).alias("lo_in"),
             F.max(F.when(v <= F.col("hi_fence"), v)).alias("hi_in"),
-            F.count_if((v < F.col("lo_fence")) | (v > F.col("hi_fence"))).cast("bigint").alias("outliers"),
+            F.sum(F.when(outside, F.col("posts")).otherwise(0)).alias("outliers"),
         )
     )
     return fences.join(inner, ["metric", "sentiment_label"]).select(
@@ -122,8 +130,8 @@ def engagement_box_stats(classes: DataFrame, metrics: Sequence[str] = BOX_METRIC
 
 def engagement_outliers(classes: DataFrame, metrics: Sequence[str] = BOX_METRICS) -> DataFrame:
     """The posts whose value lies strictly beyond a whisker (equivalently, a fence) of their class and metric."""
+    fences = _box_fences(value_counts(classes, metrics)).select("metric", "sentiment_label", "lo_fence", "hi_fence")
     values = metric_values(classes, metrics).filter(F.col("value").isNotNull())
-    fences = _box_fences(values).select("metric", "sentiment_label", "lo_fence", "hi_fence")
     v = F.col("value").cast("double")
     return (
         values.join(F.broadcast(fences), ["metric", "sentiment_label"])

@@ -20,30 +20,28 @@ def drop_reposts(posts: DataFrame, prefix: str = "RT", col: str = "text") -> Dat
     return posts.filter(F.col(col).isNotNull() & ~T.is_repost(F.col(col), prefix))
 
 
-def latest_crawl_order() -> Column:
+def latest_crawl_order(text: str = "text") -> Column:
     """Order of crawled copies of one post: later ``ingested_at`` wins, then non-NULL likes.
 
     Copies still tied are ordered by their counters and text so the choice is
-    the same on every run and partitioning.
+    the same on every run and partitioning. ``text`` names the column that holds
+    the text as crawled.
     """
     return F.struct(
         F.col("ingested_at"), F.col("likes").isNotNull().alias("has_likes"), F.col("likes"), F.col("replies"),
-        F.col("retweets"), F.col("author"), F.col("posted_at"), F.col("text"),
+        F.col("retweets"), F.col("author"), F.col("posted_at"), F.col(text).alias("text"),
     )
 
 
 def dedup_posts(posts: DataFrame, key: str = "id", text: str = "text") -> DataFrame:
     """One row per ``key``: the latest crawl, by the order of ``latest_crawl_order``.
 
-    The greatest row itself is the aggregate, with the ordering columns in
-    front, so each row crosses the shuffle once and copies are reduced before
-    it. ``text`` names the column that holds the text as crawled.
+    The latest copy is the one that no other follows. Rows cross one shuffle by
+    ``key`` unsorted; they are sorted after it, where copies lie together.
     """
-    ordered = ["likes", "replies", "retweets", "author", "posted_at", text]
-    rest = [c for c in posts.columns if c not in (key, "ingested_at", *ordered)]
-    row = F.struct("ingested_at", F.col("likes").isNotNull().alias("__has_likes"), *ordered, *rest)
-    others = [c for c in posts.columns if c != key]
-    return posts.groupBy(key).agg(F.max(row).alias("__row")).select(key, *[F.col("__row")[c].alias(c) for c in others])
+    copies = Window.partitionBy(key).orderBy(latest_crawl_order(text))
+    last = F.lead(F.lit(True)).over(copies).isNull()
+    return posts.withColumn("__last", last).where("__last").drop("__last")
 
 
 def duplicate_counts(posts: DataFrame, keys: Sequence[str] = ("author", "id")) -> DataFrame:

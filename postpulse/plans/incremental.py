@@ -77,8 +77,7 @@ def merge_labelled(spark: SparkSession, batch: DataFrame, profiles: DataFrame, l
         touched = merged.join(candidates.select("id").distinct(), "id", "left_semi").select("date")
         if stored is not None:
             touched = touched.union(stored.join(candidates.select("id").distinct(), "id", "left_semi").select("date"))
-        touched = touched.filter(F.col("date").isNotNull()).distinct()
-        touched.withColumn("merge", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(_noted(trend, "touched"))
+        note_dates(touched, trend)
     replace_partitions(merged, target, ranges)
     if trend is not None:
         recount_trend(spark, target, trend)
@@ -88,6 +87,12 @@ def _noted(trend: str, what: str) -> str:
     return f"{trend.rstrip('/')}-{what}"
 
 
+def note_dates(rows: DataFrame, trend: str) -> None:
+    """Note the dates whose counts change once ``rows`` enter or leave the labelled posts."""
+    dates = rows.select("date").where("date IS NOT NULL").distinct()
+    dates.withColumn("merge", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(_noted(trend, "touched"))
+
+
 def recount_trend(spark: SparkSession, target: str, trend: str) -> None:
     """Count the labelled posts at ``target`` anew for all dates that merges touched and no trend was written for."""
     touched = spark.read.parquet(_noted(trend, "touched"))

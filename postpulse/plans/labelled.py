@@ -16,7 +16,7 @@ result; see ``postpulse.operators.model``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
@@ -30,6 +30,11 @@ LABELLED_COLUMNS = [
     "likes", "replies", "retweets", "ingested_at",
 ]
 
+LABELLED_SCHEMA = (
+    "id bigint, author string, date date, lang string, text string, polarity double, sentiment_label int, "
+    "likes bigint, replies bigint, retweets bigint, ingested_at timestamp"
+)
+
 
 def dedup_input(posts: DataFrame, profiles: DataFrame, lang: str = "en") -> DataFrame:
     """Steps 1 and 2: the English non-repost rows that enter de-duplication, repeats kept."""
@@ -53,15 +58,16 @@ def prepare_labelled_posts(posts: DataFrame, profiles: DataFrame, lexicon: DataF
 
 
 def write_labelled_posts(labelled: DataFrame, path: str) -> None:
-    """Store labelled posts clustered by date, so date-range readers skip files and row groups.
-
-    Rows are range-partitioned on (date, id) and sorted within each file, so
-    every file covers a narrow date range and Parquet's min/max statistics
-    let a date filter skip the rest. Including the id in the range key lets a
-    very busy day span several files instead of landing in one task, and the
-    file count follows the shuffle partitions rather than the number of days.
-    The rows are stored once first, so the sampling pass that picks the range
-    bounds reads them instead of re-running the text pipeline.
+    """Store labelled posts partitioned by date, so that readers of a period open only its folders.
+
+    Rows are dealt by ranges of (date, id): each task writes a few whole days, and
+    only a day that is busier than a task's share is spread over several files. The
+    rows are stored once first, so the sampling pass that picks the range bounds
+    reads them instead of re-running the text pipeline.
     """
-    clustered = materialize(labelled).repartitionByRange("date", "id").sortWithinPartitions("date", "id")
-    clustered.write.mode("overwrite").parquet(path)
+    dealt = materialize(labelled).repartitionByRange("date", "id").sortWithinPartitions("date", "id")
+    dealt.write.mode("overwrite").partitionBy("date").parquet(path)
+
+
+def read_labelled_posts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LABELLED_SCHEMA).parquet(path).select(*LABELLED_COLUMNS)

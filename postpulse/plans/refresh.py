@@ -23,7 +23,7 @@ from postpulse.operators import market as M
 from postpulse.operators import sentiment as S
 from postpulse.operators import stats as ST
 from postpulse.operators import trend as TR
-from postpulse.plans.labelled import LABELLED_COLUMNS, write_labelled_posts
+from postpulse.plans.labelled import read_labelled_posts, write_labelled_posts
 from postpulse.plans.labelled import prepare_labelled_posts as labelled_posts
 from postpulse.session import checkpoint_root
 from postpulse.sources import tables as tb
@@ -82,7 +82,7 @@ def refresh_reports(spark: SparkSession, tables_dir: str, out_dir: str,
 
     write_labelled_posts(labelled_posts(tb.posts(spark, tables_dir), tb.lang_profiles(spark, tables_dir),
                                         tb.lexicon(spark, tables_dir)), f"{run}/prepare_labelled_posts")
-    labelled = spark.read.parquet(f"{run}/prepare_labelled_posts").select(*LABELLED_COLUMNS)
+    labelled = read_labelled_posts(spark, f"{run}/prepare_labelled_posts")
 
     def save(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{run}/{name}")

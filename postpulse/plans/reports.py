@@ -16,19 +16,24 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.operators import annotations as A
+from postpulse.operators import class_test
 from postpulse.operators import crawl as C
 from postpulse.operators import engagement as E
+from postpulse.operators import influence as I
 from postpulse.operators import learned as L
 from postpulse.operators import market as M
 from postpulse.operators import prepare as P
+from postpulse.operators import price_studies
 from postpulse.operators import quality as Q
 from postpulse.operators import sentiment as S
 from postpulse.operators import stats as ST
+from postpulse.operators import topics
 from postpulse.operators import trend as TR
+from postpulse.operators import wording as W
 from postpulse.operators.language import detect_language as tag_language
 from postpulse.operators.language import keep_language as keep_lang
 from postpulse.operators.language import language_counts as count_languages
-from postpulse.plans.labelled import LABELLED_COLUMNS, dedup_input, write_labelled_posts
+from postpulse.plans.labelled import dedup_input, label_posts, read_labelled_posts, write_labelled_posts
 from postpulse.plans import refresh
 from postpulse.plans.labelled import prepare_labelled_posts as labelled_posts
 from postpulse.session import materialize, run_folder
@@ -133,7 +138,7 @@ def prepare_labelled_posts(spark: SparkSession, d: str) -> DataFrame:
     """Build labelled posts, store them partitioned by date and return the stored table."""
     path = run_folder(spark, "labelled_posts")
     write_labelled_posts(_labelled(spark, d), path)
-    return spark.read.parquet(path).select(*LABELLED_COLUMNS)
+    return read_labelled_posts(spark, path)
 
 
 def sentiment_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -211,6 +216,11 @@ def engagement_density(spark: SparkSession, d: str) -> DataFrame:
     return E.engagement_density(_classes(spark, d))
 
 
+def engagement_class_test(spark: SparkSession, d: str) -> DataFrame:
+    """Whether negative posts draw more likes or replies than positive ones, overall and within authors."""
+    return class_test.engagement_class_test(_labelled(spark, d))
+
+
 # ---- prices and association -------------------------------------------------------------------
 
 
@@ -302,6 +312,43 @@ def yearly_association(spark: SparkSession, d: str) -> DataFrame:
     return ST.kendall_tau(joined, "var_sent", "var_price", keys=["year"]).select(F.col("year").cast("int"), "n", "tau")
 
 
+def return_forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Whether a day's sentiment change predicts the next day's return, refitted every month on earlier days."""
+    return price_studies.return_forecast_backtest(_change(spark, d), tb.prices(spark, d))
+
+
+def surge_price_study(spark: SparkSession, d: str) -> DataFrame:
+    """Returns in the week before and after days with a surge of posts, per mood of the surge."""
+    return price_studies.surge_price_study(materialize(TR.daily_sentiment_trend(_labelled(spark, d))), tb.prices(spark, d))
+
+
+# ---- wording ------------------------------------------------------------------------------------
+
+
+def hashtag_trends(spark: SparkSession, d: str) -> DataFrame:
+    """Posts per month and hashtag, by sentiment."""
+    kept = P.dedup_posts(_dedup_input(spark, d)).withColumn("raw_text", F.col("text"))
+    return W.hashtag_trends(label_posts(kept, tb.lexicon(spark, d)))
+
+
+def post_topics(spark: SparkSession, d: str) -> DataFrame:
+    """The main topic of every labelled post; the model and its held-out perplexity are stored beside each other."""
+    posts = materialize(_labelled(spark, d).select("id", "date", "text"))
+    texts = materialize(topics.learning_texts(posts))
+    model, path = topics.train_topics(texts), run_folder(spark, "topics")
+    if model is not None:
+        model.write().save(f"{path}/model")
+        quality = spark.range(1).select(F.lit(topics.held_out_perplexity(model, texts)).cast("double").alias("perplexity"))
+        quality.write.parquet(f"{path}/quality")
+    return topics.assign_topics(model, posts).drop("text")
+
+
+def lexicon_candidates(spark: SparkSession, d: str) -> DataFrame:
+    """Words outside the lexicon that set posts people call positive apart from those they call negative."""
+    labelled = labelled_posts(_annotated(spark, d), tb.lang_profiles(spark, d), tb.lexicon(spark, d))
+    return W.lexicon_candidates(materialize(labelled.select("id", "text")), tb.annotations(spark, d), tb.lexicon(spark, d))
+
+
 # ---- validation and crawl views -----------------------------------------------------------------
 
 
@@ -336,6 +383,11 @@ def approx_top_authors(spark: SparkSession, d: str) -> DataFrame:
     return C.approx_top_authors(tb.posts(spark, d))
 
 
+def repost_influence(spark: SparkSession, d: str) -> DataFrame:
+    """Influence of each account in the network of reposts."""
+    return I.influence(I.repost_links(tb.posts(spark, d)))
+
+
 def repost_share_daily(spark: SparkSession, d: str) -> DataFrame:
     return C.repost_share_daily(tb.posts(spark, d))
 

@@ -365,3 +365,68 @@ LANGUAGE_ACCURACY_SQL = (
     " JOIN (SELECT DISTINCT id, author, posted_at, replies, likes, retweets, text, ingested_at, lang FROM ("
     + DETECTED_LANGUAGE_SQL + ")) p ON p.id = a.post_id WHERE a.lang IS NOT NULL GROUP BY 1, 2"
 )
+
+_CLASS_VALUES = (
+    "(SELECT 'likes' AS metric, author, sentiment_label AS label, likes AS value FROM labelled WHERE sentiment_label < 2 AND likes IS NOT NULL"
+    " UNION ALL SELECT 'replies', author, sentiment_label, replies FROM labelled WHERE sentiment_label < 2 AND replies IS NOT NULL)"
+)
+# Every negative post is compared with every positive one, then with those of its author.
+ENGAGEMENT_CLASS_TEST_SQL = with_labelled(
+    "SELECT m.metric, coalesce(n.negative, 0) AS n_negative, coalesce(n.positive, 0) AS n_positive, o.p AS prob_negative_higher,"
+    " coalesce(w.authors, 0) AS authors, w.author_difference, w.z"
+    " FROM (VALUES ('likes'), ('replies')) m(metric)"
+    " LEFT JOIN (SELECT metric, count_if(label = 0) AS negative, count_if(label = 1) AS positive FROM " + _CLASS_VALUES + " GROUP BY 1) n USING (metric)"
+    " LEFT JOIN (SELECT a.metric, avg(CASE WHEN a.value > b.value THEN 1 WHEN a.value = b.value THEN 0.5 ELSE 0 END) AS p"
+    "   FROM " + _CLASS_VALUES + " a JOIN " + _CLASS_VALUES + " b ON a.metric = b.metric AND a.label = 0 AND b.label = 1 GROUP BY 1) o USING (metric)"
+    " LEFT JOIN (SELECT metric, count(*) AS authors, avg(d) AS author_difference,"
+    "     CASE WHEN sum(d * d) > 0 THEN sum(d) / sqrt(sum(d * d)) END AS z"
+    "   FROM (SELECT a.metric, a.author, avg(sign(a.value - b.value)) AS d FROM " + _CLASS_VALUES + " a JOIN " + _CLASS_VALUES + " b"
+    "     ON a.metric = b.metric AND a.author = b.author AND a.label = 0 AND b.label = 1 GROUP BY 1, 2) GROUP BY 1) w USING (metric)"
+)
+
+# For each month, DuckDB's own regression over all items of earlier months.
+RETURN_FORECAST_BACKTEST_SQL = with_labelled(
+    ", items AS (SELECT date_trunc('month', p.date)::DATE AS month, round(c.var_sent, 12) AS x, round(p.var_price, 12) AS y"
+    " FROM " + _change("sent_avg") + " c JOIN (" + LOG_RETURN_SQL + ") p ON p.date = c.date + 1"
+    " WHERE c.var_sent IS NOT NULL AND p.var_price IS NOT NULL)\n"
+    "SELECT month, count(*) AS n, count_if((f > 0) = (y > 0)) AS hits, count_if((base > 0) = (y > 0)) AS baseline_hits,"
+    " sqrt(avg((f - y) ** 2)) AS rmse, sqrt(avg((base - y) ** 2)) AS baseline_rmse"
+    " FROM (SELECT i.month, i.y, l.base, l.slope * i.x + l.intercept AS f FROM items i JOIN"
+    "   (SELECT m.month, regr_slope(e.y, e.x) AS slope, regr_intercept(e.y, e.x) AS intercept, avg(e.y) AS base"
+    "    FROM (SELECT DISTINCT month FROM items) m JOIN items e ON e.month < m.month GROUP BY 1"
+    "    HAVING count(*) >= 30 AND min(e.x) < max(e.x)) l ON l.month = i.month) GROUP BY month"
+)
+
+SURGE_PRICE_STUDY_SQL = with_labelled(
+    ", trend AS (SELECT *, negative + positive + neutral AS posts FROM (" + _TREND + ")),\n"
+    "returns AS (SELECT date, var_price FROM (" + LOG_RETURN_SQL + ") WHERE var_price IS NOT NULL),\n"
+    "surges AS (SELECT date, CASE WHEN negative / (negative + positive) >"
+    "     (SELECT sum(negative) / (sum(negative) + sum(positive)) FROM trend) THEN 'negative' ELSE 'positive' END AS mood"
+    "   FROM (SELECT t.*, (SELECT coalesce(sum(posts), 0) FROM trend b WHERE b.date BETWEEN t.date - 30 AND t.date - 1) / 30 AS usual FROM trend t)"
+    "   WHERE date >= (SELECT min(date) FROM trend) + 30 AND usual > 0 AND posts >= 3 * usual AND negative + positive > 0)\n"
+    "SELECT mood, k AS day_offset, count(DISTINCT s.date) AS surges, count(var_price) AS n, avg(var_price) AS mean_return,"
+    " avg(var_price) - (SELECT avg(var_price) FROM returns) AS excess_return"
+    " FROM surges s CROSS JOIN (SELECT unnest(range(-7, 8)) AS k) o LEFT JOIN returns r ON r.date = s.date + CAST(k AS INTEGER) GROUP BY 1, 2"
+)
+
+HASHTAG_TRENDS_SQL = with_labelled(
+    ", tags AS (SELECT DISTINCT l.id, date_trunc('month', l.date)::DATE AS month, l.sentiment_label AS label,"
+    "     unnest(regexp_extract_all(lower(t.text), '#([\\p{L}\\p{N}_]+)', 1)) AS tag"
+    "   FROM labelled l JOIN (SELECT id, regexp_replace(text, '(?:https?://|www\\.)[^" + WS_CLASS + "]*', '', 'g') AS text"
+    "     FROM (" + DEDUP_POSTS_SQL + ")) t USING (id) WHERE l.date IS NOT NULL),\n"
+    "monthly AS (SELECT month, tag, count(*) AS posts, count_if(label = 0) AS negative, count_if(label = 1) AS positive,"
+    "   count_if(label = 2) AS neutral FROM tags WHERE regexp_matches(tag, '\\p{L}') GROUP BY 1, 2)\n"
+    "SELECT m.*, coalesce(p.posts, 0) AS previous_posts FROM monthly m LEFT JOIN monthly p ON p.tag = m.tag AND p.month = m.month - INTERVAL 1 MONTH"
+)
+
+LEXICON_CANDIDATES_SQL = with_labelled(
+    ", items AS (SELECT l.id, l.text, a.positive FROM labelled l JOIN (SELECT post_id, min(sentiment) = 1 AS positive FROM annotations"
+    "   WHERE sentiment IS NOT NULL GROUP BY 1 HAVING min(sentiment) = max(sentiment) AND min(sentiment) <> 0) a ON a.post_id = l.id),\n"
+    "words AS (SELECT word, count_if(positive) AS p, count_if(NOT positive) AS n"
+    "   FROM (SELECT DISTINCT id, positive, unnest(regexp_extract_all(lower(text), '\\p{L}+')) AS word FROM items)"
+    "   WHERE word NOT IN (SELECT word FROM lexicon) GROUP BY 1),\n"
+    "cells AS (SELECT word, p, n, p + 0.5 AS a, (SELECT count_if(positive) FROM items) - p + 0.5 AS b,"
+    "   n + 0.5 AS c, (SELECT count_if(NOT positive) FROM items) - n + 0.5 AS d FROM words)\n"
+    "SELECT word, p AS positive_posts, n AS negative_posts, ln(a / b) - ln(c / d) AS log_odds,"
+    " (ln(a / b) - ln(c / d)) / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z FROM cells"
+)
