@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.buckets import PACKED, bucket_count, by_bucket, mixed, packed
@@ -35,8 +35,11 @@ SPARE = 0.15
 #: sets that lack one shingle are indexed.
 SHORT_COST, SHORT_DELETION_COST = 10, 1000
 ENTRY = np.dtype([("key", "<u4"), ("node", "<u8")])
-#: Bits by which pairs are sifted before their shingles are compared.
-PARITY_BITS = 1024
+#: Pairs are sifted by at least so many bits before their shingles are compared; larger sets have more, two for each
+#: shingle. Members of a large group are first sifted by this number.
+PARITY_BITS = 512
+#: Earlier groups of a set in which a pair is looked for, so as not to compare it again.
+EARLIER_GROUPS = 64
 #: Members of a group that are compared with as many others in one go.
 BLOCK_ROWS = 1000
 GROUPS = ("group", "members", "signatures", "node", "pivot")
@@ -154,19 +157,21 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
             nodes = [int(_node(s).view(np.int64)) if len(s) else None for s in sets]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "node": pd.array(nodes, "Int64"),
-                "room": [signatures(s, percent)[1] for s in sets], "parity": [_parity(s).view(np.int64) for s in sets],
+                "room": [signatures(s, percent)[1] for s in sets], "parity": [_parity(s).view(np.int64) for s in sets], "sieve": [_parity(s, PARITY_BITS).view(np.int64) for s in sets],
             })
 
-    return map_texts(docs, describe, "doc_id long, n_shingles long, node long, room long, parity array<long>")
+    return map_texts(docs, describe, "doc_id long, n_shingles long, node long, room long, parity array<long>, sieve array<long>")
 
 
 def _node(hashes: np.ndarray) -> np.uint64:
     return mixed(np.array([mixed(hashes).sum(dtype=np.uint64) + np.uint64(len(hashes))], np.uint64))[0]
 
 
-def _parity(hashes: np.ndarray, size: int = PARITY_BITS) -> np.ndarray:
+def _parity(hashes: np.ndarray, size: int | None = None) -> np.ndarray:
     """Bits that tell whether an odd number of hashes fall on them. Two sets' bits differ in no more places
-    than the sets have shingles that they do not share."""
+    than the sets have shingles that they do not share. There are two bits or more for each hash, so that unlike
+    sets of any size differ in many places."""
+    size = size or max(PARITY_BITS, 1 << (2 * len(hashes) - 1).bit_length())
     bits = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1
     return np.packbits(bits).view(np.uint64)
 
@@ -246,38 +251,48 @@ def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
 def _crossing(rows: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pairs of a group whose members lie in different components and may be similar.
 
-    Only blocks that hold different components meet, each two of them under a key of their own.
+    Only blocks that hold different components meet, each two of them under a key of their own. Near copies
+    share many groups; a pair is left out where both sets have one of the groups before this one in common,
+    as it is compared there.
     """
-    rows = stored(_blocks(rows, block_rows), "blocks")
+    before = Window.partitionBy("node").orderBy("group").rowsBetween(-EARLIER_GROUPS, -1)
+    rows = stored(_blocks(rows.withColumn("earlier", F.collect_list("group").over(before)), block_rows), "blocks")
     blocks = rows.select("group", "block", "only").distinct()
     low, high = (blocks.select("group", F.col("block").alias(k), F.col("only").alias(f"{k}_only")) for k in ("low", "high"))
     meet = low.join(high, "group").where("low <= high AND coalesce(low_only != high_only, true)").select("group", "low", "high")
     meet = stored(meet, "meeting_blocks")
     left, right = (
         rows.withColumnRenamed("block", k).join(meet, ["group", k])
-        .select("group", "low", "high", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "size", "parity")))
+        .select("group", "low", "high", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "size", "sieve", "earlier")))
         for k, side in (("low", "a"), ("high", "b"))
     )
-    apart = sum(F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_BITS // 128))
+    apart = sum(F.bit_count(F.col("a_sieve")[i].bitwiseXOR(F.col("b_sieve")[i])) for i in range(PARITY_BITS // 64))
     similar = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
     same = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in ("group", "low", "high")]
     once = (F.col("l.low") < F.col("l.high")) | (F.col("a_node") < F.col("b_node"))
-    pairs = left.alias("l").join(right.alias("r").hint("merge"), [*same, F.col("a_component") != F.col("b_component"), once, similar])
+    new = ~F.arrays_overlap("a_earlier", "b_earlier")
+    pairs = left.alias("l").join(right.alias("r").hint("merge"), [*same, F.col("a_component") != F.col("b_component"), once, similar & new])
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
 
 
-def _folded(parity: str) -> Column:
-    """The parity with half as many bits."""
-    half = PARITY_BITS // 128
-    return F.zip_with(F.slice(parity, 1, half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+def _folded(parity: Column, size: Column) -> Column:
+    """A parity of at most ``size`` numbers: the halves of a longer one are added up."""
+    half = F.floor(F.size(parity) / 2).cast("int")
+    shorter = F.zip_with(F.slice(parity, 1, half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(parity) > size, shorter).otherwise(parity)
 
 
 def _sifted(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sizes and parities allow that they are similar."""
     left, right = (firsts.select(F.col("node").alias(k), F.col("n_shingles").alias(f"{k}_size"), F.col("parity").alias(f"{k}_parity")) for k in "ab")
-    apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
+    sized = pairs.join(left, "a").join(right, "b").where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+    size = F.least(F.size("a_parity"), F.size("b_parity"))
+    one, other = F.col("a_parity"), F.col("b_parity")
+    for _ in range(int(np.ceil(np.log2(100 / percent)))):  # similar sets are no further apart in size
+        one, other = _folded(one, size), _folded(other, size)
+    apart = F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
     allowed = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
-    return pairs.join(left, "a").join(right, "b").where(allowed).select("a", "b")
+    return sized.where(allowed).select("a", "b")
 
 
 def _sets(docs: DataFrame, firsts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -313,7 +328,7 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(_describe(docs, words, percent), "shingle_counts")
     firsts = described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("room").alias("room"), F.first("parity").alias("parity")
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("room").alias("room"), F.first("parity").alias("parity"), F.first("sieve").alias("sieve")
     )
     firsts = stored(firsts, "first_documents")
     entries = _entries(docs, words, percent, bucket_count(docs, BUCKET_BYTES))
@@ -333,8 +348,8 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     parted = larger.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     crossing = (
         larger.join(parted.select("group"), "group", "left_semi")
-        .join(firsts.select("node", F.col("n_shingles").alias("size"), _folded("parity").alias("parity")), "node")
-        .select("group", "node", "component", "size", "parity")
+        .join(firsts.select("node", F.col("n_shingles").alias("size"), "sieve"), "node")
+        .select("group", "node", "component", "size", "sieve")
     )
     more = links(_crossing(crossing, percent))
     if not more.isEmpty():

@@ -90,11 +90,15 @@ def test_similar_sets_can_spare_common_signatures(percent):
 
 
 def test_large_groups_meet_in_blocks(spark):
-    """One large component, an outsider and small components; the large one is not compared with itself."""
+    """One large component, an outsider and small components; the large one is not compared with itself.
+
+    The small components form a second group; a third one repeats it and gives no pair again.
+    """
     rng = np.random.default_rng(1)
-    parts = [(1, n, 7 if n < 3000 else n) for n in range(3001)] + [(2, n, n // 3 % 40) for n in range(300)]
+    parts = [(1, n, 7 if n < 3000 else n) for n in range(3001)] + [(2, n, n // 3 % 40) for n in range(5000, 5300)]
     rows = [(g, n, c, 50, [int(x) for x in rng.integers(0, 4, 8)]) for g, n, c in parts]
-    table = spark.createDataFrame(rows, "group long, node long, component long, size long, parity array<long>")
+    again = [(3, *r[1:]) for r in rows if r[0] == 2]
+    table = spark.createDataFrame(rows + again, "group long, node long, component long, size long, sieve array<long>")
     blocks = set_join._blocks(table, 100)
     assert blocks.groupBy("group", "block").count().agg({"count": "max"}).first()[0] < 200
     expected = Counter()
@@ -136,3 +140,21 @@ def test_empty_tables_and_rows_without_id(no_docs, unidentified_docs):
     for drop in (exact_dedup.drop_exact_copies, set_join.drop_near_copies):
         assert drop(no_docs).columns == no_docs.columns
         assert Counter(r.doc_id for r in drop(unidentified_docs).collect())[1] == 3
+
+
+def test_sifted_pairs(spark):
+    """No similar pair is lost, whatever the sizes; unlike pairs are ruled out however long the texts are."""
+    rng = np.random.default_rng(4)
+    sets, alike, unlike = [], [], []
+    for size in [*range(1, 40), 600, 1020, 1030, 4000, 20_000]:
+        whole = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        longer = np.unique(np.append(whole, rng.integers(0, 2**64, size // 4, dtype=np.uint64)))
+        sets += [whole, longer, np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))]
+        if len(whole) / len(longer) >= 0.8:
+            alike.append((len(sets) - 3, len(sets) - 2))
+        if size > 20:
+            unlike.append((len(sets) - 3, len(sets) - 1))
+    rows = [(i, len(s), [int(x) for x in set_join._parity(s).view(np.int64)]) for i, s in enumerate(sets)]
+    firsts = spark.createDataFrame(rows, "node long, n_shingles long, parity array<long>")
+    pairs = spark.createDataFrame(alike + unlike, "a long, b long")
+    assert {tuple(r) for r in set_join._sifted(pairs, firsts, 80).collect()} == set(alike)
