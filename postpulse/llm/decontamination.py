@@ -6,7 +6,8 @@ item's sketch holds its smallest shingle hashes, as many as its size class needs
 so that a containing document must share one of them. A document's sketch holds
 its shingle hashes below the largest hash of any item's sketch, so it grows with
 the document and finds short items in long texts. Candidates are then verified
-on the shingles themselves.
+on the shingles themselves. An item of fewer than five words is one shingle of its
+own length, which is looked for as a whole.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.tables import documents, stored, with_ids, without_ids
+from postpulse.llm.words import spaced
 
 WORDS = 5
 CONTAINMENT = 0.8
@@ -22,13 +24,17 @@ CONTAINMENT = 0.8
 CLASS_RATIO = 1.25
 
 
+def _words() -> Column:
+    return F.array_remove(F.split(F.lower(spaced(F.col("text"))), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
 def shingled(df: DataFrame, key: str, words: int) -> DataFrame:
     """A row per word shingle of each text: the key and columns w0, w1, ...
 
-    Words are runs of letters, marks and digits, in lower case. Texts with fewer words have no row.
+    Words are runs of letters, marks and digits, in lower case; characters of scripts without spaces
+    are words of their own. Texts with fewer words have no row.
     """
-    split = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
-    df = df.where(F.col("text").isNotNull()).select(key, split.alias("_words"))
+    df = df.where(F.col("text").isNotNull()).select(key, _words().alias("_words"))
     count = F.greatest(F.size("_words") - (words - 1), F.lit(0))
     shifted = F.arrays_zip(*[F.slice("_words", i + 1, count).alias(f"w{i}") for i in range(words)])
     return df.select(key, F.inline(shifted).alias(*[f"w{i}" for i in range(words)]))
@@ -42,12 +48,25 @@ def _shingle(words: int) -> Column:
     return F.concat_ws(" ", *[f"w{i}" for i in range(words)])
 
 
+def _short_items(docs: DataFrame, items: DataFrame, words: int) -> DataFrame | None:
+    """Documents that hold items of fewer than ``words`` words, or None if there are no such items."""
+    short = stored(items.where(F.size(_words()).between(1, words - 1)).select("item_id", "text", F.size(_words()).alias("words")), "short_items")
+    found = None
+    for length in sorted(r.words for r in short.select("words").distinct().collect()):
+        wanted, held = (shingled(df, key, length).select(key, _shingle(length).alias("shingle"))
+                        for df, key in ((short.where(F.col("words") == length), "item_id"), (docs, "doc_id")))
+        pairs = held.join(wanted, "shingle").select("doc_id", "item_id").distinct()
+        found = pairs if found is None else found.union(pairs)
+    one = F.lit(1).cast("bigint")
+    return found and found.select("doc_id", "item_id", one.alias("item_shingles"), one.alias("shared_shingles"), F.lit(1.0).alias("containment"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, words: int = WORDS, containment: float = CONTAINMENT) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     ``docs``: doc_id, text; ``items``: item_id, text; further columns are
     ignored. Returns doc_id, item_id, item_shingles, shared_shingles,
-    containment. Null texts and texts shorter than a shingle match nothing; rows
+    containment. Null texts and texts without words match nothing; rows
     that share an id count as one text. Empty tables give no rows.
     """
     item_shingles = stored(
@@ -76,11 +95,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, words: int = WORDS, containmen
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("shared_shingles"))
     )
     share = F.col("shared_shingles") / F.col("item_shingles")
-    return (
+    found = (
         shared.join(sizes.withColumnRenamed("item_id", "_item"), F.col("item_id").eqNullSafe(F.col("_item")))
         .where(share >= containment - 1e-9)
         .select("doc_id", "item_id", "item_shingles", "shared_shingles", share.alias("containment"))
     )
+    short = _short_items(docs, items, words)
+    return found if short is None else found.union(short)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.words import spaced
+
 WORDS = 5
 #: Hashes have so many bits.
 BITS = 48
@@ -28,9 +30,6 @@ ONE_IN = 32
 #: Hashes that a fingerprint has at least, if the text has as many shingles.
 LEAST = 64
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
-#: Any character of these scripts lies in this range, which is quicker to look for.
-FAR_CHARACTERS = r"[\x{0E00}-\x{10FFFF}]"
 _BOUND = 2**BITS // ONE_IN
 
 
@@ -40,14 +39,12 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _shingle_hashes(text: Column, words: int) -> Column:
-    spaced = F.when(text.rlike(FAR_CHARACTERS), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
-
     def hashes(found: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(found) - (words - 1), F.lit(1)))
         shingles = F.transform(starts, lambda i: F.shiftrightunsigned(F.xxhash64(F.slice(found, i, words)), 64 - BITS))
         return F.when(F.size(found) > 0, shingles).otherwise(F.array().cast("array<bigint>"))
 
-    return _bound(F.array_remove(F.split(F.lower(F.coalesce(spaced, F.lit(""))), WHITE_SPACE), ""), hashes)
+    return _bound(F.array_remove(F.split(F.lower(F.coalesce(spaced(text), F.lit(""))), WHITE_SPACE), ""), hashes)
 
 
 def _sample(hashes: Column) -> Column:

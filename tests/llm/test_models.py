@@ -1,6 +1,8 @@
 """Language identification, language-model scores and benchmark items."""
 
 import math
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -108,7 +110,7 @@ def test_exchange_finds_alternating_classes():
 def test_leaks(spark, odd_docs, no_docs, unidentified_docs):
     passage = prose(2, 60)
     changed = " ".join(w if i != 30 else "zzz" for i, w in enumerate(passage.split()))
-    items = [(1, passage.upper().replace(" ", ", ")), (2, changed), (3, None), (4, "too short"), (5, prose(77, 20)), (None, passage)]
+    items = [(1, passage.upper().replace(" ", ", ")), (2, changed), (3, None), (4, "not there"), (5, prose(77, 20)), (None, passage)]
     items = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_leaks(odd_docs, items)
     holders = {*range(70, 76), 93}
@@ -117,3 +119,26 @@ def test_leaks(spark, odd_docs, no_docs, unidentified_docs):
     assert decontamination.drop_leaks(odd_docs, items).count() == odd_docs.count() - len(holders)
     assert decontamination.find_leaks(no_docs, items).count() == 0
     assert decontamination.find_leaks(unidentified_docs, items.limit(0)).count() == 0
+
+
+def test_every_item_is_found(spark):
+    """Items of all lengths and scripts, against a search for their words in a row."""
+    # Made-up items and texts; the items are put into the texts whole.
+    items = ["vel", "un vel kor", "Lo mi, ta res!", prose(50, 5), prose(51, 40), "今天", "我们今天去公园散步", "กขคงจฉ", "", None, "..."]
+    rng = random.Random(3)
+    texts = [f"{prose(i, rng.randint(0, 60))} {items[i % 8]} {prose(100 + i, 5)}" for i in range(60)]
+    texts += [prose(200 + i, 80) for i in range(20)] + ["他们今天去公园散步了", None, ""]
+
+    def words(text):
+        return re.findall(r"[\u0e00-\u0e7f\u4e00-\u9fff]|[a-z]+", (text or "").lower())
+
+    def held(item, text):
+        size = min(5, len(item))
+        parts = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)} if item else set()
+        return parts and len(parts & {tuple(text[i : i + size]) for i in range(len(text) - size + 1)}) >= 0.8 * len(parts)
+
+    docs, benchmark = (spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string") for rows, key in ((texts, "doc_id"), (items, "item_id")))
+    found = [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()]
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if held(words(item), words(text))}
+    assert len(found) == len(set(found)) and set(found) == expected
+    assert {i for _, i in expected} == set(range(8))
