@@ -2,7 +2,8 @@
 
 The index is a table bucketed and sorted by digest. A batch of documents is
 reduced to one row per digest, joined to the index without shuffling the index,
-and its new digests are appended.
+and appended: the index has a row for each digest and batch that holds it, all with
+the document that stays.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ def deduplicate(docs: DataFrame, index: str, path: str, batch: str) -> DataFrame
     text counts as empty. Of equal texts in a batch the longest original stays,
     then the smallest doc_id; a text indexed by an earlier batch is never
     replaced. Returns a row per input row: doc_id, keep_id (the row that
-    stays), group_size, kept, digest. Running a batch again under its name gives
-    the same result. A repeated row counts as a copy and shares the fate of the
+    stays), group_size (copies in this and all other batches indexed so far),
+    kept, digest. Running a batch again under its name indexes nothing twice. A repeated row counts as a copy and shares the fate of the
     row that it repeats; a row without a doc_id stays only if none of its copies
     has one. An empty table gives no rows.
     """
@@ -56,20 +57,20 @@ def deduplicate(docs: DataFrame, index: str, path: str, batch: str) -> DataFrame
     groups = stored(
         rows.groupBy("digest").agg(best["id"].alias("keep_id"), F.count(F.lit(1)).alias("copies")), "digest_groups"
     )
-    new = groups.join(spark.table(index), "digest", "left_anti").withColumn("batch", F.lit(batch))
-    new.select("digest", "keep_id", "copies", "batch").write.insertInto(index)
-    spark.catalog.refreshTable(index)
-    known = spark.table(index).select(
-        "digest", F.col("keep_id").alias("_keep"), F.when(F.col("batch") != batch, F.col("copies")).alias("_before")
+    known = spark.table(index).groupBy("digest").agg(
+        F.max("keep_id").alias("_keep"), F.sum(F.when(F.col("batch") != batch, F.col("copies")).otherwise(0)).alias("_others"),
+        F.max(F.col("batch") == batch).alias("_indexed"),
     )
     settled = stored(
-        groups.join(known, "digest").select(
-            "digest", F.col("_keep").alias("keep_id"),
-            (F.col("copies") + F.coalesce("_before", F.lit(0))).alias("group_size"),
+        groups.join(known, "digest", "left").select(
+            "digest", F.when(F.col("_others").isNull(), F.col("keep_id")).otherwise(F.col("_keep")).alias("keep_id"), "copies",
+            (F.col("copies") + F.coalesce("_others", F.lit(0))).alias("group_size"), F.coalesce("_indexed", F.lit(False)).alias("indexed"),
         ),
         "settled_digests",
     )
-    return rows.join(settled, "digest").select(
+    settled.where("NOT indexed").select("digest", "keep_id", "copies", F.lit(batch).alias("batch")).write.insertInto(index)
+    spark.catalog.refreshTable(index)
+    return rows.join(settled.select("digest", "keep_id", "group_size"), "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
 

@@ -36,7 +36,10 @@ def test_later_batches_meet_the_index(spark, tmp_path):
     for _ in range(2):  # a batch that runs again changes nothing
         rows = exact_dedup.deduplicate(second, index, str(tmp_path), "two").collect()
         assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows} == {(1, 5, 2, False), (2, 2, 2, True), (3, 2, 2, False)}
-        assert spark.table(index).count() == 3
+        assert spark.table(index).count() == 4
+    third = spark.createDataFrame([(9, "ab"), (0, " ab"), (7, "d"), (8, "e")], "doc_id long, text string")
+    rows = exact_dedup.deduplicate(third, index, str(tmp_path), "three").collect()
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows} == {(9, 5, 4, False), (0, 5, 4, False), (7, 2, 3, False), (8, 8, 1, True)}
 
 
 def shingles(text, words):
