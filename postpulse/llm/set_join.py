@@ -283,16 +283,21 @@ def _folded(parity: Column, size: Column) -> Column:
 
 
 def _sifted(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sizes and parities allow that they are similar."""
-    left, right = (firsts.select(F.col("node").alias(k), F.col("n_shingles").alias(f"{k}_size"), F.col("parity").alias(f"{k}_parity")) for k in "ab")
-    sized = pairs.join(left, "a").join(right, "b").where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-    size = F.least(F.size("a_parity"), F.size("b_parity"))
-    one, other = F.col("a_parity"), F.col("b_parity")
-    for _ in range(int(np.ceil(np.log2(100 / percent)))):  # similar sets are no further apart in size
-        one, other = _folded(one, size), _folded(other, size)
-    apart = F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
-    allowed = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
-    return sized.where(allowed).select("a", "b")
+    """The pairs whose sizes and parities allow that they are similar.
+
+    Most pairs are ruled out by the short sieve, so that few carry their whole parities through a shuffle.
+    """
+    for bits in ("sieve", "parity"):
+        left, right = (firsts.select(F.col("node").alias(k), F.col("n_shingles").alias(f"{k}_size"), F.col(bits).alias(f"{k}_bits")) for k in "ab")
+        sized = pairs.join(left, "a").join(right, "b").where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+        size = F.least(F.size("a_bits"), F.size("b_bits"))
+        one, other = F.col("a_bits"), F.col("b_bits")
+        for _ in range(int(np.ceil(np.log2(100 / percent)))):  # similar sets are no further apart in size
+            one, other = _folded(one, size), _folded(other, size)
+        apart = F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
+        allowed = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+        pairs = stored(sized.where(allowed).select("a", "b"), "sifted_pairs")
+    return pairs
 
 
 def _sets(docs: DataFrame, firsts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -337,7 +342,7 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = stored(_sifted(pairs, firsts, percent), "pairs")
+        pairs = _sifted(pairs, firsts, percent)
         sets = _sets(docs, firsts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), words)
         return stored(_verified(pairs, sets, percent), "links")
 

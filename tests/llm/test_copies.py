@@ -157,7 +157,8 @@ def test_sifted_pairs(spark):
             alike.append((len(sets) - 3, len(sets) - 2))
         if size > 20:
             unlike.append((len(sets) - 3, len(sets) - 1))
-    rows = [(i, len(s), [int(x) for x in set_join._parity(s).view(np.int64)]) for i, s in enumerate(sets)]
-    firsts = spark.createDataFrame(rows, "node long, n_shingles long, parity array<long>")
+    bits = [[[int(x) for x in set_join._parity(s, size).view(np.int64)] for size in (None, set_join.PARITY_BITS)] for s in sets]
+    rows = [(i, len(s), *b) for i, (s, b) in enumerate(zip(sets, bits))]
+    firsts = spark.createDataFrame(rows, "node long, n_shingles long, parity array<long>, sieve array<long>")
     pairs = spark.createDataFrame(alike + unlike, "a long, b long")
     assert {tuple(r) for r in set_join._sifted(pairs, firsts, 80).collect()} == set(alike)
