@@ -251,28 +251,37 @@ def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
 def _crossing(rows: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pairs of a group whose members lie in different components and may be similar.
 
-    Only blocks that hold different components meet, each two of them under a key of their own. Near copies
+    Members of a small group meet at once. In a large one, only blocks that hold different components
+    meet, each two of them under a key of their own. Near copies
     share many groups; a pair is left out where both sets have one of the groups before this one in common,
     as it is compared there.
     """
     before = Window.partitionBy("node").orderBy("group").rowsBetween(-EARLIER_GROUPS, -1)
-    rows = stored(_blocks(rows.withColumn("earlier", F.collect_list("group").over(before)), block_rows), "blocks")
-    blocks = rows.select("group", "block", "only").distinct()
+    rows = stored(rows.withColumn("earlier", F.collect_list("group").over(before)), "crossing_sets")
+    compared = ("node", "component", "size", "sieve", "earlier")
+
+    def side(table: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return table.select(*(F.col(k).alias(f"{name}_{k}") for k in keys), *(F.col(c).alias(f"{name}_{c}") for c in compared))
+
+    apart = sum(F.bit_count(F.col("a_sieve")[i].bitwiseXOR(F.col("b_sieve")[i])) for i in range(PARITY_BITS // 64))
+    similar = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    similar &= ~F.arrays_overlap("a_earlier", "b_earlier")
+    differ, ordered = F.col("a_component") != F.col("b_component"), F.col("a_node") < F.col("b_node")
+
+    small = rows.where(F.col("members") <= block_rows)
+    same = F.col("a_group") == F.col("b_group")
+    near = side(small, ["group"], "a").join(side(small, ["group"], "b").hint("merge"), [same, differ, ordered, similar])
+
+    large = stored(_blocks(rows.where(F.col("members") > block_rows).drop("members"), block_rows), "blocks")
+    blocks = large.select("group", "block", "only").distinct()
     low, high = (blocks.select("group", F.col("block").alias(k), F.col("only").alias(f"{k}_only")) for k in ("low", "high"))
     meet = low.join(high, "group").where("low <= high AND coalesce(low_only != high_only, true)").select("group", "low", "high")
     meet = stored(meet, "meeting_blocks")
-    left, right = (
-        rows.withColumnRenamed("block", k).join(meet, ["group", k])
-        .select("group", "low", "high", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "size", "sieve", "earlier")))
-        for k, side in (("low", "a"), ("high", "b"))
-    )
-    apart = sum(F.bit_count(F.col("a_sieve")[i].bitwiseXOR(F.col("b_sieve")[i])) for i in range(PARITY_BITS // 64))
-    similar = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
-    same = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in ("group", "low", "high")]
-    once = (F.col("l.low") < F.col("l.high")) | (F.col("a_node") < F.col("b_node"))
-    new = ~F.arrays_overlap("a_earlier", "b_earlier")
-    pairs = left.alias("l").join(right.alias("r").hint("merge"), [*same, F.col("a_component") != F.col("b_component"), once, similar & new])
-    return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+    keys = ["group", "low", "high"]
+    left, right = (side(large.withColumnRenamed("block", k).join(meet, ["group", k]), keys, name) for k, name in (("low", "a"), ("high", "b")))
+    same = [F.col(f"a_{k}") == F.col(f"b_{k}") for k in keys]
+    far = left.join(right.hint("merge"), [*same, differ, (F.col("a_low") < F.col("a_high")) | ordered, similar])
+    return near.union(far.select(*near.columns)).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
 
 
 def _folded(parity: Column, size: Column) -> Column:
@@ -354,7 +363,7 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     crossing = (
         larger.join(parted.select("group"), "group", "left_semi")
         .join(firsts.select("node", F.col("n_shingles").alias("size"), "sieve"), "node")
-        .select("group", "node", "component", "size", "sieve")
+        .select("group", "members", "node", "component", "size", "sieve")
     )
     more = links(_crossing(crossing, percent))
     if not more.isEmpty():

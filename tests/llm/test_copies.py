@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postpulse.llm import exact_dedup, set_join, substrings
 from postpulse.llm.components import components
@@ -98,20 +99,21 @@ def test_large_groups_meet_in_blocks(spark):
     The small components form a second group; a third one repeats it and gives no pair again.
     """
     rng = np.random.default_rng(1)
-    parts = [(1, n, 7 if n < 3000 else n) for n in range(3001)] + [(2, n, n // 3 % 40) for n in range(5000, 5300)]
+    parts = [(1, n, 7 if n < 3000 else n) for n in range(3001)] + [(2, n, n // 3 % 40) for n in range(5000, 5300)] + [(4, n, n % 7) for n in range(6000, 6060)]
     rows = [(g, n, c, 50, [int(x) for x in rng.integers(0, 4, 8)]) for g, n, c in parts]
     again = [(3, *r[1:]) for r in rows if r[0] == 2]
     table = spark.createDataFrame(rows + again, "group long, node long, component long, size long, sieve array<long>")
+    sized = table.join(table.groupBy("group").agg(F.count("node").alias("members")), "group")
     blocks = set_join._blocks(table, 100)
     assert blocks.groupBy("group", "block").count().agg({"count": "max"}).first()[0] < 200
     expected = Counter()
-    for group in (1, 2):
+    for group in (1, 2, 4):
         own = [r for r in rows if r[0] == group]
-        for a in own if group == 2 else own[-1:]:
+        for a in own if group > 1 else own[-1:]:
             for b in own:
                 if a[2] != b[2] and (group == 1 or a[1] < b[1]) and 190 * sum((x ^ y).bit_count() for x, y in zip(a[4], b[4])) <= 1000:
                     expected[min(a[1], b[1]), max(a[1], b[1])] += 1
-    found = Counter((min(r), max(r)) for r in map(tuple, set_join._crossing(table, 90, 100).collect()))
+    found = Counter((min(r), max(r)) for r in map(tuple, set_join._crossing(sized, 90, 100).collect()))
     assert expected and found == expected
 
 
