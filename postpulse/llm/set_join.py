@@ -264,7 +264,8 @@ def _crossing(rows: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> Da
         return table.select(*(F.col(k).alias(f"{name}_{k}") for k in keys), *(F.col(c).alias(f"{name}_{c}") for c in compared))
 
     apart = sum(F.bit_count(F.col("a_sieve")[i].bitwiseXOR(F.col("b_sieve")[i])) for i in range(PARITY_BITS // 64))
-    similar = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    similar = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    similar &= apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
     similar &= ~F.arrays_overlap("a_earlier", "b_earlier")
     differ, ordered = F.col("a_component") != F.col("b_component"), F.col("a_node") < F.col("b_node")
 
