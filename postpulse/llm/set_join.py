@@ -292,12 +292,12 @@ def _folded(parity: Column, size: Column) -> Column:
     return F.when(F.size(parity) > size, shorter).otherwise(parity)
 
 
-def _sifted(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+def _sifted(pairs: DataFrame, firsts: DataFrame, percent: int, sieves: tuple[str, ...] = ("sieve", "parity")) -> DataFrame:
     """The pairs whose sizes and parities allow that they are similar.
 
     Most pairs are ruled out by the short sieve, so that few carry their whole parities through a shuffle.
     """
-    for bits in ("sieve", "parity"):
+    for bits in sieves:
         left, right = (firsts.select(F.col("node").alias(k), F.col("n_shingles").alias(f"{k}_size"), F.col(bits).alias(f"{k}_bits")) for k in "ab")
         sized = pairs.join(left, "a").join(right, "b").where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
         size = F.least(F.size("a_bits"), F.size("b_bits"))
@@ -350,9 +350,9 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     schema = ", ".join(f"{column} long" for column in GROUPS)
     groups = _less_common(stored(by_bucket(entries, ENTRY, _agreeing, schema), "agreeing_sets"), firsts)
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def links(pairs: DataFrame, sieves: tuple[str, ...] = ("sieve", "parity")) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = _sifted(pairs, firsts, percent)
+        pairs = _sifted(pairs, firsts, percent, sieves)
         sets = _sets(docs, firsts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), words)
         return stored(_verified(pairs, sets, percent), "links")
 
@@ -366,7 +366,7 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
         .join(firsts.select("node", F.col("n_shingles").alias("size"), "sieve"), "node")
         .select("group", "members", "node", "component", "size", "sieve")
     )
-    more = links(_crossing(crossing, percent))
+    more = links(_crossing(crossing, percent), ("parity",))  # these have passed the short sieve
     if not more.isEmpty():
         hung = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
         reached = stored(components(hung.union(more)), "components")
