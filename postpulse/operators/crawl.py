@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.functions import times as TM
-from postpulse.operators.prepare import dedup_posts, latest_crawl_order
+from postpulse.operators.language import LETTER_RUN
+from postpulse.operators.prepare import dedup_posts, drop_reposts, latest_crawl_order
 from postpulse.session import materialize
 
 CURRENT_COLUMNS = ["id", "author", "posted_at", "replies", "likes", "retweets", "text", "first_seen", "last_seen", "versions"]
 _ROW_FIELDS = ["author", "posted_at", "replies", "likes", "retweets", "text"]
+MENTION = "@[A-Za-z0-9_]+"
 
 
 def first_crawl_order() -> Column:
@@ -119,6 +121,28 @@ def author_post_counts(posts: DataFrame) -> DataFrame:
     )
 
 
+def template(text: Column) -> Column:
+    """The words of a raw text without web addresses and mentions; texts that differ in numbers only are alike."""
+    return F.concat_ws(" ", F.regexp_extract_all(F.lower(F.regexp_replace(T.strip_urls(text), MENTION, "")), F.lit(LETTER_RUN), 0))
+
+
+def template_accounts(posts: DataFrame, least_posts: int = 20, posts_per_template: int = 10) -> DataFrame:
+    """For each author, how many templates the posts fill in, and which one most often.
+
+    Reposts are left out. An author of ``least_posts`` or more who repeats each template
+    ``posts_per_template`` times on average counts as a ``machine``.
+    """
+    own = drop_reposts(dedup_posts(posts)).where("author IS NOT NULL")
+    used = own.groupBy("author", template(F.col("text")).alias("template")).agg(F.count(F.lit(1)).alias("n"))
+    top = F.min(F.struct((-F.col("n")).alias("n"), "template"))
+    found = used.groupBy("author").agg(F.sum("n").alias("posts"), F.count(F.lit(1)).alias("templates"), top.alias("top"))
+    machine = (F.col("posts") >= least_posts) & (F.col("posts") >= posts_per_template * F.col("templates"))
+    return found.select(
+        "author", "posts", "templates", F.col("top.template").alias("top_template"),
+        (-F.col("top.n")).alias("top_template_posts"), machine.alias("machine"),
+    )
+
+
 def approx_daily_authors(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct authors per date from HyperLogLog++ sketches (mergeable, fixed size per date)."""
     dated = posts.select(T.calendar_date(F.col("posted_at")).alias("date"), "author").filter(

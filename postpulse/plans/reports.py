@@ -331,6 +331,11 @@ def hashtag_trends(spark: SparkSession, d: str) -> DataFrame:
     return W.hashtag_trends(label_posts(kept, tb.lexicon(spark, d)))
 
 
+def day_keywords(spark: SparkSession, d: str) -> DataFrame:
+    """The words that set each day's posts apart, to explain a busy day or a change of mood."""
+    return W.day_keywords(materialize(_labelled(spark, d).select("date", "text")))
+
+
 def post_topics(spark: SparkSession, d: str) -> DataFrame:
     """The main topic of every labelled post; the model and its held-out perplexity are stored beside each other."""
     posts = materialize(_labelled(spark, d).select("id", "date", "text"))
@@ -383,6 +388,11 @@ def approx_top_authors(spark: SparkSession, d: str) -> DataFrame:
     return C.approx_top_authors(tb.posts(spark, d))
 
 
+def template_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """Accounts and the ready-made texts that they fill in, such as price tickers."""
+    return C.template_accounts(tb.posts(spark, d))
+
+
 def repost_influence(spark: SparkSession, d: str) -> DataFrame:
     """Influence of each account in the network of reposts."""
     return I.influence(I.repost_links(tb.posts(spark, d)))

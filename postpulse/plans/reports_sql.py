@@ -430,3 +430,29 @@ LEXICON_CANDIDATES_SQL = with_labelled(
     "SELECT word, p AS positive_posts, n AS negative_posts, ln(a / b) - ln(c / d) AS log_odds,"
     " (ln(a / b) - ln(c / d)) / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z FROM cells"
 )
+
+# The log-likelihood ratio written as entropies; every count is a whole number, so 0 ln 0 is 0 * ln 1.
+DAY_KEYWORDS_SQL = with_labelled(
+    ", items AS (SELECT id, date, text FROM labelled WHERE date IS NOT NULL),\n"
+    "days AS (SELECT date, count(*) AS n, (SELECT count(*) FROM items) - count(*) AS m FROM items GROUP BY 1),\n"
+    "words AS (SELECT date, word, count(*) AS a"
+    "   FROM (SELECT DISTINCT id, date, unnest(regexp_extract_all(lower(text), '\\p{L}+')) AS word FROM items) GROUP BY 1, 2),\n"
+    "cells AS (SELECT w.date, w.word, a, CAST(t.posts - a AS BIGINT) AS b, n, m FROM words w JOIN days USING (date)"
+    "   JOIN (SELECT word, sum(a) AS posts FROM words GROUP BY 1) t USING (word)),\n"
+    "scored AS (SELECT *, 2 * (a * ln(a) + b * ln(greatest(b, 1)) + (n - a) * ln(greatest(n - a, 1)) + (m - b) * ln(greatest(m - b, 1))"
+    "   + (n + m) * ln(n + m) - n * ln(n) - m * ln(m) - (a + b) * ln(a + b) - (n + m - a - b) * ln(greatest(n + m - a - b, 1))) AS score"
+    "   FROM cells WHERE a >= 2 AND a * m > b * n)\n"
+    "SELECT date, row_number() OVER (PARTITION BY date ORDER BY round(score, 9) DESC, word) AS rank, word, a AS posts, b AS other_posts, score"
+    " FROM scored QUALIFY rank <= 10"
+)
+
+TEMPLATE_ACCOUNTS_SQL = (
+    "WITH own AS (SELECT author, array_to_string(regexp_extract_all(lower(regexp_replace(regexp_replace(text,"
+    " '(?:https?://|www\\.)[^" + WS_CLASS + "]*', '', 'g'), '@[A-Za-z0-9_]+', '', 'g')), '\\p{L}+'), ' ') AS template"
+    " FROM (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY " + LATEST_CRAWL_ORDER_SQL + ") = 1)"
+    " WHERE author IS NOT NULL AND text IS NOT NULL AND NOT starts_with(text, 'RT')),\n"
+    "used AS (SELECT author, template, count(*) AS n, row_number() OVER (PARTITION BY author ORDER BY count(*) DESC, template) AS place"
+    " FROM own GROUP BY 1, 2)\n"
+    "SELECT author, CAST(sum(n) AS BIGINT) AS posts, count(*) AS templates, max(template) FILTER (WHERE place = 1) AS top_template,"
+    " max(n) AS top_template_posts, sum(n) >= 20 AND sum(n) >= 10 * count(*) AS machine FROM used GROUP BY 1"
+)
