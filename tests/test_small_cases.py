@@ -14,6 +14,7 @@ from postpulse.operators import market as M
 from postpulse.operators import prepare as P
 from postpulse.operators import stats as ST
 from postpulse.operators import trend as TR
+from postpulse.operators.crawl import template_accounts
 from postpulse.operators.language import detect_language
 from postpulse.operators.sentiment import label_sentiment, score_polarity
 
@@ -282,3 +283,14 @@ def test_bootstrap_replicates_match_weighted_brute_force(spark):
     pts = df.withColumn("w", w).withColumn("replicate", F.lit(7))
     got = ST.kendall_tau(pts.filter("w > 0"), "x", "y", keys=["replicate"], weight="w").first()
     assert got["n"] == len(rx) and math.isclose(got["tau"], _brute_tau_b(rx, ry), rel_tol=1e-9)
+
+
+def test_template_accounts(spark):
+    # Posts made up for the test: a ticker that changes only numbers, a person, a repost and a post without author.
+    rows = [(i, "ticker", f"BTC at {i}.5 USD @user_{i} https://x.y/{i}") for i in range(20)]
+    rows += [(100, "person", "b"), (101, "person", "a"), (102, "person", "42!"), (103, "person", "RT a"), (104, None, "a"), (105, "person", None)]
+    posts = spark.createDataFrame(rows, "id long, author string, text string").selectExpr(
+        "*", "'2021-01-01' AS posted_at", "0L AS replies", "0L AS likes", "0L AS retweets", "timestamp'2021-01-02' AS ingested_at"
+    )
+    found = {r.author: tuple(r)[1:] for r in template_accounts(posts).collect()}
+    assert found == {"ticker": (20, 1, "btc at usd", 20, True), "person": (3, 3, "", 1, False)}
