@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.buckets import PACKED, bucket_count, by_bucket, mixed, packed
 from postpulse.llm.components import components
-from postpulse.llm.tables import checked_broadcast, documents, map_texts, stored, with_ids, without_ids
+from postpulse.llm.tables import documents, map_texts, stored, with_ids, without_ids
 from postpulse.llm.tokens import slabs
 
 REMEMBERED_WORDS = 300_000
@@ -38,6 +38,8 @@ ENTRY = np.dtype([("key", "<u4"), ("node", "<u8")])
 #: Pairs are sifted by at least so many bits before their shingles are compared; larger sets have more, two for each
 #: shingle. Members of a large group are first sifted by this number.
 PARITY_BITS = 512
+#: Shingles for which so many bits tell unlike sets apart. Larger sets also carry wider parities into their groups.
+PARITY_SHINGLES = 900
 #: Earlier groups of a set in which a pair is looked for, so as not to compare it again.
 EARLIER_GROUPS = 64
 #: Members of a group that are compared with as many others in one go.
@@ -157,10 +159,11 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
             nodes = [int(_node(s).view(np.int64)) if len(s) else None for s in sets]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "node": pd.array(nodes, "Int64"),
-                "room": [signatures(s, percent)[1] for s in sets], "parity": [_parity(s).view(np.int64) for s in sets], "sieve": [_parity(s, PARITY_BITS).view(np.int64) for s in sets],
+                "room": [signatures(s, percent)[1] for s in sets], "parity": [_parity(s).view(np.int64) for s in sets],
+                "sieve": [_parity(s, PARITY_BITS).view(np.int64) for s in sets], "wide": [_wide_parity(s).view(np.int64) for s in sets],
             })
 
-    return map_texts(docs, describe, "doc_id long, n_shingles long, node long, room long, parity array<long>, sieve array<long>")
+    return map_texts(docs, describe, "doc_id long, n_shingles long, node long, room long, parity array<long>, sieve array<long>, wide array<long>")
 
 
 def _node(hashes: np.ndarray) -> np.uint64:
@@ -176,6 +179,12 @@ def _parity(hashes: np.ndarray, size: int | None = None) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
+def _wide_parity(hashes: np.ndarray) -> np.ndarray:
+    """The fewest bits that tell a set of this size from unlike ones; none where ``PARITY_BITS`` do."""
+    times = (len(hashes) - 1) // PARITY_SHINGLES
+    return _parity(hashes, PARITY_BITS << times.bit_length()) if times > 0 else np.zeros(0, np.uint64)
+
+
 def _entries(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = ShingleHashes(words)
@@ -221,15 +230,18 @@ def _agreeing(entries: np.ndarray) -> pd.DataFrame:
 
 
 def _less_common(groups: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Take sets out of groups of three and more where they can spare all of these.
+    """Take each set out of its most crowded groups, as many as it can spare.
 
-    Unlike documents that share a passage agree in few segments, so they need
-    not be compared; near copies agree in most segments and stay.
+    All sets rank groups alike, by their members. Of the signatures that two similar
+    sets share, those left out by either are therefore all left out by one of them,
+    which has fewer to spare than they share; so both stay in some group.
+    Groups of two stay whole.
     """
     larger = F.col("members") > 2
-    used = groups.where(larger).groupBy("node").agg(F.sum("signatures").alias("signatures"))
-    spared = stored(used.join(firsts, "node").where("signatures <= room").select("node"), "spared_sets")
-    return stored(groups.where(~larger).union(groups.where(larger).join(checked_broadcast(spared), "node", "left_anti").select(*groups.columns)), "compared_sets")
+    ranked = Window.partitionBy("node").orderBy(F.desc("members"), "group")
+    crowded = groups.where(larger).groupBy("group", "members", "node").agg(F.sum("signatures").alias("signatures"), F.first("pivot").alias("pivot"))
+    crowded = crowded.join(firsts.select("node", "room"), "node").withColumn("used", F.sum("signatures").over(ranked))
+    return stored(groups.where(~larger).union(crowded.where("used > room").select(*groups.columns)), "compared_sets")
 
 
 def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
@@ -258,7 +270,7 @@ def _crossing(rows: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> Da
     """
     before = Window.partitionBy("node").orderBy("group").rowsBetween(-EARLIER_GROUPS, -1)
     rows = stored(rows.withColumn("earlier", F.collect_list("group").over(before)), "crossing_sets")
-    compared = ("node", "component", "size", "sieve", "earlier")
+    compared = ("node", "component", "size", "sieve", "wide", "earlier")
 
     def side(table: DataFrame, keys: list[str], name: str) -> DataFrame:
         return table.select(*(F.col(k).alias(f"{name}_{k}") for k in keys), *(F.col(c).alias(f"{name}_{c}") for c in compared))
@@ -266,6 +278,7 @@ def _crossing(rows: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> Da
     apart = sum(F.bit_count(F.col("a_sieve")[i].bitwiseXOR(F.col("b_sieve")[i])) for i in range(PARITY_BITS // 64))
     similar = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
     similar &= apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    similar &= (F.size("a_wide") == 0) | (F.size("b_wide") == 0) | _alike("wide", percent)
     similar &= ~F.arrays_overlap("a_earlier", "b_earlier")
     differ, ordered = F.col("a_component") != F.col("b_component"), F.col("a_node") < F.col("b_node")
 
@@ -292,6 +305,17 @@ def _folded(parity: Column, size: Column) -> Column:
     return F.when(F.size(parity) > size, shorter).otherwise(parity)
 
 
+def _alike(bits: str, percent: int) -> Column:
+    """Whether the parities of a and b allow that the sets are similar. Similar sets are close in size, so the
+    longer parity is folded a few times at most."""
+    size = F.least(F.size(f"a_{bits}"), F.size(f"b_{bits}"))
+    one, other = F.col(f"a_{bits}"), F.col(f"b_{bits}")
+    for _ in range(int(np.ceil(np.log2(100 / percent)))):
+        one, other = _folded(one, size), _folded(other, size)
+    apart = F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
+    return apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+
+
 def _sifted(pairs: DataFrame, firsts: DataFrame, percent: int, sieves: tuple[str, ...] = ("sieve", "parity")) -> DataFrame:
     """The pairs whose sizes and parities allow that they are similar.
 
@@ -300,13 +324,7 @@ def _sifted(pairs: DataFrame, firsts: DataFrame, percent: int, sieves: tuple[str
     for bits in sieves:
         left, right = (firsts.select(F.col("node").alias(k), F.col("n_shingles").alias(f"{k}_size"), F.col(bits).alias(f"{k}_bits")) for k in "ab")
         sized = pairs.join(left, "a").join(right, "b").where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-        size = F.least(F.size("a_bits"), F.size("b_bits"))
-        one, other = F.col("a_bits"), F.col("b_bits")
-        for _ in range(int(np.ceil(np.log2(100 / percent)))):  # similar sets are no further apart in size
-            one, other = _folded(one, size), _folded(other, size)
-        apart = F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
-        allowed = apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
-        pairs = stored(sized.where(allowed).select("a", "b"), "sifted_pairs")
+        pairs = stored(sized.where(_alike("bits", percent)).select("a", "b"), "sifted_pairs")
     return pairs
 
 
@@ -343,7 +361,8 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(_describe(docs, words, percent), "shingle_counts")
     firsts = described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("room").alias("room"), F.first("parity").alias("parity"), F.first("sieve").alias("sieve")
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("room").alias("room"), F.first("parity").alias("parity"),
+        F.first("sieve").alias("sieve"), F.first("wide").alias("wide"),
     )
     firsts = stored(firsts, "first_documents")
     entries = _entries(docs, words, percent, bucket_count(docs, BUCKET_BYTES))
@@ -363,8 +382,8 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     parted = larger.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     crossing = (
         larger.join(parted.select("group"), "group", "left_semi")
-        .join(firsts.select("node", F.col("n_shingles").alias("size"), "sieve"), "node")
-        .select("group", "members", "node", "component", "size", "sieve")
+        .join(firsts.select("node", F.col("n_shingles").alias("size"), "sieve", "wide"), "node")
+        .select("group", "members", "node", "component", "size", "sieve", "wide")
     )
     more = links(_crossing(crossing, percent), ("parity",))  # these have passed the short sieve
     if not more.isEmpty():

@@ -100,9 +100,9 @@ def test_large_groups_meet_in_blocks(spark):
     """
     rng = np.random.default_rng(1)
     parts = [(1, n, 7 if n < 3000 else n) for n in range(3001)] + [(2, n, n // 3 % 40) for n in range(5000, 5300)] + [(4, n, n % 7) for n in range(6000, 6060)]
-    rows = [(g, n, c, 50, [int(x) for x in rng.integers(0, 4, 8)]) for g, n, c in parts]
+    rows = [(g, n, c, 50, [int(x) for x in rng.integers(0, 4, 8)], []) for g, n, c in parts]
     again = [(3, *r[1:]) for r in rows if r[0] == 2]
-    table = spark.createDataFrame(rows + again, "group long, node long, component long, size long, sieve array<long>")
+    table = spark.createDataFrame(rows + again, "group long, node long, component long, size long, sieve array<long>, wide array<long>")
     sized = table.join(table.groupBy("group").agg(F.count("node").alias("members")), "group")
     blocks = set_join._blocks(table, 100)
     assert blocks.groupBy("group", "block").count().agg({"count": "max"}).first()[0] < 200
@@ -117,6 +117,24 @@ def test_large_groups_meet_in_blocks(spark):
     assert expected and found == expected
 
 
+def test_large_sets_are_told_apart_before_they_meet(spark):
+    """Of three sets too large for the short parities, only the two alike ones remain a pair. A set leaves its most
+    crowded groups first, and never one of two."""
+    rng = np.random.default_rng(3)
+    one, unlike = (np.unique(rng.integers(0, 2**64, 3000, np.uint64)) for _ in range(2))
+    alike = np.unique(np.concatenate([one[:2900], unlike[:40]]))
+    bits = [[set_join._parity(s, 512).view(np.int64).tolist(), set_join._wide_parity(s).view(np.int64).tolist()] for s in (one, alike, unlike)]
+    rows = [(1, 3, n, n, 3000, *b) for n, b in enumerate(bits)]
+    table = spark.createDataFrame(rows, "group long, members long, node long, component long, size long, sieve array<long>, wide array<long>")
+    assert [tuple(sorted(r)) for r in set_join._crossing(table, 80).collect()] == [(0, 1)]
+
+    groups = [(g, members, 1, n, 0) for g, members in ((1, 5), (2, 4), (3, 3), (4, 2)) for n in range(members)]
+    groups = spark.createDataFrame(groups, "group long, members long, signatures long, node long, pivot long")
+    firsts = spark.createDataFrame([(0, 0), (1, 1), (2, 9), (3, 1), (4, 0)], "node long, room long")
+    left = {(r.group, r.node) for r in set_join._less_common(groups, firsts).collect()}
+    assert left == {(1, 0), (2, 0), (3, 0), (4, 0), (2, 1), (3, 1), (4, 1), (2, 3), (1, 4)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
