@@ -174,3 +174,19 @@ def daily_language_counts(tagged: DataFrame) -> DataFrame:
     """Distinct ids per (calendar date, detected language); rows carry ``lang``."""
     dated = tagged.withColumn("date", T.calendar_date(F.col("posted_at"))).filter(F.col("date").isNotNull())
     return dated.groupBy("date", "lang").agg(F.countDistinct("id").cast("bigint").alias("posts"))
+
+
+def hourly_arrivals(posts: DataFrame, late_hours: int = 48) -> DataFrame:
+    """Per UTC hour of posting and post id: rows that arrived on time and late, and how the id counts.
+
+    A row is late from ``late_hours`` after the hour's end on. An id with rows of both kinds counts as on time. Rows
+    without a readable time are left out. This is what a stream of hourly counts should come to.
+    """
+    hour = F.floor(F.unix_seconds("posted_utc") / 3600)
+    rows = parse_post_times(posts).where("posted_utc IS NOT NULL").select("id", hour.alias("h"), F.unix_seconds("ingested_at").alias("arrived"))
+    on_time = F.col("arrived") < (F.col("h") + 1 + late_hours) * 3600
+    counts = rows.groupBy("h", "id").agg(F.count_if(on_time).alias("on_time_rows"), F.count_if(~on_time).alias("late_rows"))
+    return counts.select(
+        F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "id", "on_time_rows", "late_rows",
+        F.when(F.col("on_time_rows") > 0, "posts").otherwise("late").alias("counted_as"),
+    )

@@ -168,6 +168,6 @@ def train_language(posts: DataFrame, annotations: DataFrame) -> PipelineModel:
 
 
 def predict_language(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``(id, text, lang)`` for each row, ``lang`` one of the codes seen in training."""
-    scored = model.transform(_language_features(rows.select("id", "text", "detected")))
-    return scored.select("id", "text", F.col("ml_lang").alias("lang"))
+    """``rows`` with ``lang``, one of the codes seen in training, in place of ``detected``."""
+    scored = model.transform(_language_features(rows))
+    return scored.select(*[c for c in rows.columns if c != "detected"], F.col("ml_lang").alias("lang"))

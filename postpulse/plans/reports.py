@@ -11,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.operators import annotations as A
-from postpulse.operators import class_test
+from postpulse.operators import class_test, consensus
 from postpulse.operators import crawl as C
 from postpulse.operators import engagement as E
 from postpulse.operators import influence as I
@@ -33,7 +33,7 @@ from postpulse.operators import wording as W
 from postpulse.operators.language import detect_language as tag_language
 from postpulse.operators.language import keep_language as keep_lang
 from postpulse.operators.language import language_counts as count_languages
-from postpulse.plans.labelled import dedup_input, label_posts, read_labelled_posts, write_labelled_posts
+from postpulse.plans.labelled import LABELLED_COLUMNS, dedup_input, label_posts, read_labelled_posts, write_labelled_posts
 from postpulse.plans import refresh
 from postpulse.plans.labelled import prepare_labelled_posts as labelled_posts
 from postpulse.session import materialize, run_folder
@@ -180,6 +180,18 @@ def daily_language_counts(spark: SparkSession, d: str) -> DataFrame:
     return C.daily_language_counts(_tagged(spark, d))
 
 
+def trend_vintages(spark: SparkSession, d: str) -> DataFrame:
+    """The daily trend as it was known 0 to 30 days later, for backtests that must not look ahead."""
+    order = Window.partitionBy("id").orderBy(P.latest_crawl_order())
+    copies = _dedup_input(spark, d).withColumn("replaced_at", F.lead("ingested_at").over(order))
+    return TR.trend_vintages(label_posts(copies, tb.lexicon(spark, d)))
+
+
+def opinion_shift_sources(spark: SparkSession, d: str) -> DataFrame:
+    """Whether opinion changes because people change their minds or because other people post."""
+    return TR.opinion_shift_sources(_labelled(spark, d))
+
+
 # ---- engagement -------------------------------------------------------------------------------
 
 
@@ -410,6 +422,11 @@ def recrawl_summary(spark: SparkSession, d: str) -> DataFrame:
     return C.recrawl_summary(tb.posts(spark, d))
 
 
+def stream_hourly_volume_exact(spark: SparkSession, d: str) -> DataFrame:
+    """On-time and late rows per hour and post, which the hourly stream's counts should equal."""
+    return C.hourly_arrivals(tb.posts(spark, d))
+
+
 # ---- annotations --------------------------------------------------------------------------------
 
 
@@ -417,6 +434,13 @@ def annotator_agreement(spark: SparkSession, d: str) -> DataFrame:
     return A.annotator_agreement(tb.annotations(spark, d))
 
 
+def consensus_labels(spark: SparkSession, d: str) -> DataFrame:
+    """One human label per post; the annotators' errors are stored as a table of their own."""
+    labels, errors = consensus.consensus_labels(tb.annotations(spark, d))
+    errors.write.parquet(run_folder(spark, "annotator_errors"))
+    return labels
+
+
 def _annotated(spark: SparkSession, d: str) -> DataFrame:
     """All crawled copies of the posts that people annotated."""
     annotated = tb.annotations(spark, d).select(F.col("post_id").alias("id")).distinct()
@@ -436,12 +460,27 @@ def learned_sentiment_classifier(spark: SparkSession, d: str) -> DataFrame:
     return L.predict_sentiment(PipelineModel.load(path), labelled)
 
 
-def learned_language_identifier(spark: SparkSession, d: str) -> DataFrame:
-    """Train the character n-gram language model, save it, reload it and tag every distinct (id, text)."""
+def _language_model(spark: SparkSession, d: str) -> tuple[PipelineModel, DataFrame]:
+    """The character n-gram language model, saved and reloaded, and the distinct (id, text) that it was trained from."""
     posts = tag_language(tb.posts(spark, d).select("id", "text").distinct(), tb.lang_profiles(spark, d), out="detected")
     path = run_folder(spark, "language_model")
     L.train_language(posts, tb.annotations(spark, d)).write().overwrite().save(path)
-    return L.predict_language(PipelineModel.load(path), posts)
+    return PipelineModel.load(path), posts
+
+
+def learned_language_identifier(spark: SparkSession, d: str) -> DataFrame:
+    """Train the language model and tag every distinct (id, text)."""
+    return L.predict_language(*_language_model(spark, d)).select("id", "text", "lang")
+
+
+def labelled_posts_learned_language(spark: SparkSession, d: str) -> DataFrame:
+    """Labelled posts that the learned model calls English, so that short ones are kept; stored by date."""
+    model, _ = _language_model(spark, d)
+    kept = tag_language(P.drop_reposts(tb.posts(spark, d)), tb.lang_profiles(spark, d), out="detected")
+    english = P.dedup_posts(L.predict_language(model, kept).where("lang = 'en'"))
+    path = run_folder(spark, "labelled_posts")
+    write_labelled_posts(label_posts(english, tb.lexicon(spark, d)).select(*LABELLED_COLUMNS), path)
+    return read_labelled_posts(spark, path)
 
 
 def language_accuracy(spark: SparkSession, d: str) -> DataFrame:

@@ -456,3 +456,32 @@ TEMPLATE_ACCOUNTS_SQL = (
     "SELECT author, CAST(sum(n) AS BIGINT) AS posts, count(*) AS templates, max(template) FILTER (WHERE place = 1) AS top_template,"
     " max(n) AS top_template_posts, sum(n) >= 20 AND sum(n) >= 10 * count(*) AS machine FROM used GROUP BY 1"
 )
+STREAM_HOURLY_VOLUME_EXACT_SQL = (
+    "SELECT hour, id, count(*) FILTER (WHERE NOT late) AS on_time_rows, count(*) FILTER (WHERE late) AS late_rows,"
+    " CASE WHEN bool_and(late) THEN 'late' ELSE 'posts' END AS counted_as FROM (SELECT id, date_trunc('hour', posted_utc) AS hour,"
+    " ingested_at >= date_trunc('hour', posted_utc) + INTERVAL 49 HOUR AS late FROM (SELECT *, " + _UTC + " AS posted_utc FROM posts)"
+    " WHERE posted_utc IS NOT NULL) GROUP BY hour, id"
+)
+# Every copy of a post is labelled; a copy counts if no later one was known at the cut.
+TREND_VINTAGES_SQL = (
+    "WITH labelled AS (" + LABELLED_POSTS_SQL.replace("QUALIFY row_number() OVER (PARTITION BY id ORDER BY " + LATEST_CRAWL_ORDER_SQL + ") = 1", "")
+    + "), copies AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY " + LATEST_CRAWL_ORDER_SQL.replace("posted_at", "date") + ") AS newer FROM labelled),"
+    " known AS (SELECT c.*, age_days, timezone('UTC', (c.date + 1 + age_days)::TIMESTAMP) AS cut"
+    " FROM copies c, (SELECT unnest([0, 1, 2, 7, 30]) AS age_days) WHERE c.date IS NOT NULL)"
+    " SELECT date, age_days, count(*) FILTER (WHERE sentiment_label = 0) AS negative, count(*) FILTER (WHERE sentiment_label = 1) AS positive,"
+    " count(*) FILTER (WHERE sentiment_label = 2) AS neutral FROM known k WHERE ingested_at < cut AND NOT EXISTS"
+    " (SELECT 1 FROM copies o WHERE o.id = k.id AND o.newer < k.newer AND o.ingested_at < k.cut) GROUP BY date, age_days"
+)
+OPINION_SHIFT_SOURCES_SQL = with_labelled(
+    ", scored AS (SELECT date_trunc('month', date)::DATE AS month, author, CASE sentiment_label WHEN 1 THEN 1.0 WHEN 0 THEN -1.0 ELSE 0.0 END AS score"
+    " FROM labelled WHERE date IS NOT NULL AND author IS NOT NULL),"
+    " m AS (SELECT month, count(*) AS n, avg(score) AS mean FROM scored GROUP BY month),"
+    " a AS (SELECT s.month, author, count(*) / any_value(m.n) AS w, avg(score) AS s FROM scored s JOIN m ON m.month = s.month GROUP BY s.month, author),"
+    " p AS (SELECT c.month, b.month AS before, c.mean AS m1, b.mean AS m0 FROM m c JOIN m b ON b.month = c.month - INTERVAL 1 MONTH)"
+    " SELECT month, m1 - m0 AS change,"
+    " coalesce((SELECT sum((x.w + y.w) / 2 * (y.s - x.s)) FROM a x JOIN a y ON x.author = y.author WHERE x.month = before AND y.month = p.month), 0) AS changed_minds,"
+    " coalesce((SELECT sum((y.w - x.w) * ((x.s + y.s) / 2 - m0)) FROM a x JOIN a y ON x.author = y.author WHERE x.month = before AND y.month = p.month), 0) AS changed_activity,"
+    " coalesce((SELECT sum(y.w * (y.s - m0)) FROM a y WHERE y.month = p.month AND y.author NOT IN (SELECT author FROM a WHERE month = before)), 0) AS newcomers,"
+    " coalesce((SELECT sum(x.w * (m0 - x.s)) FROM a x WHERE x.month = before AND x.author NOT IN (SELECT author FROM a WHERE month = p.month)), 0) AS leavers,"
+    " (SELECT count(*) FROM a x JOIN a y ON x.author = y.author WHERE x.month = before AND y.month = p.month) AS staying_authors FROM p"
+)

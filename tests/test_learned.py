@@ -40,3 +40,17 @@ def test_language_model_beats_word_lists(spark, tables):
     model_acc, rule_acc = rows.agg(F.avg((F.col("lang") == F.col("gold")).cast("double")),
                                    F.avg((F.col("det") == F.col("gold")).cast("double"))).first()
     assert model_acc >= rule_acc
+
+
+def test_labelled_posts_by_learned_language(spark, sf001):
+    """Held-out posts are sorted into English and others at least as well as by the word lists."""
+    posts, seen = spark.read.parquet(f"{sf001}/posts.parquet"), spark.read.parquet(f"{sf001}/annotations.parquet")
+    enters = {r.id for r in posts.where("text IS NOT NULL AND NOT startswith(text, 'RT')").select("id").distinct().collect()}
+    held = [(r.post_id, r.lang.strip().lower() == "en") for r in seen.where("post_id % 5 = 0 AND lang IS NOT NULL").collect() if r.post_id in enters]
+    right = []
+    for job in (reports.labelled_posts_learned_language, reports.prepare_labelled_posts):
+        rows = job(spark, sf001).select("id", "lang").collect()
+        ids = {r.id for r in rows}
+        assert len(ids) == len(rows) and ids <= enters and {r.lang for r in rows} == {"en"}
+        right.append(sum((post in ids) == english for post, english in held))
+    assert held and right[0] >= right[1]
