@@ -36,11 +36,17 @@ POSTS_SCHEMA = StructType([
 ])
 # Alerts as logged per batch; a schema is given so a log holding only empty batches still reads.
 ALERT_LOG_SCHEMA = "id BIGINT, author STRING, ingested_at TIMESTAMP, likes BIGINT, batch_id BIGINT"
+# Size of the files that one micro-batch takes; with it, the state and memory that a batch needs are bounded.
+BATCH_BYTES = 1 << 30
 
 
-def posts_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Posts files appended to ``source`` (Parquet), oldest file first."""
-    return spark.readStream.schema(POSTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def posts_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Posts files appended to ``source`` (Parquet), oldest file first.
+
+    A micro-batch takes files of up to ``batch_bytes`` together, so its tasks share
+    the work and small files do not cost a batch each.
+    """
+    return spark.readStream.schema(POSTS_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def _run(writer, checkpoint: str) -> None:
