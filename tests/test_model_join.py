@@ -90,3 +90,13 @@ def test_large_model_tables_change_no_label(spark, data_root, tmp_path):
     jobs.label_posts(spark, source, many_words, many_terms, table, str(tmp_path / "checkpoint"))
     rows = jobs.labelled_rows(posts, profiles, lexicon)
     assert _rows(spark.read.parquet(table), rows.columns) == _rows(rows, rows.columns)
+
+
+def test_small_models_are_searched_by_hash_set(spark):
+    """Words that are in no model must not cost a search of its map."""
+    words = [chr(97 + i) * 3 for i in range(12)]
+    texts = spark.createDataFrame([("aaa bbb xyz",)], "text string")
+    profiles = spark.createDataFrame([("en", w) for w in words], "lang string, word string")
+    lexicon = spark.createDataFrame([(w, "polarity", 0.5) for w in words], "word string, kind string, value double")
+    for found in (detect_language(texts, profiles), score_polarity(texts, lexicon)):
+        assert "INSET" in found._jdf.queryExecution().optimizedPlan().toString()
