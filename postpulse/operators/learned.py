@@ -160,7 +160,7 @@ def train_language(posts: DataFrame, annotations: DataFrame) -> PipelineModel:
     into the language code, so it applies to new rows without their targets.
     """
     targets = annotated_languages(annotations).filter(~held_out(F.col("id")))
-    train = _language_features(posts.select("id", "text", "detected").join(targets, "id"))
+    train = materialize(_language_features(posts.select("id", "text", "detected").join(targets, "id")))
     labels = StringIndexer(inputCol="target", outputCol="ml_target").fit(train)
     fitted = language_pipeline().fit(labels.transform(train))
     decode = IndexToString(inputCol="prediction", outputCol="ml_lang", labels=labels.labels)

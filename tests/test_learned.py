@@ -54,3 +54,18 @@ def test_labelled_posts_by_learned_language(spark, sf001):
         assert len(ids) == len(rows) and ids <= enters and {r.lang for r in rows} == {"en"}
         right.append(sum((post in ids) == english for post, english in held))
     assert held and right[0] >= right[1]
+
+
+def test_language_training_reads_posts_once(spark):
+    """Made-up posts: however many passes the fit takes, the rows before it are computed once."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    posts = spark.createDataFrame([(i, "the cat" if i % 2 else "der hund", "en" if i % 2 else "de") for i in range(1, 5)], "id long, text string, detected string")
+    annotations = posts.select(F.col("id").alias("post_id"), F.col("detected").alias("lang"))
+    counted = posts.withColumn("text", F.udf(count, "string").asNondeterministic()("text"))
+    L.train_language(counted, annotations)
+    assert seen.value == 4
