@@ -18,12 +18,17 @@ and can be loaded to label new posts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import (
-    IDF, HashingTF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler,
+    IDF, HashingTF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, StringIndexerModel,
+    VectorAssembler,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import sentiment as S
@@ -31,6 +36,8 @@ from postpulse.session import materialize
 
 HOLDOUT_MOD = 5
 WORD_SPLIT = r"[\s.,?!]+"
+# What stands between words, besides spaces.
+LANGUAGE_WORD_BREAK = r"[\t-\r\p{P}]"
 # Human sentiment scale used by the annotations: -1 negative, 0 neutral, 1 positive.
 LEXICON_TO_HUMAN = {S.NEGATIVE: -1, S.POSITIVE: 1, S.NEUTRAL: 0}
 
@@ -160,14 +167,111 @@ def train_language(posts: DataFrame, annotations: DataFrame) -> PipelineModel:
     into the language code, so it applies to new rows without their targets.
     """
     targets = annotated_languages(annotations).filter(~held_out(F.col("id")))
-    train = materialize(_language_features(posts.select("id", "text", "detected").join(targets, "id")))
+    rows = _language_features(posts.select("id", "text", "detected").join(targets, "id"))
+    # Few bytes a row but much work: all cores share the passes of the fit.
+    train = materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
     labels = StringIndexer(inputCol="target", outputCol="ml_target").fit(train)
     fitted = language_pipeline().fit(labels.transform(train))
     decode = IndexToString(inputCol="prediction", outputCol="ml_lang", labels=labels.labels)
     return PipelineModel(stages=[*fitted.stages, decode])
 
 
+class _TermRows(dict):
+    """Term -> row of the weight table. A term is hashed once, the way ``HashingTF`` does it."""
+
+    def __init__(self, rows: np.ndarray, width: int) -> None:
+        self.rows, self.width = rows, width
+
+    def __missing__(self, term: str | int) -> int:
+        if isinstance(term, str):
+            data = term.encode("utf-8", "replace")
+        else:  # an n-gram, as 16 bits for each character
+            data = " ".join(chr(term >> 16 * i & 0xFFFF) for i in reversed(range(self.width))).encode("utf-8", "replace")
+        self[term] = row = int(self.rows[murmur3(data) % len(self.rows)])
+        return row
+
+
+def murmur3(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 (x86, 32 bits) as a signed number."""
+    h, whole = seed, len(data) & ~3
+    for i in range(0, len(data), 4):
+        k = int.from_bytes(data[i:i + 4], "little") * 0xCC9E2D51 & 0xFFFFFFFF
+        h ^= (k << 15 | k >> 17) * 0x1B873593 & 0xFFFFFFFF
+        if i < whole:
+            h = ((h << 13 | h >> 19) & 0xFFFFFFFF) * 5 + 0xE6546B64 & 0xFFFFFFFF
+    h ^= len(data)
+    h = (h ^ h >> 16) * 0x85EBCA6B & 0xFFFFFFFF
+    h = (h ^ h >> 13) * 0xC2B2AE35 & 0xFFFFFFFF
+    h ^= h >> 16
+    return h - (h >> 31 << 32)
+
+
+def _add_weights(totals: np.ndarray, weights: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> None:
+    """Add to each text's totals the weights of its terms; ``counts`` has the number of terms of each text."""
+    some = counts > 0
+    if some.any():
+        totals[some] += np.add.reduceat(weights[rows], (np.cumsum(counts) - counts)[some])
+
+
+def _character_grams(texts: pd.Series, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts, as 16 bits for each UTF-16 character, and their number in each text."""
+    coded = [t.encode("utf-16-le") for t in texts]
+    chars = np.frombuffer(b"".join(coded), dtype="<u2").astype("int64")
+    sizes = np.array([len(c) // 2 for c in coded], dtype="int64")
+    starts = np.arange(len(chars) - n + 1) if len(chars) >= n else np.arange(0)
+    starts = starts[starts + n <= np.repeat(np.cumsum(sizes), sizes)[:len(starts)]]
+    grams = np.zeros(len(starts), dtype="int64")
+    for i in range(n):
+        grams = grams << 16 | chars[starts + i]
+    return grams, np.maximum(sizes - n + 1, 0)
+
+
+def _language_scorer(model: PipelineModel, spark: SparkSession):
+    """A function of (lower-cased text, its words, detected language) that gives the fitted model's language.
+
+    Naive Bayes adds up one weight a term and language. Terms that training never saw share
+    one row of the weight table, so the table is as large as the vocabulary of the training texts.
+    """
+    bayes = next(s for s in model.stages if isinstance(s, NaiveBayesModel))
+    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
+    width = next(s for s in model.stages if isinstance(s, HashingTF)).getNumFeatures()
+    theta = bayes.theta.toArray()
+    unseen = theta.min(axis=1)
+    seen = np.flatnonzero((theta != unseen[:, None]).any(axis=0))
+    rows = np.zeros(theta.shape[1], dtype="int32")
+    rows[seen] = np.arange(1, len(seen) + 1)
+    shared = spark.sparkContext.broadcast((rows, np.vstack([unseen, theta[:, seen].T]), bayes.pi.toArray()))
+    languages, detected_codes = np.array(model.stages[-1].getLabels(), dtype=object), list(indexer.labels)
+
+    def score(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        rows, weights, prior = shared.value
+        sections = [_TermRows(rows[i * width:(i + 1) * width], i + 1) for i in range(4)]
+        by_detected = np.vstack([weights[rows[4 * width:]], np.zeros((len(detected_codes) + 1, len(prior)))])
+        position = {code: i for i, code in enumerate(detected_codes)}
+        for texts, words, detected in parts:
+            totals = prior + by_detected[[position.get(d, len(position)) for d in detected]]
+            for n in (1, 2, 3):
+                grams, counts = _character_grams(texts, n)
+                codes, distinct = pd.factorize(grams)
+                known = np.array([sections[n - 1][g] for g in distinct.tolist()], dtype="int64")
+                _add_weights(totals, weights, known[codes], counts)
+            split = [[w for w in t.split(" ") if w] for t in words]
+            found = np.array([sections[3][w] for ws in split for w in ws], dtype="int64")
+            _add_weights(totals, weights, found, np.array([len(ws) for ws in split], dtype="int64"))
+            yield pd.Series(languages[totals.argmax(axis=1)])
+
+    return F.pandas_udf(score, "string")
+
+
 def predict_language(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``lang``, one of the codes seen in training, in place of ``detected``."""
-    scored = model.transform(_language_features(rows))
-    return scored.select(*[c for c in rows.columns if c != "detected"], F.col("ml_lang").alias("lang"))
+    """``rows`` with ``lang``, one of the codes seen in training, in place of ``detected``.
+
+    The features and weights are those of the fitted pipeline; they are added up for many
+    texts at a time instead of building a vector for each text.
+    """
+    # Filters on the language would otherwise be pushed below it and score each text twice.
+    score = _language_scorer(model, rows.sparkSession).asNondeterministic()
+    text = F.lower(F.coalesce("text", F.lit("")))
+    words = F.regexp_replace(text, LANGUAGE_WORD_BREAK, " ")
+    lang = score(text, words, F.coalesce("detected", F.lit("unknown")))
+    return rows.select(*[c for c in rows.columns if c != "detected"], lang.alias("lang"))

@@ -69,3 +69,16 @@ def test_language_training_reads_posts_once(spark):
     counted = posts.withColumn("text", F.udf(count, "string").asNondeterministic()("text"))
     L.train_language(counted, annotations)
     assert seen.value == 4
+
+
+def test_language_scores_are_those_of_the_fitted_pipeline(spark):
+    """Made-up texts with other scripts, astral characters, unseen words and no text: same languages, one pass over the texts."""
+    texts = ["the cat, the dog", "der hund und\tdie katze!", "кошка и собака", "猫と犬 😀😀", "", None, "?", "a", "DER Hund-katze 😀", "zzz qqq", "cat dog — İstanbul"]
+    posts = spark.createDataFrame([(i, t, d) for i, (t, d) in enumerate(zip(texts, ["en", "de", "unknown", None] * 3), 1)], "id long, text string, detected string")
+    languages = spark.createDataFrame([(1, "en"), (2, "de"), (3, "ru"), (4, "ja"), (7, "und")], "post_id long, lang string")
+    model = L.train_language(posts, languages)
+    found = L.predict_language(model, posts.union(spark.createDataFrame([(99, "the hund", "fr")], posts.schema)))
+    want = model.transform(L._language_features(posts.union(spark.createDataFrame([(99, "the hund", "fr")], posts.schema))))
+    assert {r.id: r.lang for r in found.collect()} == {r.id: r.ml_lang for r in want.collect()}
+    plan = found.where("lang = 'en'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
