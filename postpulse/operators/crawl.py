@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
@@ -15,6 +15,7 @@ from postpulse.session import materialize
 
 CURRENT_COLUMNS = ["id", "author", "posted_at", "replies", "likes", "retweets", "text", "first_seen", "last_seen", "versions"]
 _ROW_FIELDS = ["author", "posted_at", "replies", "likes", "retweets", "text"]
+CRAWL_COLUMNS = ["id", "ingested_at", *_ROW_FIELDS]
 MENTION = "@[A-Za-z0-9_]+"
 
 
@@ -71,6 +72,29 @@ def upsert_post_recrawls(posts: DataFrame) -> DataFrame:
     return current_posts(crawl_state(posts), crawl_versions(posts))
 
 
+def crawl_log(rows: DataFrame) -> DataFrame:
+    """One row per distinct ``(id, ingested_at)``; only the latest of an id keeps the post's columns.
+
+    It also has ``first_seen`` and ``versions``, so current posts are read without
+    grouping. Rows of the log can be merged with new ones by the same step.
+    """
+    copies = Window.partitionBy("id").orderBy(latest_crawl_order())
+    crawls = Window.partitionBy("id").orderBy("ingested_at")
+    following = F.lead("ingested_at").over(copies)
+    last = F.col("following").isNull()
+    seen = rows.select(
+        "*", following.alias("following"), F.first("ingested_at").over(copies).alias("first_seen"),
+        F.dense_rank().over(crawls).cast("bigint").alias("versions"),
+    ).where(last | (F.col("following") != F.col("ingested_at")))
+    return seen.select(
+        "id", "ingested_at", *[F.when(last, F.col(c)).alias(c) for c in [*_ROW_FIELDS, "first_seen", "versions"]])
+
+
+def current_crawls(log: DataFrame) -> DataFrame:
+    """The current posts of a ``crawl_log``."""
+    return log.where("versions IS NOT NULL").withColumn("last_seen", F.col("ingested_at")).select(*CURRENT_COLUMNS)
+
+
 def recrawl_summary(posts: DataFrame) -> DataFrame:
     """Ids crawled at least twice: crawl count, likes at first and last crawl, whether the text changed."""
     per_id = posts.groupBy("id").agg(

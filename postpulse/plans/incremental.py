@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions import text as T
 from postpulse.operators import crawl as C
 from postpulse.operators.prepare import dedup_posts
 from postpulse.operators.trend import LABEL_COLUMNS
@@ -34,26 +35,26 @@ _ORDER_COLUMNS = ["posted_at", "raw_text"]
 # ---- current posts -------------------------------------------------------------------------------
 
 
-def merge_recrawls(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Merge raw posts rows into the current-posts store at ``target`` (state and crawl versions)."""
-    state_path, versions_path = os.path.join(target, "state"), os.path.join(target, "versions")
+def merge_recrawls(spark: SparkSession, batch: DataFrame, target: str, deleted: DataFrame | None = None) -> None:
+    """Merge raw posts rows into the current-posts store at ``target``, without the ids in ``deleted``.
+
+    Stored and new rows cross one shuffle by id and are written once.
+    """
+    path = os.path.join(target, "state")
     id_range = range_of_id(spark, batch, target)
-    state, versions = C.crawl_state(batch), C.crawl_versions(batch)
-    ranges = partitions_in(batch.select(id_range.alias(RANGE)))
-    stored = read_partitions(spark, state_path, ranges)
-    if stored is not None:
-        state = C.merge_crawl_states(state.unionByName(stored.drop(RANGE)))
-    replace_partitions(materialize(state.withColumn(RANGE, id_range)), state_path, ranges)
-    stored = read_partitions(spark, versions_path, ranges)
+    stored = read_partitions(spark, path, partitions_in(batch.select(id_range.alias(RANGE))))
+    rows = batch.select(*C.CRAWL_COLUMNS)
     if stored is not None:
-        versions = versions.unionByName(stored.drop(RANGE)).distinct()
-    replace_partitions(materialize(versions.withColumn(RANGE, id_range)), versions_path, ranges)
+        rows = rows.unionByName(stored.select(*C.CRAWL_COLUMNS))
+    replace_partitions(C.crawl_log(without(rows, deleted)).withColumn(RANGE, id_range), path)
+
+
+def without(rows: DataFrame, deleted: DataFrame | None) -> DataFrame:
+    return rows if deleted is None else rows.join(deleted, "id", "left_anti").select(*rows.columns)
 
 
 def read_current_posts(spark: SparkSession, target: str) -> DataFrame:
-    state = spark.read.parquet(os.path.join(target, "state")).drop(RANGE)
-    versions = spark.read.parquet(os.path.join(target, "versions")).drop(RANGE)
-    return C.current_posts(state, versions).select(*C.CURRENT_COLUMNS)
+    return C.current_crawls(spark.read.parquet(os.path.join(target, "state")))
 
 
 # ---- labelled posts and the daily trend ----------------------------------------------------------
@@ -65,20 +66,23 @@ def _labelled_candidates(batch: DataFrame, profiles: DataFrame, lexicon: DataFra
 
 
 def merge_labelled(spark: SparkSession, batch: DataFrame, profiles: DataFrame, lexicon: DataFrame, target: str,
-                   trend: str | None = None, lang: str = "en") -> None:
-    """Merge raw rows into the labelled-posts store (and, if given, the daily trend store)."""
-    candidates = materialize(_labelled_candidates(batch, profiles, lexicon, lang))
-    id_range = range_of_id(spark, candidates, target)
-    ranges = partitions_in(candidates.select(id_range.alias(RANGE)))
-    stored = read_partitions(spark, target, ranges)
-    rows = candidates if stored is None else candidates.unionByName(stored.drop(RANGE))
-    merged = materialize(dedup_posts(rows, text="raw_text").withColumn(RANGE, id_range))
+                   trend: str | None = None, lang: str = "en", deleted: DataFrame | None = None) -> None:
+    """Merge raw rows into the labelled-posts store (and, if given, the daily trend store), without ``deleted`` ids."""
+    id_range = range_of_id(spark, batch, target)
+    stored = read_partitions(spark, target, partitions_in(batch.select(id_range.alias(RANGE))))
+    rows = _labelled_candidates(batch, profiles, lexicon, lang)
+    if stored is not None:
+        rows = rows.unionByName(stored.drop(RANGE))
     if trend is not None:
-        touched = merged.join(candidates.select("id").distinct(), "id", "left_semi").select("date")
+        touched = batch.select(T.calendar_date(F.col("posted_at")).alias("date"))
         if stored is not None:
-            touched = touched.union(stored.join(candidates.select("id").distinct(), "id", "left_semi").select("date"))
+            touched = touched.union(stored.select("id", "date").join(batch.select("id"), "id", "left_semi").select("date"))
         note_dates(touched, trend)
-    replace_partitions(merged, target, ranges)
+    # The text as crawled is kept only where cleaning changed it.
+    as_crawled = F.coalesce("raw_text", "text")
+    merged = dedup_posts(without(rows, deleted).withColumn("raw_text", as_crawled), text="raw_text")
+    changed = F.when(F.col("raw_text") != F.col("text"), F.col("raw_text"))
+    replace_partitions(merged.withColumn("raw_text", changed).withColumn(RANGE, id_range), target)
     if trend is not None:
         recount_trend(spark, target, trend)
 

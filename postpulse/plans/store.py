@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RANGE = "id_range"
-ROWS_PER_RANGE = 20_000_000
+ROWS_PER_RANGE = 5_000_000
 # Ids count milliseconds above their lowest 22 bits; no range is narrower than one day of them.
 NARROWEST_RANGE = 86_400_000 << 22
 
@@ -47,10 +47,14 @@ def read_partitions(spark: SparkSession, table: str, values: list, col: str = RA
     return spark.read.option("basePath", table).parquet(*found) if found else None
 
 
-def replace_partitions(rows: DataFrame, table: str, values: list, col: str = RANGE) -> None:
-    """Let ``rows`` take the place of the partitions ``values``; those without new rows become empty."""
-    left = set(values) - set(partitions_in(rows, col))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(table)
+def replace_partitions(rows: DataFrame, table: str, values: list | None = None, col: str = RANGE) -> None:
+    """Let ``rows`` take the place of the partitions they lie in, and empty those of ``values`` without new rows.
+
+    ``rows`` may be read from the partitions that they replace: these go last.
+    """
+    left = set(values) - set(partitions_in(rows, col)) if values else ()
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy(col).parquet(table))
     for value in left:
         if exists(rows.sparkSession, f"{table}/{col}={value}"):
             rows.drop(col).limit(0).write.mode("overwrite").parquet(f"{table}/{col}={value}")

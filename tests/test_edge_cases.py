@@ -82,3 +82,15 @@ def test_csv_quarantine_keeps_fields_as_read(spark, tmp_path):
     posts, quarantine = csv.read_posts_csv(spark, str(path))
     assert [(r.id, r.likes) for r in posts.orderBy("id").collect()] == [(1, 5), (2, None)]
     assert [(r.id, r.author, r.likes) for r in quarantine.collect()] == [("2", "b", "5.x")]
+
+
+def test_current_posts_are_read_without_a_shuffle(spark, tmp_path):
+    """Made-up crawls of one post, the first batch merged twice: each merge already has the counts."""
+    posts = spark.range(3).selectExpr(
+        "1L AS id", "'a' AS author", "'2019-01-01' AS posted_at", "0L AS replies", "id AS likes", "0L AS retweets", "'t' AS text",
+        "timestamp_seconds(1546300800 + id) AS ingested_at")
+    for batch in (posts.where("likes <> 1"), posts.where("likes = 1"), posts.where("likes <> 1")):
+        incremental.merge_recrawls(spark, batch, str(tmp_path / "posts"))
+    current = incremental.read_current_posts(spark, str(tmp_path / "posts"))
+    assert [(r.likes, r.versions, (r.last_seen - r.first_seen).seconds) for r in current.collect()] == [(2, 3, 2)]
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
