@@ -17,6 +17,9 @@ from postpulse.plans import incremental as inc
 from postpulse.plans.store import RANGE, exists, partitions_in, range_of_id, read_partitions, replace_partitions
 from postpulse.session import materialize
 
+# Ids that are sent to all tasks at once when posts are removed.
+IDS_AT_ONCE = 1_000_000
+
 
 def _deleted(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame | None:
     """The stored notices in the id ranges that ``rows`` touch, or None."""
@@ -31,10 +34,8 @@ def _deleted(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame | No
 def merge_posts(spark: SparkSession, batch: DataFrame, profiles: DataFrame, lexicon: DataFrame, store: str) -> None:
     """Merge crawled rows into all tables of the store, without the posts that were deleted."""
     deleted = _deleted(spark, batch, store)
-    if deleted is not None:
-        batch = materialize(batch.join(deleted, "id", "left_anti").select(*batch.columns))
-    inc.merge_recrawls(spark, batch, f"{store}/current")
-    inc.merge_labelled(spark, batch, profiles, lexicon, f"{store}/labelled", trend=f"{store}/trend")
+    inc.merge_recrawls(spark, batch, f"{store}/current", deleted)
+    inc.merge_labelled(spark, batch, profiles, lexicon, f"{store}/labelled", trend=f"{store}/trend", deleted=deleted)
 
 
 def delete_posts(spark: SparkSession, notices: DataFrame, store: str) -> None:
@@ -50,21 +51,51 @@ def delete_posts(spark: SparkSession, notices: DataFrame, store: str) -> None:
     known = read_partitions(spark, table, ranges)
     merged = ids if known is None else ids.union(known.select("id")).distinct()
     replace_partitions(materialize(merged.withColumn(RANGE, id_range)), table, ranges)
-    for part in ("state", "versions"):
-        _remove(spark, ids, f"{store}/current/{part}", f"{store}/current")
+    _remove(spark, ids, f"{store}/current/state", f"{store}/current")
     _remove(spark, ids, f"{store}/labelled", f"{store}/labelled", trend=f"{store}/trend")
 
 
 def _remove(spark: SparkSession, ids: DataFrame, table: str, layout: str, trend: str | None = None) -> None:
-    """Rewrite the partitions of ``table`` that hold one of ``ids``, without these rows."""
+    """Rewrite the partitions of ``table`` that hold one of ``ids``, without these rows.
+
+    Posts are not shuffled: the ids of a few ranges at a time, at most ``IDS_AT_ONCE``, are sent to all tasks.
+    """
     if exists(spark, table):
-        ranges = partitions_in(ids.select(range_of_id(spark, ids, layout).alias(RANGE)))
-        stored = read_partitions(spark, table, ranges)
-        gone = None if stored is None else materialize(stored.join(ids, "id", "left_semi"))
-        if gone is not None and not gone.isEmpty():
-            if trend is not None:
-                inc.note_dates(gone, trend)
+        ranged = ids.withColumn(RANGE, range_of_id(spark, ids, layout))
+        for ranges, few in _groups(ranged.groupBy(RANGE).count().orderBy(RANGE).collect()):
+            stored = read_partitions(spark, table, ranges)
+            if stored is None:
+                continue
+            named = ranged.where(F.col(RANGE).isin(ranges)).select("id")
+            named = F.broadcast(named) if few else named
+            gone = materialize(stored.select("id", RANGE, *(["date"] if trend else [])).join(named, "id", "left_semi"))
             held = partitions_in(gone)
-            replace_partitions(materialize(stored.where(F.col(RANGE).isin(held)).join(ids, "id", "left_anti").select(*stored.columns)), table, held)
+            if held:
+                if trend is not None:
+                    inc.note_dates(gone, trend)
+                left = stored.where(F.col(RANGE).isin(held)).join(named, "id", "left_anti").select(*stored.columns)
+                replace_partitions(left, table)
+                _empty_partitions(spark, named, table, held)
     if trend is not None and exists(spark, f"{trend}-touched"):
         inc.recount_trend(spark, table, trend)
+
+
+def _groups(counts: list) -> list[tuple[list, bool]]:
+    """Ranges in groups of at most ``IDS_AT_ONCE`` ids, and whether a group keeps to it (a single range may not)."""
+    groups, size = [], 0
+    for r in counts:
+        if not groups or size + r["count"] > IDS_AT_ONCE:
+            groups.append([[], True])
+            size = 0
+        size += r["count"]
+        groups[-1][0].append(r[RANGE])
+        groups[-1][1] = size <= IDS_AT_ONCE
+    return groups
+
+
+def _empty_partitions(spark: SparkSession, named: DataFrame, table: str, held: list) -> None:
+    """Empty the partitions that lost all their rows: nothing was written in their place."""
+    rows = read_partitions(spark, table, held)
+    kept = partitions_in(rows.select("id", RANGE).join(named, "id", "left_anti"))
+    for value in set(held) - set(kept):
+        rows.drop(RANGE).limit(0).write.mode("overwrite").parquet(f"{table}/{RANGE}={value}")

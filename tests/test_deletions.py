@@ -40,3 +40,12 @@ def test_no_later_crawl_brings_a_post_back(spark, tmp_path):
     assert held() == {2, 3, DAYS + 2, 4 * DAYS}
     notice(3, 4 * DAYS)
     assert held() == {2, DAYS + 2}
+
+
+def test_posts_are_removed_a_few_ids_at_a_time(spark, tmp_path, monkeypatch):
+    """Made-up posts in three ranges: more notices than are sent to the tasks at once."""
+    monkeypatch.setattr(deletions, "IDS_AT_ONCE", 1)
+    store = f"{tmp_path}/store"
+    incremental.merge_recrawls(spark, crawl(spark, [1, 2, 3, DAYS, 2 * DAYS, 2 * DAYS + 1], 1), f"{store}/current")
+    deletions.delete_posts(spark, spark.createDataFrame([(i,) for i in (1, 2, DAYS, 2 * DAYS)], "id long"), store)
+    assert {r.id for r in incremental.read_current_posts(spark, f"{store}/current").collect()} == {3, 2 * DAYS + 1}
