@@ -95,6 +95,20 @@ def sentiment_pipeline(with_words: bool = True, num_features: int = 1 << 16, reg
     return Pipeline(stages=stages)
 
 
+# Rows for which another task joins a fit.
+ROWS_PER_FIT_TASK = 20_000
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Stored training rows, read by no more tasks than there are cores, and by fewer if the rows are few.
+
+    A fit sends and adds up the weights of all features once a task in each of
+    its many passes, so its time would grow with the partitions of the posts.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(cores, 1 + rows.count() // ROWS_PER_FIT_TASK))
+
+
 def _accuracy(model: PipelineModel, rows: DataFrame) -> float:
     scored = model.transform(rows)
     return scored.agg(F.avg((F.col("prediction") == F.col("ml_target")).cast("double"))).first()[0] or 0.0
@@ -111,7 +125,7 @@ def train_sentiment(labelled: DataFrame, annotations: DataFrame) -> PipelineMode
     targets = agreed_sentiment(annotations).filter(~held_out(F.col("id")))
     train = _sentiment_features(labelled).join(targets, "id").withColumn(
         "ml_target", (F.col("human") + 1).cast("double"))
-    train = materialize(train)
+    train = _in_few_tasks(materialize(train))
     validation = F.pmod(F.floor(F.col("id") / HOLDOUT_MOD), F.lit(HOLDOUT_MOD)) == 0
     fit_part, check_part = train.filter(~validation), train.filter(validation)
     scores = {}

@@ -56,6 +56,19 @@ def test_labelled_posts_by_learned_language(spark, sf001):
     assert held and right[0] >= right[1]
 
 
+def test_sentiment_fit_takes_small_partitions_together(spark, monkeypatch):
+    """Made-up posts in 40 partitions: every pass of the fits runs in one task, and the model learns the labels."""
+    fitted = []
+    fit = L.Pipeline.fit
+    monkeypatch.setattr(L.Pipeline, "fit", lambda self, rows: fitted.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    posts = spark.range(1, 201, 1, 40).selectExpr(
+        "id", "if(id % 2 = 0, 'good day', 'bad day') text", "if(id % 2 = 0, 0.5D, -0.5D) polarity", "if(id % 2 = 0, 1, 0) sentiment_label")
+    annotations = posts.selectExpr("id post_id", "if(id % 2 = 0, 1, -1) sentiment")
+    model = L.train_sentiment(posts, annotations)
+    assert fitted == [1, 1, 1]
+    assert L.predict_sentiment(model, posts).where("predicted != if(id % 2 = 0, 1, -1)").isEmpty()
+
+
 def test_language_training_reads_posts_once(spark):
     """Made-up posts: however many passes the fit takes, the rows before it are computed once."""
     seen = spark.sparkContext.accumulator(0)
