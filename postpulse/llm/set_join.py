@@ -267,6 +267,10 @@ def _crossing(rows: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> Da
     meet, each two of them under a key of their own. Near copies
     share many groups; a pair is left out where both sets have one of the groups before this one in common,
     as it is compared there.
+
+    No key has many more than ``block_rows`` rows on a side. Rows are therefore dealt out by key before they are
+    joined, and stay so: were Spark to split both sides of a partition, each part of one would meet each part of
+    the other in a task of its own.
     """
     before = Window.partitionBy("node").orderBy("group").rowsBetween(-EARLIER_GROUPS, -1)
     rows = stored(rows.withColumn("earlier", F.collect_list("group").over(before)), "crossing_sets")
@@ -282,7 +286,7 @@ def _crossing(rows: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> Da
     similar &= ~F.arrays_overlap("a_earlier", "b_earlier")
     differ, ordered = F.col("a_component") != F.col("b_component"), F.col("a_node") < F.col("b_node")
 
-    small = rows.where(F.col("members") <= block_rows)
+    small = rows.where(F.col("members") <= block_rows).repartition("group")
     same = F.col("a_group") == F.col("b_group")
     near = side(small, ["group"], "a").join(side(small, ["group"], "b").hint("merge"), [same, differ, ordered, similar])
 
@@ -292,7 +296,7 @@ def _crossing(rows: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> Da
     meet = low.join(high, "group").where("low <= high AND coalesce(low_only != high_only, true)").select("group", "low", "high")
     meet = stored(meet, "meeting_blocks")
     keys = ["group", "low", "high"]
-    left, right = (side(large.withColumnRenamed("block", k).join(meet, ["group", k]), keys, name) for k, name in (("low", "a"), ("high", "b")))
+    left, right = (side(large.withColumnRenamed("block", k).join(meet, ["group", k]).repartition(*keys), keys, name) for k, name in (("low", "a"), ("high", "b")))
     same = [F.col(f"a_{k}") == F.col(f"b_{k}") for k in keys]
     far = left.join(right.hint("merge"), [*same, differ, (F.col("a_low") < F.col("a_high")) | ordered, similar])
     return near.union(far.select(*near.columns)).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))

@@ -117,6 +117,19 @@ def test_large_groups_meet_in_blocks(spark):
     assert expected and found == expected
 
 
+def test_crowded_groups_do_not_multiply_tasks(spark):
+    """Unevenly full partitions are joined by a task each, even where Spark splits small ones."""
+    session = spark.newSession()
+    for name, value in (("coalescePartitions.enabled", "false"), ("advisoryPartitionSizeInBytes", "1k"),
+                        ("skewJoin.skewedPartitionThresholdInBytes", "1k"), ("skewJoin.skewedPartitionFactor", "1")):
+        session.conf.set(f"spark.sql.adaptive.{name}", value)
+    bits = np.random.default_rng(4).integers(0, 2**62, (600, 8)).tolist()
+    rows = [(g, members, n, n, 50, bits[n], []) for g, members in ((1, 600), (2, 90), (3, 80), (4, 9)) for n in range(members)]
+    table = session.createDataFrame(rows, "group long, members long, node long, component long, size long, sieve array<long>, wide array<long>")
+    pairs = set_join._crossing(table, 90, 100)
+    assert pairs.rdd.getNumPartitions() <= 2 * int(session.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_large_sets_are_told_apart_before_they_meet(spark):
     """Of three sets too large for the short parities, only the two alike ones remain a pair. A set leaves its most
     crowded groups first, and never one of two."""
